@@ -144,3 +144,73 @@ def coerce_numeric(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The fifteen numeric columns of accepted lines, parsed; non-numbers become null."""
     lines = lines_of_accepted(feed, deliveries)
     return lines.select("id", "file_id", "line_no", *conformed_cells(NUMERIC_COLUMNS))
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _sql_missing_tokens() -> str:
+    from shelfline.contract import MISSING_TOKENS
+    return ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+
+
+def _sql_renamed(headers: str) -> str:
+    cases = " ".join(f"WHEN {_sql_text(h)} THEN {_sql_text(c)}" for h, c in header_map().items())
+    return f"list_transform({headers}, lambda h: CASE h {cases} ELSE h END)"
+
+
+def _sql_contract_list() -> str:
+    return "[" + ", ".join(_sql_text(c) for c in BUSINESS_COLUMNS) + "]"
+
+
+def _sql_cell(c: str) -> str:
+    from shelfline.contract import INTEGER_PATTERN, NUMBER_PATTERN
+    from pyspark.sql import types as T
+    if c not in NUMERIC_COLUMNS:
+        return f"CASE WHEN {c} IN ({_sql_missing_tokens()}) THEN NULL ELSE {c} END AS {c}"
+    t = f"trim({c}, ' ')"
+    number = f"regexp_full_match({t}, {_sql_text(NUMBER_PATTERN)})"
+    if isinstance(spark_type(c), T.DoubleType):
+        return f"CASE WHEN {number} THEN TRY_CAST({t} AS DOUBLE) END AS {c}"
+    integer = f"regexp_full_match({t}, {_sql_text(INTEGER_PATTERN)})"
+    dec = f"TRY_CAST({t} AS DECIMAL(38,18))"
+    return (
+        f"CASE WHEN {integer} THEN TRY_CAST({t} AS BIGINT) "
+        f"WHEN {number} AND {dec} = floor({dec}) THEN TRY_CAST({dec} AS BIGINT) END AS {c}"
+    )
+
+
+# Reference SQL (DuckDB) of the header checks and of conforming delivered lines.
+ENFORCE_COLUMNS_SQL = (
+    f"SELECT file_id, file_name, len(missing) = 0 AS accepted, missing, "
+    f"list_filter(renamed, lambda h: NOT list_contains({_sql_contract_list()}, h)) AS extra FROM ("
+    f"SELECT *, list_filter({_sql_contract_list()}, lambda c: NOT list_contains(renamed, c)) AS missing FROM ("
+    f"SELECT file_id, file_name, {_sql_renamed('headers')} AS renamed FROM feed_headers))"
+)
+
+RENAME_HEADERS_SQL = (
+    "SELECT file_id, CAST(pos AS INTEGER) AS header_position, header, "
+    f"{_sql_renamed('[header]')}[1] AS column_name FROM ("
+    "SELECT file_id, generate_subscripts(headers, 1) AS pos, unnest(headers) AS header FROM feed_headers)"
+)
+
+ACCEPTED_DELIVERIES_SQL = (
+    f"SELECT file_id, arrived_at FROM feed_headers "
+    f"WHERE list_has_all({_sql_renamed('headers')}, {_sql_contract_list()})"
+)
+
+FEED_INGEST_SQL = (
+    "SELECT id, file_id, line_no, " + ", ".join(_sql_cell(c) for c in BUSINESS_COLUMNS)
+    + f" FROM supply_feed JOIN ({ACCEPTED_DELIVERIES_SQL}) a USING (file_id)"
+)
+
+CAST_TEXT_SQL = (
+    "SELECT id, file_id, line_no, " + ", ".join(_sql_cell(c) for c in TEXT_COLUMNS)
+    + f" FROM supply_feed JOIN ({ACCEPTED_DELIVERIES_SQL}) a USING (file_id)"
+)
+
+COERCE_NUMERIC_SQL = (
+    "SELECT id, file_id, line_no, " + ", ".join(_sql_cell(c) for c in NUMERIC_COLUMNS)
+    + f" FROM supply_feed JOIN ({ACCEPTED_DELIVERIES_SQL}) a USING (file_id)"
+)

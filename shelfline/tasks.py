@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import clean, marts
+from shelfline.operators import checkpoints, clean, feed_audit, marts, ordinal, quality, run_metrics
 from shelfline.sources import feed as feed_src
 from shelfline.sources.tables import raw_typed_scan as _raw_typed_scan
 from shelfline.sources.tables import read_table
+from shelfline.contract import DEFAULT_SOURCE
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +129,138 @@ def cast_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_src.coerce_numeric(*_feed(spark, tables_dir))
+
+
+# Quality of the conformed feed.
+
+def _conformed(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
+    lines, deliveries = _feed(spark, tables_dir)
+    return feed_src.feed_ingest(lines, deliveries, keep)
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_counts(_conformed(spark, tables_dir))
+
+
+def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_key_count(_conformed(spark, tables_dir))
+
+
+def invalid_numeric_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_numeric_count(_conformed(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(_conformed(spark, tables_dir))
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, deliveries = _feed(spark, tables_dir)
+    return quality.quality_gate_by_delivery(feed_src.feed_ingest(lines, deliveries), deliveries)
+
+
+def quality_report_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, deliveries = _feed(spark, tables_dir)
+    return quality.quality_report_by_file(feed_src.feed_ingest(lines, deliveries), deliveries)
+
+
+def quality_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, deliveries = _feed(spark, tables_dir)
+    return quality.quality_trend_daily(feed_src.feed_ingest(lines, deliveries), deliveries)
+
+
+def missing_token_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_token_profile(read_table(spark, tables_dir, "supply_feed"))
+
+
+def unparseable_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, deliveries = _feed(spark, tables_dir)
+    return quality.unparseable_value_profile(feed_src.lines_of_accepted(lines, deliveries))
+
+
+# Delivery audits and ordinals.
+
+def row_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ordinal.row_ordinal(*_feed(spark, tables_dir))
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.redelivered_files(read_table(spark, tables_dir, "feed_headers"))
+
+
+def header_variant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.header_variant_profile(read_table(spark, tables_dir, "feed_headers"))
+
+
+def _watermark(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> int:
+    return checkpoints.read_checkpoint(read_table(spark, tables_dir, "watermark_log"), source)["watermark"]
+
+
+def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wm = _watermark(spark, tables_dir)
+    return feed_audit.late_rows_skipped(_conformed(spark, tables_dir, ["arrived_at"]), _raw(spark, tables_dir), wm)
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wm = _watermark(spark, tables_dir)
+    return feed_audit.load_reconciliation(spark, _conformed(spark, tables_dir), _raw(spark, tables_dir), wm)
+
+
+# Checkpoint log.
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "watermark_log")
+
+
+def watermark_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkpoints.current_checkpoints(_log(spark, tables_dir))
+
+
+def watermark_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkpoints.watermark_history(_log(spark, tables_dir))
+
+
+def watermark_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkpoints.watermark_anomalies(_log(spark, tables_dir))
+
+
+def watermark_sync_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkpoints.watermark_sync_delay(_log(spark, tables_dir))
+
+
+# Load-run metrics.
+
+def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "load_runs")
+
+
+def run_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.run_sla_breaches(_runs(spark, tables_dir))
+
+
+def run_success_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.run_success_rate_daily(_runs(spark, tables_dir))
+
+
+def quality_gate_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.quality_gate_pass_rate(_runs(spark, tables_dir))
+
+
+def run_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.run_duration_quantiles(_runs(spark, tables_dir))
+
+
+def failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.failure_reasons(_runs(spark, tables_dir))
+
+
+def stale_running_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.stale_running_runs(_runs(spark, tables_dir))
+
+
+def incremental_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.incremental_savings(_runs(spark, tables_dir))
+
+
+def rows_processed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_metrics.rows_processed_daily(_runs(spark, tables_dir))
