@@ -7,6 +7,8 @@ rows per source and load, so its per-source windows are small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,8 +61,9 @@ def read_checkpoint(log: DataFrame, source: str = DEFAULT_SOURCE) -> dict:
 
 def checkpoint_row(spark: SparkSession, version: int, source: str, mark: int,
                    stamped: bool, status: str) -> DataFrame:
-    """One new log row; ``stamped`` sets last_processed_timestamp to the write time too."""
-    now = F.current_timestamp()
+    """One new log row; ``stamped`` sets last_processed_timestamp to the write time too. The write
+    time is fixed on the driver, so the row is the same however often it is evaluated."""
+    now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     return spark.range(1).select(
         F.lit(version).cast("bigint").alias("version"),
         F.lit(source).alias("table_name"),
@@ -71,12 +74,12 @@ def checkpoint_row(spark: SparkSession, version: int, source: str, mark: int,
     )
 
 
-def advance_row(spark: SparkSession, log: DataFrame, mark: int,
-                source: str = DEFAULT_SOURCE) -> DataFrame | None:
+def advance_row(spark: SparkSession, log: DataFrame | None, mark: int,
+                source: str = DEFAULT_SOURCE, state: dict | None = None) -> DataFrame | None:
     """The row that advances a source to ``mark``, or None when the mark is not above the
     current checkpoint (a checkpoint never moves backwards here). An unknown source is inserted
-    as 'active'."""
-    state = read_checkpoint(log, source)
+    as 'active'. ``state`` (from ``read_checkpoint``) spares reading the log again."""
+    state = state or read_checkpoint(log, source)
     if mark is None or mark <= state["watermark"]:
         return None
     version = (state["log_version"] or 0) + 1
@@ -188,7 +191,7 @@ def registration_rows(outcomes: DataFrame, log_version: int) -> DataFrame:
         "table_name",
         F.lit(0).cast("bigint").alias("last_processed_id"),
         F.lit(None).cast("timestamp").alias("last_processed_timestamp"),
-        F.current_timestamp().alias("updated_at"),
+        F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("updated_at"),
         "status",
     ).select(*CHECKPOINT_SCHEMA.fieldNames())
 

@@ -165,7 +165,7 @@ def enforce_gate(batch: DataFrame) -> int:
     return verdict["rows"]
 
 
-def _per_delivery_stats(conformed: DataFrame, keys: list[str] = KEY_COLUMNS) -> DataFrame:
+def per_delivery_stats(conformed: DataFrame, keys: list[str] = KEY_COLUMNS) -> DataFrame:
     return conformed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(_invalid_cells(BUSINESS_COLUMNS)).alias("null_cells"),
@@ -190,7 +190,7 @@ def quality_gate_by_delivery(conformed: DataFrame, deliveries: DataFrame) -> Dat
 def quality_report_by_file(conformed: DataFrame, deliveries: DataFrame,
                            keys: list[str] = KEY_COLUMNS) -> DataFrame:
     """Per accepted delivery: rows, null cells, duplicate keys, invalid numbers and PASS/FAIL."""
-    stats = _per_delivery_stats(conformed, keys)
+    stats = per_delivery_stats(conformed, keys)
     joined = accepted_deliveries(deliveries).select("file_id").join(stats, "file_id", "left")
     return report_rows(joined)
 

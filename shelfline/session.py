@@ -59,10 +59,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _local_path(path: str) -> str:
+    """A plain path for the local file system ('file:/x' becomes '/x'); other URIs unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def fresh_workspace(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared checkpoint folder for one job's tables."""
-    root = checkpoint_root(spark)
+    root = _local_path(checkpoint_root(spark))
     path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path

@@ -10,12 +10,17 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.contract import CHECKPOINT_SCHEMA, DEFAULT_SOURCE
 from shelfline.operators import checkpoints, clean, feed_audit, marts, ordinal, quality, run_metrics
 from shelfline.sources import feed as feed_src
 from shelfline.sources.tables import raw_typed_scan as _raw_typed_scan
+from shelfline.plans import loads, views
+from shelfline.plans.store import RAW_COLUMNS, LoadStore
+from shelfline.session import fresh_workspace
+from shelfline.sources import jdbc
 from shelfline.sources.tables import read_table
-from shelfline.contract import DEFAULT_SOURCE
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,3 +269,167 @@ def incremental_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rows_processed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_metrics.rows_processed_daily(_runs(spark, tables_dir))
+
+
+# Loads and writes. Each task works in a fresh store seeded from the tables it changes.
+
+def _store(spark: SparkSession, tables_dir: str, label: str, raw: bool = True, log: bool = True) -> LoadStore:
+    store = LoadStore(fresh_workspace(spark, label))
+    if raw:
+        store.seed_raw(_raw(spark, tables_dir))
+    if log:
+        store.append_log(_log(spark, tables_dir))
+    return store
+
+
+def _empty_like(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def incremental_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed feed rows above the current supply-chain checkpoint (pushed into the scan)."""
+    wm = _watermark(spark, tables_dir)
+    return _conformed(spark, tables_dir).where(F.col("id") > F.lit(wm))
+
+
+def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wm = _watermark(spark, tables_dir)
+    delta = _conformed(spark, tables_dir).where(F.col("id") > F.lit(wm))
+    return delta.agg(
+        F.lit(wm).cast("bigint").alias("watermark_before"),
+        F.coalesce(F.max("id"), F.lit(wm)).cast("bigint").alias("high_water_mark"),
+        F.count(F.lit(1)).alias("delta_rows"),
+    )
+
+
+def raw_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace a raw table (seeded with the stored raw rows) by every conformed feed row."""
+    store = _store(spark, tables_dir, "raw-overwrite", log=False)
+    store.overwrite_raw(_conformed(spark, tables_dir), batch_lo=0)
+    return store.read_raw(spark).select(*RAW_COLUMNS)
+
+
+def raw_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the delta above the checkpoint to raw as batch ``batch_lo = checkpoint``."""
+    store = _store(spark, tables_dir, "raw-append")
+    wm = checkpoints.read_checkpoint(store.read_log(spark))["watermark"]
+    store.write_raw_batch(_conformed(spark, tables_dir).where(F.col("id") > F.lit(wm)), batch_lo=wm)
+    return store.read_raw(spark).select(*RAW_COLUMNS)
+
+
+def watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the delta as its raw batch, then append the advanced checkpoint row and return it
+    (no row when the mark does not move forward)."""
+    store = _store(spark, tables_dir, "watermark-advance")
+    wm = checkpoints.read_checkpoint(store.read_log(spark))["watermark"]
+    delta = _conformed(spark, tables_dir).where(F.col("id") > F.lit(wm))
+    mark = delta.agg(F.max("id")).first()[0]
+    if mark is None:
+        return _empty_like(spark, CHECKPOINT_SCHEMA)
+    store.write_raw_batch(delta, batch_lo=wm)
+    row = checkpoints.advance_row(spark, store.read_log(spark), mark)
+    if row is None:
+        return _empty_like(spark, CHECKPOINT_SCHEMA)
+    store.append_log(row)
+    return store.read_log(spark).where(F.col("version") == row.first()["version"])
+
+
+def watermark_reset_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a reset of the supply-chain checkpoint to 0 and return the appended row."""
+    store = _store(spark, tables_dir, "watermark-reset", raw=False)
+    row = loads.reset_checkpoint(spark, store).first()
+    return store.read_log(spark).where(F.col("version") == row["version"])
+
+
+def watermark_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the registration queue to the checkpoint log and return each request's outcome."""
+    store = _store(spark, tables_dir, "watermark-register", raw=False)
+    log = store.read_log(spark)
+    outcomes = checkpoints.registration_outcomes(read_table(spark, tables_dir, "source_registry"), log)
+    outcomes = outcomes.checkpoint(eager=True)
+    version = log.agg(F.max("version")).first()[0] or 0
+    store.append_log(checkpoints.registration_rows(outcomes, version))
+    return outcomes
+
+
+def analytics_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the cleaned table from all of raw, replace it, and return it read back."""
+    store = LoadStore(fresh_workspace(spark, "analytics-clean"))
+    store.write_clean(clean.analytics_clean(_raw(spark, tables_dir)))
+    return store.read_clean(spark)
+
+
+def clean_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned table from raw, then the incremental delta merged into it by SKU."""
+    store = _store(spark, tables_dir, "clean-upsert", raw=False)
+    store.write_clean(clean.analytics_clean(_raw(spark, tables_dir)))
+    wm = checkpoints.read_checkpoint(store.read_log(spark))["watermark"]
+    loads.upsert_clean_table(spark, store, _conformed(spark, tables_dir).where(F.col("id") > F.lit(wm)))
+    return store.read_clean(spark)
+
+
+def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh from the feed; returns the rebuilt cleaned table."""
+    store = _store(spark, tables_dir, "snapshot")
+    lines, deliveries = _feed(spark, tables_dir)
+    loads.snapshot_load(spark, lines, deliveries, store)
+    return store.read_clean(spark)
+
+
+def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One snapshot run; returns the audit record it appended."""
+    store = _store(spark, tables_dir, "run-log")
+    lines, deliveries = _feed(spark, tables_dir)
+    loads.snapshot_load(spark, lines, deliveries, store)
+    return store.read_runs(spark)
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every delivery in arrival order as its own incremental run; one row per run."""
+    store = _store(spark, tables_dir, "incremental")
+    lines, deliveries = _feed(spark, tables_dir)
+    results = loads.replay_deliveries(spark, lines, deliveries, store)
+    rows = [
+        (file_id, r.status, r.error, r.delta_rows, r.watermark_before, r.watermark_after)
+        for file_id, r in results
+    ]
+    return spark.createDataFrame(
+        rows,
+        "file_id bigint, status string, error string, delta_rows bigint, "
+        "watermark_before bigint, watermark_after bigint",
+    )
+
+
+def load_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run each mode once, each in its own store seeded from the tables; one row per mode."""
+    lines, deliveries = _feed(spark, tables_dir)
+    rows = []
+    for mode in ("snapshot", "incremental"):
+        store = _store(spark, tables_dir, f"load-{mode}")
+        r = loads.load_entry(spark, mode, lines, deliveries, store)
+        rows.append((mode, r.status, r.error, r.rows_processed))
+    return spark.createDataFrame(rows, "mode string, status string, error string, rows_processed bigint")
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the layer views over a raw table seeded with the stored raw rows."""
+    store = _store(spark, tables_dir, "views", log=False)
+    return views.publish_views(spark, store.raw_path, f"{store.root}/catalog")
+
+
+def jdbc_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-load the cleaned table into an embedded database and read it back."""
+    url = jdbc.embedded_database_url()
+    jdbc.write_table(clean.analytics_clean(_raw(spark, tables_dir)), url, "supplier_summary",
+                     driver=jdbc.EMBEDDED_DERBY_DRIVER)
+    return jdbc.read_table(spark, url, "supplier_summary", driver=jdbc.EMBEDDED_DERBY_DRIVER)
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split accepted lines into loadable and quarantined; load the former into raw, write the
+    latter with reasons, and return the quarantine read back."""
+    store = LoadStore(fresh_workspace(spark, "quarantine"))
+    lines, deliveries = _feed(spark, tables_dir)
+    accepted = feed_src.lines_of_accepted(lines, deliveries)
+    loads.quarantine_load(spark, accepted, store)
+    return store.read_quarantine(spark)
