@@ -73,6 +73,39 @@ def header_variant_profile(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def raw_batch_audit(raw: DataFrame) -> DataFrame:
+    """Per raw batch (``batch_lo``): rows, distinct ids and their range, first and last write,
+    rows written twice within one write (same id and write time) and ids written at more than one
+    time (a retried load that appended its batch again). Rows are first reduced to one row per
+    (batch, id), so the per-batch step sees only ids, never whole batches of rows."""
+    per_id = raw.groupBy("batch_lo", "id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("inserted_at").alias("writes"),
+        F.min("inserted_at").alias("first_write"),
+        F.max("inserted_at").alias("last_write"),
+    )
+    return per_id.groupBy("batch_lo").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count("id").alias("distinct_ids"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.min("first_write").alias("first_write"),
+        F.max("last_write").alias("last_write"),
+        F.sum(F.col("rows") - F.col("writes")).cast("bigint").alias("repeated_rows"),
+        F.count_if(F.col("writes") > 1).alias("reappended_ids"),
+    )
+
+
+RAW_BATCH_AUDIT_SQL = """
+SELECT batch_lo, CAST(SUM(rows) AS BIGINT) AS rows, COUNT(id) AS distinct_ids, MIN(id) AS min_id,
+       MAX(id) AS max_id, MIN(first_write) AS first_write, MAX(last_write) AS last_write,
+       CAST(SUM(rows - writes) AS BIGINT) AS repeated_rows, COUNT(*) FILTER (WHERE writes > 1) AS reappended_ids
+FROM (SELECT batch_lo, id, COUNT(*) AS rows, COUNT(DISTINCT inserted_at) AS writes,
+             MIN(inserted_at) AS first_write, MAX(inserted_at) AS last_write
+      FROM raw_supply GROUP BY batch_lo, id)
+GROUP BY batch_lo
+"""
+
 REDELIVERED_FILES_SQL = """
 SELECT file_name, COUNT(*) AS deliveries, list_sort(list(file_id)) AS file_ids,
        MIN(arrived_at) AS first_arrival, MAX(arrived_at) AS last_arrival

@@ -201,6 +201,10 @@ def _watermark(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURC
     return checkpoints.read_checkpoint(read_table(spark, tables_dir, "watermark_log"), source)["watermark"]
 
 
+def raw_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.raw_batch_audit(_raw(spark, tables_dir))
+
+
 def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
     wm = _watermark(spark, tables_dir)
     return feed_audit.late_rows_skipped(_conformed(spark, tables_dir, ["arrived_at"]), _raw(spark, tables_dir), wm)
@@ -369,8 +373,9 @@ def clean_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full refresh from the feed; returns the rebuilt cleaned table."""
-    store = _store(spark, tables_dir, "snapshot")
+    """Full refresh from the feed; returns the rebuilt cleaned table. A full refresh replaces
+    raw whatever it held, so only the checkpoint log is copied in."""
+    store = _store(spark, tables_dir, "snapshot", raw=False)
     lines, deliveries = _feed(spark, tables_dir)
     loads.snapshot_load(spark, lines, deliveries, store)
     return store.read_clean(spark)
@@ -378,7 +383,7 @@ def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One snapshot run; returns the audit record it appended."""
-    store = _store(spark, tables_dir, "run-log")
+    store = _store(spark, tables_dir, "run-log", raw=False)
     lines, deliveries = _feed(spark, tables_dir)
     loads.snapshot_load(spark, lines, deliveries, store)
     return store.read_runs(spark)
@@ -405,7 +410,7 @@ def load_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, deliveries = _feed(spark, tables_dir)
     rows = []
     for mode in ("snapshot", "incremental"):
-        store = _store(spark, tables_dir, f"load-{mode}")
+        store = _store(spark, tables_dir, f"load-{mode}", raw=mode == "incremental")
         r = loads.load_entry(spark, mode, lines, deliveries, store)
         rows.append((mode, r.status, r.error, r.rows_processed))
     return spark.createDataFrame(rows, "mode string, status string, error string, rows_processed bigint")
