@@ -232,3 +232,19 @@ FROM (SELECT version, table_name,
              (epoch_us(updated_at) - epoch_us(last_processed_timestamp)) / 1e6 AS delay_s
       FROM watermark_log WHERE last_processed_timestamp IS NOT NULL)
 """
+
+WATERMARK_REGISTER_SQL = """
+WITH r AS (
+  SELECT request_id, table_name, COALESCE(status, 'active') AS st,
+         COALESCE(table_name IS NOT NULL AND length(table_name) <= 100
+                  AND COALESCE(status, 'active') IN ('active', 'paused', 'archived'), FALSE) AS valid
+  FROM source_registry),
+ranked AS (
+  SELECT r.*, ROW_NUMBER() OVER (PARTITION BY table_name, valid ORDER BY request_id) AS rn,
+         COALESCE(table_name IN (SELECT table_name FROM watermark_log), FALSE) AS known
+  FROM r)
+SELECT request_id, table_name,
+       CASE WHEN NOT valid THEN 'rejected' WHEN known OR rn > 1 THEN 'exists' ELSE 'registered' END AS outcome,
+       CASE WHEN valid AND NOT known AND rn = 1 THEN st END AS status
+FROM ranked
+"""

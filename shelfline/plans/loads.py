@@ -284,3 +284,52 @@ def quarantine_load(spark: SparkSession, accepted_lines: DataFrame, store: LoadS
     conformed = loadable.select("id", "file_id", "line_no", *feed_src.conformed_cells())
     store.overwrite_raw(conformed.observe(written, F.count(F.lit(1)).alias("rows")), batch_lo=0)
     return written.get["rows"]
+
+
+def _filled_sql(source: str, extra: str = "") -> str:
+    from shelfline.contract import BUSINESS_COLUMNS, TEXT_COLUMNS, spark_type
+    from pyspark.sql import types as T
+    cols = ", ".join(
+        f"COALESCE({c}, 'UNKNOWN') AS {c}" if c in TEXT_COLUMNS
+        else f"COALESCE({c}, {'0.0' if spark_type(c) == T.DoubleType() else '0'}) AS {c}"
+        for c in BUSINESS_COLUMNS
+    )
+    return f"SELECT id{extra}, {cols} FROM ({source})"
+
+
+def _current_mark_sql(source: str = DEFAULT_SOURCE) -> str:
+    return (
+        f"COALESCE((SELECT last_processed_id FROM watermark_log WHERE table_name = '{source}' "
+        "ORDER BY version DESC LIMIT 1), 0)"
+    )
+
+
+def _reference_sql() -> dict[str, str]:
+    from shelfline.operators.clean import ANALYTICS_CLEAN_SQL
+    from shelfline.sources.feed import FEED_INGEST_SQL
+    cols = ", ".join(CLEAN_COLUMNS)
+    mark = _current_mark_sql()
+    delta = f"SELECT * FROM ({FEED_INGEST_SQL}) WHERE id > {mark}"
+    with_arrival = f"SELECT f.*, h.arrived_at FROM ({FEED_INGEST_SQL}) f JOIN feed_headers h USING (file_id)"
+    snapshot = (
+        f"SELECT {cols} FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sku ORDER BY id DESC NULLS LAST, "
+        f"arrived_at DESC NULLS LAST, line_no DESC NULLS LAST) AS rn FROM "
+        f"({_filled_sql(with_arrival, ', arrived_at, line_no')})) WHERE rn = 1"
+    )
+    upsert = (
+        f"SELECT {cols} FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sku ORDER BY id DESC NULLS LAST, origin) AS rn "
+        f"FROM (SELECT *, 0 AS origin FROM ({ANALYTICS_CLEAN_SQL}) UNION ALL "
+        f"SELECT *, 1 AS origin FROM ({_filled_sql(delta)}))) WHERE rn = 1"
+    )
+    hwm = (
+        f"SELECT {mark} AS watermark_before, COALESCE(MAX(id), {mark}) AS high_water_mark, "
+        f"COUNT(*) AS delta_rows FROM ({delta})"
+    )
+    return {"snapshot": snapshot, "upsert": upsert, "delta": delta, "high_water_mark": hwm}
+
+
+# Reference SQL (DuckDB) of the deterministic load results.
+SNAPSHOT_LOAD_SQL = _reference_sql()["snapshot"]
+CLEAN_TABLE_UPSERT_SQL = _reference_sql()["upsert"]
+INCREMENTAL_DELTA_SQL = _reference_sql()["delta"]
+HIGH_WATER_MARK_SQL = _reference_sql()["high_water_mark"]

@@ -69,3 +69,17 @@ def publish_views(spark: SparkSession, raw_path: str, catalog_root: str | None =
         spark.sql(f"CREATE VIEW {name} AS {sql}")
     counts = [(name, spark.table(name).count()) for name in definitions]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
+def _publish_views_sql() -> str:
+    parts = [
+        f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM ({sql})"
+        for name, sql in view_definitions("raw_supply").items()
+    ]
+    return " UNION ALL ".join(parts).replace(
+        "FROM staging.supply_chain_clean", "FROM (" + view_definitions("raw_supply")["staging.supply_chain_clean"] + ")"
+    )
+
+
+# Reference SQL (DuckDB) of the published views' row counts over raw_supply.
+PUBLISH_VIEWS_SQL = _publish_views_sql()

@@ -41,3 +41,16 @@ def read_delivery_folder(spark: SparkSession, folder: str, columns: list[str] =
     )
     file_id = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)", 1).cast("bigint")
     return lines.select(file_id.alias("file_id"), *[text_or_null(F.col(c)).alias(c) for c in columns])
+
+
+
+def _csv_scan_sql() -> str:
+    from shelfline.contract import MISSING_TOKENS
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    cells = ", ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}" for c in BUSINESS_COLUMNS)
+    return f"SELECT file_id, {cells} FROM supply_feed"
+
+
+# Reference SQL (DuckDB): the cells of every delivered line with missing tokens as null, which is
+# what reading the deliveries back from CSV must give.
+CSV_SCAN_SQL = _csv_scan_sql()
