@@ -71,31 +71,40 @@ def snapshot_recency() -> list:
 
 def snapshot_load(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,
                   source: str = DEFAULT_SOURCE, fail_on_quality: bool = False) -> RunResult:
-    """Full refresh from every accepted delivery: report quality (advisory unless
-    ``fail_on_quality``), replace raw with all conformed rows as batch 0, rebuild the cleaned
-    table, set the source checkpoint to the largest loaded id, and record the run."""
+    """Full refresh from every accepted delivery: replace raw with all conformed rows as batch
+    0, keep an advisory quality report, rebuild the cleaned table, set the source checkpoint to
+    the largest loaded id, and record the run.
+
+    The delivered text is parsed once, while raw is written; the report and the cleaned table
+    are then computed from the typed, columnar raw table, with arrival times joined back from the
+    per-delivery table for the recency order. With ``fail_on_quality`` the report is computed
+    from the conformed feed first, and a FAIL stops the load before any write.
+    """
     result = RunResult(SNAPSHOT, FAILED, start_time=_now())
-    conformed = feed_src.feed_ingest(lines, deliveries, keep=["arrived_at"]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
     try:
-        report = quality.quality_report(conformed.drop("arrived_at")).first()
-        store.append_quality(
-            spark.createDataFrame([report]).withColumn("run_id", F.lit(result.run_id))
-            .withColumn("reported_at", F.current_timestamp())
-        )
-        if fail_on_quality and report["quality_status"] == "FAIL":
-            raise quality.GateFailure("; ".join(report["issues"]))
+        conformed = feed_src.feed_ingest(lines, deliveries)
+        if fail_on_quality:
+            report = quality.quality_report(conformed).first()
+            if report["quality_status"] == "FAIL":
+                raise quality.GateFailure("; ".join(report["issues"]))
 
         written = Observation("raw_write")
-        observed = conformed.drop("arrived_at").observe(
-            written, F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")
+        store.overwrite_raw(
+            conformed.observe(written, F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")),
+            batch_lo=0,
         )
-        store.overwrite_raw(observed, batch_lo=0)
         stats = written.get
         result.rows_processed = stats["rows"]
 
-        store.write_clean(clean.analytics_clean(conformed, recency=snapshot_recency()))
+        raw = store.read_raw(spark)
+        store.append_quality(
+            quality.quality_report(raw.select(*CLEAN_COLUMNS))
+            .withColumn("run_id", F.lit(result.run_id))
+            .withColumn("reported_at", F.current_timestamp())
+        )
+        arrivals = deliveries.select("file_id", "arrived_at")
+        store.write_clean(clean.analytics_clean(raw.join(arrivals, "file_id", "left"),
+                                                recency=snapshot_recency()))
 
         if stats["max_id"] is not None:
             log = store.read_log(spark)
@@ -105,7 +114,6 @@ def snapshot_load(spark: SparkSession, lines: DataFrame, deliveries: DataFrame,
         result.status, result.error = FAILED, f"{type(exc).__name__}: {exc}"
         raise
     finally:
-        conformed.unpersist()
         result.end_time = _now()
         record_run(spark, store, result)
     return result

@@ -60,11 +60,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables of delivered text whose scans feed CPU-heavy parsing; they are spread over the cluster
+# when a file yields fewer read tasks than there are cores.
+GROWING_TABLES = {"supply_feed"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's default parallelism when the scan has fewer
+    partitions than that (a file written as one row group is read by one task). Scans that
+    already split into enough tasks, as any large input does, are returned unchanged, so this
+    adds no shuffle at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a stored table by name, checked against its declared schema when it has one."""
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = DECLARED_SCHEMAS.get(name)
-    return conform_to_schema(df, schema, name) if schema is not None else df
+    df = conform_to_schema(df, schema, name) if schema is not None else df
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def raw_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
