@@ -305,7 +305,7 @@ def _sql_tokens() -> str:
     return ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
-# Reference SQL (DuckDB) of the feed quality checks.
+# Equivalent SQL (DuckDB) of the feed quality checks.
 NULL_COUNTS_SQL = _feed_cte() + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT({c}) AS null_count FROM feed_ingest"
     for c in ["id"] + BUSINESS_COLUMNS

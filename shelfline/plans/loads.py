@@ -312,7 +312,7 @@ def _current_mark_sql(source: str = DEFAULT_SOURCE) -> str:
     )
 
 
-def _reference_sql() -> dict[str, str]:
+def _equivalent_sql() -> dict[str, str]:
     from shelfline.operators.clean import ANALYTICS_CLEAN_SQL
     from shelfline.sources.feed import FEED_INGEST_SQL
     cols = ", ".join(CLEAN_COLUMNS)
@@ -336,8 +336,8 @@ def _reference_sql() -> dict[str, str]:
     return {"snapshot": snapshot, "upsert": upsert, "delta": delta, "high_water_mark": hwm}
 
 
-# Reference SQL (DuckDB) of the deterministic load results.
-SNAPSHOT_LOAD_SQL = _reference_sql()["snapshot"]
-CLEAN_TABLE_UPSERT_SQL = _reference_sql()["upsert"]
-INCREMENTAL_DELTA_SQL = _reference_sql()["delta"]
-HIGH_WATER_MARK_SQL = _reference_sql()["high_water_mark"]
+# Equivalent SQL (DuckDB) of the deterministic load results.
+SNAPSHOT_LOAD_SQL = _equivalent_sql()["snapshot"]
+CLEAN_TABLE_UPSERT_SQL = _equivalent_sql()["upsert"]
+INCREMENTAL_DELTA_SQL = _equivalent_sql()["delta"]
+HIGH_WATER_MARK_SQL = _equivalent_sql()["high_water_mark"]

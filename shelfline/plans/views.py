@@ -81,5 +81,5 @@ def _publish_views_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB) of the published views' row counts over raw_supply.
+# Equivalent SQL (DuckDB) of the published views' row counts over raw_supply.
 PUBLISH_VIEWS_SQL = _publish_views_sql()

@@ -51,6 +51,6 @@ def _csv_scan_sql() -> str:
     return f"SELECT file_id, {cells} FROM supply_feed"
 
 
-# Reference SQL (DuckDB): the cells of every delivered line with missing tokens as null, which is
+# Equivalent SQL (DuckDB): the cells of every delivered line with missing tokens as null, which is
 # what reading the deliveries back from CSV must give.
 CSV_SCAN_SQL = _csv_scan_sql()

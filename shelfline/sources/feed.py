@@ -181,7 +181,7 @@ def _sql_cell(c: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) of the header checks and of conforming delivered lines.
+# Equivalent SQL (DuckDB) of the header checks and of conforming delivered lines.
 ENFORCE_COLUMNS_SQL = (
     f"SELECT file_id, file_name, len(missing) = 0 AS accepted, missing, "
     f"list_filter(renamed, lambda h: NOT list_contains({_sql_contract_list()}, h)) AS extra FROM ("

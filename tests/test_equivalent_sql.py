@@ -1,4 +1,4 @@
-"""Each query with reference SQL, compared with DuckDB over the odd tables (nulls, repeated rows
+"""Each query with equivalent SQL, compared with DuckDB over the odd tables (nulls, repeated rows
 and repeated keys)."""
 
 import datetime as dt
@@ -96,7 +96,7 @@ def con(odd):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_equals_reference_sql(spark, odd, con, name):
+def test_query_equals_equivalent_sql(spark, odd, con, name):
     got = _rows(getattr(tasks, name)(spark, odd).collect())
     want = _rows(con.sql(PAIRS[name]).fetchall())
     assert len(got) == len(want)
