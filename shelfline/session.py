@@ -24,6 +24,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large inputs on a cluster: read splits and shuffle partitions of a few hundred MB,
+# adaptive coalescing and skew splitting, and a broadcast threshold that lets the one-row-per-
+# delivery side of the feed join be broadcast when its measured size allows.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+}
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``: about ``target_bytes`` each,
+    and at least two per core; adaptive execution coalesces the ones that turn out small."""
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the library's recommended settings, for scripts and tests."""
     builder = (
