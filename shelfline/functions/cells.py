@@ -38,18 +38,38 @@ def parse_double(c: str | Column) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(T.DoubleType()))
 
 
+# Exponents beyond this magnitude are clamped: any non-zero digit shifted that far is out of
+# bigint range (positive) or fractional (negative), and the shifted digit strings stay short.
+_MAX_SHIFT = 1000
+
+
 def parse_bigint(c: str | Column) -> Column:
-    """A whole number: plain integers are parsed exactly, and forms such as '1e3' or '7.0' are
-    accepted when their value is integral and within bigint range. '3.7' and out-of-range values
-    give null."""
-    trimmed = F.trim(_col(c))
-    as_decimal = trimmed.try_cast(T.DecimalType(38, 18))
+    """A whole number. Plain integers are cast directly. Other number forms ('1e3', '7.0',
+    '0e+190') are resolved exactly on their digits: the decimal point is moved by the exponent,
+    the value is integral only if every digit after it is zero, and the integer digits are cast
+    to bigint (an out-of-range value gives null). '3.7' and '1e-19' give null."""
+    t = F.trim(_col(c))
+    sign = F.regexp_extract(t, r"^([+-]?)", 1)
+    int_part = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+    frac_part = F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1)
+    exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
+    huge = F.when(exp_text.startswith("-"), F.lit(-_MAX_SHIFT)).otherwise(F.lit(_MAX_SHIFT))
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(F.coalesce(exp_text.try_cast("int"), huge))
+    exponent = F.least(F.greatest(exponent, F.lit(-_MAX_SHIFT)), F.lit(_MAX_SHIFT))
+    digits = F.concat(int_part, frac_part)
+    point = F.length(int_part) + exponent
+    count = F.length(digits)
+    after_point = F.when(point <= 0, digits).otherwise(digits.substr(point + 1, count + 1))
+    before_point = (
+        F.when(point <= 0, F.lit(""))
+        .when(point >= count, F.concat(digits, F.repeat(F.lit("0"), point - count)))
+        .otherwise(digits.substr(F.lit(1), point))
+    )
+    magnitude = F.regexp_replace(before_point, r"^0+", "")
+    whole = F.concat(sign, F.when(magnitude == "", F.lit("0")).otherwise(magnitude)).try_cast(T.LongType())
     return (
-        F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast(T.LongType()))
-        .when(
-            trimmed.rlike(NUMBER_PATTERN) & (as_decimal == F.floor(as_decimal)),
-            as_decimal.try_cast(T.LongType()),
-        )
+        F.when(t.rlike(INTEGER_PATTERN), t.try_cast(T.LongType()))
+        .when(t.rlike(NUMBER_PATTERN) & after_point.rlike(r"^0*$"), whole)
     )
 
 

@@ -174,10 +174,26 @@ def _sql_cell(c: str) -> str:
     if isinstance(spark_type(c), T.DoubleType):
         return f"CASE WHEN {number} THEN TRY_CAST({t} AS DOUBLE) END AS {c}"
     integer = f"regexp_full_match({t}, {_sql_text(INTEGER_PATTERN)})"
-    dec = f"TRY_CAST({t} AS DECIMAL(38,18))"
+    sign = f"regexp_extract({t}, '^([+-]?)', 1)"
+    int_part = f"regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
+    frac_part = f"regexp_extract({t}, '^[+-]?[0-9]*\\.([0-9]*)', 1)"
+    exp_text = f"regexp_extract({t}, '[eE]([+-]?[0-9]+)$', 1)"
+    exponent = (
+        f"least(greatest(CASE WHEN {exp_text} = '' THEN 0 ELSE COALESCE(TRY_CAST({exp_text} AS INTEGER), "
+        f"CASE WHEN starts_with({exp_text}, '-') THEN -1000 ELSE 1000 END) END, -1000), 1000)"
+    )
+    digits = f"({int_part} || {frac_part})"
+    point = f"(length({int_part}) + {exponent})"
+    after = f"(CASE WHEN {point} <= 0 THEN {digits} ELSE substr({digits}, {point} + 1) END)"
+    before = (
+        f"(CASE WHEN {point} <= 0 THEN '' WHEN {point} >= length({digits}) "
+        f"THEN {digits} || repeat('0', {point} - length({digits})) ELSE substr({digits}, 1, {point}) END)"
+    )
+    magnitude = f"regexp_replace({before}, '^0+', '')"
+    whole = f"TRY_CAST({sign} || CASE WHEN {magnitude} = '' THEN '0' ELSE {magnitude} END AS BIGINT)"
     return (
         f"CASE WHEN {integer} THEN TRY_CAST({t} AS BIGINT) "
-        f"WHEN {number} AND {dec} = floor({dec}) THEN TRY_CAST({dec} AS BIGINT) END AS {c}"
+        f"WHEN {number} AND regexp_full_match({after}, '0*') THEN {whole} END AS {c}"
     )
 
 
