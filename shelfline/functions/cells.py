@@ -38,38 +38,46 @@ def parse_double(c: str | Column) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(T.DoubleType()))
 
 
-# Exponents beyond this magnitude are clamped: any non-zero digit shifted that far is out of
-# bigint range (positive) or fractional (negative), and the shifted digit strings stay short.
-_MAX_SHIFT = 1000
+# A decimal without exponent and with at most 18 fraction digits: decimal(38, 18) holds it
+# exactly, so its integrality can be read from the decimal value.
+_SHORT_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,18})?|\.[0-9]{1,18})$"
+
+
+def _whole_from_digits(t: Column) -> Column:
+    """Exact whole value of a number text in any form: the decimal point is moved by the
+    exponent, the value is integral only if every digit after it is zero, and the integer digits
+    are cast to bigint (null when out of range). An exponent of five or more digits leaves only
+    zero in range."""
+    digits = F.concat(
+        F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1)
+    )
+    point = F.length(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)) + F.coalesce(
+        F.regexp_extract(t, r"[eE]([+-]?[0-9]{1,4})$", 1).try_cast(T.IntegerType()), F.lit(0)
+    )
+    shifted = F.call_function("rpad", digits, F.greatest(point, F.length(digits)), F.lit("0"))
+    integral = shifted.substr(F.greatest(point, F.lit(0)) + 1, F.lit(1 << 20)).rlike(r"^0*$")
+    magnitude = F.regexp_replace(shifted.substr(F.lit(1), F.greatest(point, F.lit(0))), r"^0+", "")
+    whole = F.concat(F.regexp_extract(t, r"^([+-]?)", 1), F.coalesce(F.nullif(magnitude, F.lit("")), F.lit("0")))
+    return (
+        F.when(t.rlike(r"[eE][+-]?[0-9]{5,}$"), F.when(digits.rlike(r"^0*$"), F.lit(0).cast(T.LongType())))
+        .when(integral, whole.try_cast(T.LongType()))
+    )
 
 
 def parse_bigint(c: str | Column) -> Column:
-    """A whole number. Plain integers are cast directly. Other number forms ('1e3', '7.0',
-    '0e+190') are resolved exactly on their digits: the decimal point is moved by the exponent,
-    the value is integral only if every digit after it is zero, and the integer digits are cast
-    to bigint (an out-of-range value gives null). '3.7' and '1e-19' give null."""
+    """A whole number: the cell, trimmed of spaces, must be a number whose value is integral and
+    within bigint range ('1e3' is 1000; '3.7', '1e-19' and '1e19' are null).
+
+    Plain integers are cast directly and short decimals through decimal(38, 18). The rare other
+    forms (an exponent, or more than 18 fraction digits) are resolved exactly on their digits,
+    inside a one-element ``transform`` so that this longer expression is evaluated only for those
+    cells and is not inlined into the generated code of the whole conforming projection."""
     t = F.trim(_col(c))
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    int_part = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    frac_part = F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1)
-    exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
-    huge = F.when(exp_text.startswith("-"), F.lit(-_MAX_SHIFT)).otherwise(F.lit(_MAX_SHIFT))
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(F.coalesce(exp_text.try_cast("int"), huge))
-    exponent = F.least(F.greatest(exponent, F.lit(-_MAX_SHIFT)), F.lit(_MAX_SHIFT))
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exponent
-    count = F.length(digits)
-    after_point = F.when(point <= 0, digits).otherwise(digits.substr(point + 1, count + 1))
-    before_point = (
-        F.when(point <= 0, F.lit(""))
-        .when(point >= count, F.concat(digits, F.repeat(F.lit("0"), point - count)))
-        .otherwise(digits.substr(F.lit(1), point))
-    )
-    magnitude = F.regexp_replace(before_point, r"^0+", "")
-    whole = F.concat(sign, F.when(magnitude == "", F.lit("0")).otherwise(magnitude)).try_cast(T.LongType())
+    short = t.try_cast(T.DecimalType(38, 18))
     return (
         F.when(t.rlike(INTEGER_PATTERN), t.try_cast(T.LongType()))
-        .when(t.rlike(NUMBER_PATTERN) & after_point.rlike(r"^0*$"), whole)
+        .when(t.rlike(_SHORT_DECIMAL_PATTERN), F.when(short == F.floor(short), short.try_cast(T.LongType())))
+        .when(t.rlike(NUMBER_PATTERN), F.transform(F.array(t), _whole_from_digits)[0])
     )
 
 
