@@ -183,7 +183,9 @@ def registration_outcomes(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def registration_rows(outcomes: DataFrame, log_version: int) -> DataFrame:
-    """Log rows for registered requests: new versions in request order, mark 0, no timestamp."""
+    """Log rows for registered requests: new versions in request order, mark 0, no timestamp.
+    Versions are one running sequence, so they are numbered in one ordered pass over the
+    registered requests; the registration queue is a small control table."""
     registered = outcomes.where(F.col("outcome") == "registered")
     order = F.row_number().over(Window.orderBy("request_id"))
     return registered.select(

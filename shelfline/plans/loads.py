@@ -201,12 +201,15 @@ def run_delivery(spark: SparkSession, lines: DataFrame, delivery: dict, store: L
                  source: str = DEFAULT_SOURCE, refresh: str = "rebuild",
                  state: dict | None = None) -> RunResult:
     """One incremental run for one delivery (a dict with file_id and its missing columns).
-    A rejected delivery fails without reading its lines."""
-    if delivery["missing"]:
+    A rejected delivery stops with an error naming every missing column, before its lines are
+    read, and the run is recorded as failed."""
+    try:
+        feed_src.require_accepted(delivery["missing"])
+    except feed_src.RejectedDelivery as exc:
         now = _now()
         state = state or checkpoints.read_checkpoint(store.read_log(spark), source)
         result = RunResult(
-            INCREMENTAL, FAILED, feed_src.missing_columns_message(delivery["missing"]),
+            INCREMENTAL, FAILED, str(exc),
             watermark_before=state["watermark"], watermark_after=state["watermark"],
             start_time=now, end_time=now, state=dict(state),
         )
@@ -279,10 +282,6 @@ def reset_checkpoint(spark: SparkSession, store: LoadStore, source: str = DEFAUL
     return row
 
 
-def clean_columns() -> list[str]:
-    return list(CLEAN_COLUMNS)
-
-
 def quarantine_load(spark: SparkSession, accepted_lines: DataFrame, store: LoadStore) -> int:
     """Write quarantined lines with their reasons, then load only the other lines into raw as a
     full batch. Both outputs come from one tagging projection; returns the loaded row count."""

@@ -99,6 +99,12 @@ class RejectedDelivery(ValueError):
     """A delivery whose header lacks contract columns; the message names every missing one."""
 
 
+def require_accepted(missing: list[str]) -> None:
+    """Stop the load of a delivery whose renamed header lacks contract columns."""
+    if missing:
+        raise RejectedDelivery(missing_columns_message(missing))
+
+
 def accepted_deliveries(deliveries: DataFrame, columns: list[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Deliveries whose header holds every contract column, with their arrival time."""
     return deliveries.where(is_accepted(F.col("headers"), columns)).select("file_id", "arrived_at")
