@@ -97,3 +97,21 @@ def test_rejected_delivery_fails_with_missing_columns(spark, store):
     [(file_id, result)] = loads.replay_deliveries(spark, lines, d, store)
     assert result.status == "FAILED"
     assert result.error == "Colunas ausentes no CSV: ['product_type', 'sku']"
+
+
+def test_upsert_merge_rules(spark, store):
+    from shelfline.contract import CLEAN_COLUMNS
+    from shelfline.plans.store import CLEAN_SCHEMA
+
+    def row(i, sku, price):
+        values = {c: None for c in CLEAN_COLUMNS}
+        values.update({"id": i, "sku": sku, "price": price, "product_type": "skincare"})
+        return tuple(values[c] for c in CLEAN_COLUMNS)
+
+    stored = spark.createDataFrame([row(5, "A", 1.0), row(9, "B", 2.0)], CLEAN_SCHEMA)
+    store.write_clean(clean.fill_text(clean.fill_numeric(stored)))
+    batch = spark.createDataFrame([row(5, "A", 7.0), row(10, "B", 3.0), row(8, "B", 4.0), row(11, "C", None),
+                                   row(12, None, 5.0)], CLEAN_SCHEMA)
+    loads.upsert_clean_table(spark, store, batch)
+    got = {r["sku"]: (r["id"], r["price"]) for r in store.read_clean(spark).collect()}
+    assert got == {"A": (5, 1.0), "B": (10, 3.0), "C": (11, 0.0), "UNKNOWN": (12, 5.0)}
