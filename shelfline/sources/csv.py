@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.contract import BUSINESS_COLUMNS
+from shelfline.contract import BUSINESS_COLUMNS, header_map
 from shelfline.functions.cells import text_or_null
+from shelfline.sources.feed import conformed_cells, require_accepted
 
 
 def text_schema(columns: list[str]) -> T.StructType:
@@ -44,6 +45,31 @@ def read_delivery_folder(spark: SparkSession, folder: str, columns: list[str] =
 
 
 
+def load_delivery_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Contract-checked load of one delivery (a CSV file, or a folder of files sharing one header
+    layout): header cells are renamed from display names or aliases to column names, a delivery
+    lacking a contract column is stopped with an error naming every missing one, extra columns
+    are dropped, missing tokens become null and the numeric columns are parsed.
+
+    The header is read by Spark itself (every cell as text, no type inference); only the header
+    names reach the driver."""
+    lines = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multiline)
+        .option("mode", "FAILFAST")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    mapping = header_map()
+    renamed = {h: mapping[h] for h in lines.columns if h in mapping}
+    lines = lines.withColumnsRenamed(renamed)
+    require_accepted([c for c in BUSINESS_COLUMNS if c not in lines.columns])
+    return lines.select(*conformed_cells())
+
+
 def _csv_scan_sql() -> str:
     from shelfline.contract import MISSING_TOKENS
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)

@@ -61,3 +61,27 @@ def test_csv_folder(spark, tmp_path):
     got = {r["sku"]: (r["location"], r["product_type"], r["price"]) for r in rows}
     assert got == {"SKU-1": ("Lisbon, PT", " skincare ", None), None: ('say "hi"', None, None),
                    "SKU-3": ("two\nlines", None, None)}
+
+
+def test_load_delivery_csv_renames_and_checks(spark, tmp_path):
+    import pytest
+
+    from shelfline.contract import display_name
+    from shelfline.sources.csv import load_delivery_csv
+    from shelfline.sources.feed import RejectedDelivery
+
+    header = [display_name(c) for c in reversed(CONTRACT_HEADER)] + ["Notes"]
+    header = ["number_products_sold" if h == "Number of products sold" else h for h in header]
+    cells = {h: "" for h in header}
+    cells.update({"SKU": "SKU-9", "Price": " 12.50 ", "Availability": "1e3", "number_products_sold": "3.7",
+                  "Location": "NA", "Notes": "made-up note"})
+    (tmp_path / "d.csv").write_text(",".join(header) + "\n" + ",".join(cells[h] for h in header) + "\n",
+                                    encoding="utf-8")
+    [row] = load_delivery_csv(spark, str(tmp_path / "d.csv")).collect()
+    assert list(row.asDict()) == CONTRACT_HEADER
+    assert (row["sku"], row["price"], row["availability"], row["number_of_products_sold"], row["location"]) == (
+        "SKU-9", 12.5, 1000, None, None)
+    bad = [h for h in header if h not in ("Price", "Routes")]
+    (tmp_path / "e.csv").write_text(",".join(bad) + "\n" + ",".join("1" for _ in bad) + "\n", encoding="utf-8")
+    with pytest.raises(RejectedDelivery, match=r"Colunas ausentes no CSV: \['price', 'routes'\]"):
+        load_delivery_csv(spark, str(tmp_path / "e.csv"))
