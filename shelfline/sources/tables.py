@@ -70,10 +70,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than that (a file written as one row group is read by one task). Scans that
     already split into enough tasks, as any large input does, are returned unchanged, so this
     adds no shuffle at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) read the scan as it splits.
         return df
-    return df.repartition(target)
+    return df if partitions >= target else df.repartition(target)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
