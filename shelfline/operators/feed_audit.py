@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.ordinal import with_max_before
 from shelfline.sources.feed import is_accepted
 
 
@@ -96,6 +97,59 @@ def raw_batch_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_id_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per delivery: lines, lines without id, distinct ids, id range, lines whose id is not above
+    the id of the line before (by line number, copies of one line counted once) and whether the
+    delivery's smallest id lies above the largest id of every delivery that arrived earlier.
+    Checkpointed loads rely on ids that rise this way.
+
+    Each line is paired with the line before it by a join on (file_id, line_no - 1), which
+    shuffles on both keys, so one very large delivery is spread over many tasks; a window per
+    delivery would put it in one. The maximum over earlier deliveries uses the range-partitioned
+    prefix of ``operators.ordinal``, never a window over all deliveries in one task."""
+    distinct_lines = lines.select("file_id", "line_no", "id").distinct()
+    previous = distinct_lines.select(
+        "file_id", (F.col("line_no") + 1).alias("line_no"), F.col("id").alias("previous_id")
+    )
+    paired = distinct_lines.join(previous, ["file_id", "line_no"], "left")
+    per_file = paired.groupBy("file_id").agg(
+        F.count_if(F.col("id") <= F.col("previous_id")).alias("not_rising"),
+    )
+    totals = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("id").isNull()).alias("null_ids"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+    )
+    per_delivery = (
+        deliveries.select("file_id", "arrived_at")
+        .join(totals, "file_id", "inner")
+        .join(per_file, "file_id", "left")
+    )
+    ordered = with_max_before(per_delivery, ["arrived_at", "file_id"], "max_id", "_earlier_max")
+    return ordered.select(
+        "file_id", "lines", "null_ids", "distinct_ids", "min_id", "max_id",
+        F.coalesce(F.col("not_rising"), F.lit(0)).alias("not_rising"),
+        F.coalesce(F.col("min_id") > F.col("_earlier_max"), F.col("_earlier_max").isNull()).alias("after_earlier"),
+    )
+
+
+DELIVERY_ID_ORDER_SQL = """
+WITH d AS (SELECT DISTINCT file_id, line_no, id FROM supply_feed),
+p AS (SELECT a.file_id, COUNT(*) FILTER (WHERE a.id <= b.id) AS not_rising
+      FROM d a LEFT JOIN d b ON a.file_id = b.file_id AND a.line_no = b.line_no + 1 GROUP BY a.file_id),
+t AS (SELECT file_id, COUNT(*) AS lines, COUNT(*) - COUNT(id) AS null_ids, COUNT(DISTINCT id) AS distinct_ids,
+             MIN(id) AS min_id, MAX(id) AS max_id FROM supply_feed GROUP BY file_id),
+o AS (SELECT h.file_id, h.arrived_at, t.*, p.not_rising,
+             MAX(t.max_id) OVER (ORDER BY h.arrived_at, h.file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS em
+      FROM feed_headers h JOIN t USING (file_id) LEFT JOIN p USING (file_id))
+SELECT file_id, lines, null_ids, distinct_ids, min_id, max_id, COALESCE(not_rising, 0) AS not_rising,
+       COALESCE(min_id > em, em IS NULL) AS after_earlier
+FROM o
+"""
+
+
 RAW_BATCH_AUDIT_SQL = """
 SELECT batch_lo, CAST(SUM(rows) AS BIGINT) AS rows, COUNT(id) AS distinct_ids, MIN(id) AS min_id,
        MAX(id) AS max_id, MIN(first_write) AS first_write, MAX(last_write) AS last_write,

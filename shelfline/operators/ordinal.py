@@ -12,7 +12,8 @@ A global ``row_number()`` without a partition key moves every row into one task.
 4. count rows per partition (one row per partition), turn the counts into offsets with a running
    sum over those few rows, and broadcast the offsets back: ordinal = offset + position + 1.
 
-The offsets table has exactly one row per range partition, a bound the caller fixes.
+The offsets table has exactly one row per range partition, a bound the caller fixes. The same
+scheme gives running maxima over everything earlier in the order (``with_max_before``).
 """
 
 from __future__ import annotations
@@ -25,28 +26,53 @@ from shelfline.session import checkpoint_root
 _POSITION_BITS = 33
 
 
-def with_ordinal(rows: DataFrame, order: list[str], partitions: int | None = None,
-                 name: str = "ordinal") -> DataFrame:
-    """Add a dense ordinal column in the order of ``order`` (ascending, nulls first). Rows that
-    tie on every order key get consecutive ordinals in an unspecified order among themselves."""
+def _ranged(rows: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, tagged with their range partition
+    (``_part``) and position in it (``_pos``), written once with a reliable checkpoint."""
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys: list[Column] = [F.col(c).asc_nulls_first() for c in order]
     ranged = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    mid = F.monotonically_increasing_id()
     checkpoint_root(spark)
-    tagged = ranged.withColumn("_mid", mid).select(
+    return ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_mid"), _POSITION_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
-    ).checkpoint(eager=True)
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range partition: a running sum over these few rows gives each one's offset.
+    ).drop("_mid").checkpoint(eager=True)
+
+
+def _per_partition_prefix(tagged: DataFrame, value: Column, combine: str, name: str) -> DataFrame:
+    """One row per range partition with ``name``: the ``combine`` ('sum' or 'max') of ``value``
+    over all earlier partitions. A window over these few rows gives the prefix."""
+    per_part = tagged.groupBy("_part").agg(getattr(F, combine)(value).alias("_v"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return per_part.select("_part", getattr(F, combine)("_v").over(before).alias(name))
+
+
+def with_ordinal(rows: DataFrame, order: list[str], partitions: int | None = None,
+                 name: str = "ordinal") -> DataFrame:
+    """Add a dense ordinal column in the order of ``order`` (ascending, nulls first). Rows that
+    tie on every order key get consecutive ordinals in an unspecified order among themselves."""
+    tagged = _ranged(rows, order, partitions)
+    offsets = _per_partition_prefix(tagged, F.lit(1), "sum", "_offset")
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, F.col("_offset") + F.col("_pos") + 1).drop(
-        "_mid", "_part", "_pos", "_offset"
+    return numbered.withColumn(
+        name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1
+    ).drop("_part", "_pos", "_offset")
+
+
+def with_max_before(rows: DataFrame, order: list[str], value: str, name: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` over all rows strictly before each row in the order
+    of ``order`` (null for the first row). Within a range partition a window over that partition
+    gives the local part; earlier partitions contribute one broadcast maximum each."""
+    tagged = _ranged(rows, order, partitions)
+    earlier_parts = _per_partition_prefix(tagged, F.col(value), "max", "_part_before")
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local_before", F.max(value).over(within))
+    joined = local.join(F.broadcast(earlier_parts), "_part")
+    return joined.withColumn(name, F.greatest("_local_before", "_part_before")).drop(
+        "_part", "_pos", "_local_before", "_part_before"
     )
 
 

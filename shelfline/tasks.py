@@ -201,6 +201,10 @@ def _watermark(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURC
     return checkpoints.read_checkpoint(read_table(spark, tables_dir, "watermark_log"), source)["watermark"]
 
 
+def delivery_id_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.delivery_id_order(*_feed(spark, tables_dir))
+
+
 def raw_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.raw_batch_audit(_raw(spark, tables_dir))
 

@@ -15,7 +15,7 @@ READ_ONLY = [
     "rename_headers", "enforce_columns", "feed_ingest", "cast_text", "coerce_numeric", "null_counts",
     "duplicate_key_count", "invalid_numeric_count", "quality_report", "quality_gate", "quality_report_by_file",
     "quality_trend_daily", "missing_token_profile", "unparseable_value_profile", "redelivered_files",
-    "header_variant_profile", "raw_batch_audit", "late_rows_skipped", "load_reconciliation", "watermark_read",
+    "header_variant_profile", "raw_batch_audit", "delivery_id_order", "late_rows_skipped", "load_reconciliation", "watermark_read",
     "watermark_history", "watermark_anomalies", "watermark_sync_delay", "run_sla_breaches",
     "run_success_rate_daily", "quality_gate_pass_rate", "run_duration_quantiles", "failure_reasons",
     "stale_running_runs", "incremental_savings", "rows_processed_daily", "incremental_delta", "high_water_mark",
