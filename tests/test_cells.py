@@ -6,7 +6,7 @@ from shelfline.functions.cells import is_missing_token, is_unparseable, parse_bi
 from pyspark.sql import types as T
 
 CASES = [
-    # text, whole number, fractional number
+    # Made-up cell texts, well-formed and deliberately malformed: text, whole number, fractional number
     ("42", 42, 42.0),
     (" 42 ", 42, 42.0),
     ("+5", 5, 5.0),

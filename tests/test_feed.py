@@ -36,6 +36,7 @@ def test_header_checks(spark):
 
 
 def test_feed_ingest_keeps_repeats_and_drops_rejected(spark):
+    # Made-up delivered lines with a repeated line, a missing-token SKU and unparseable numbers.
     lines = feed_rows(spark, [
         {"id": 1, "file_id": 1, "line_no": 1, "sku": " SKU-1", "price": " 4.50 ", "availability": "1e3",
          "notes": "made-up note"},

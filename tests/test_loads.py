@@ -19,6 +19,7 @@ def _line(i, file_id, line_no, sku, price="1.5"):
 
 
 def _feed(spark):
+    # Made-up lines: a negative and an unparseable price, a null id and a null SKU.
     lines = feed_rows(spark, [
         _line(1, 1, 1, "A"), _line(2, 1, 2, "B"), _line(3, 1, 3, "A", "-2"),
         _line(4, 2, 1, "B"), _line(5, 2, 2, "C", "oops"), _line(None, 2, 3, "D"),

@@ -13,6 +13,7 @@ from helpers import CONTRACT_HEADER, deliveries, feed_rows
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
+# Made-up delivered cells, some deliberately malformed.
 EDGE = [
     (1, "A", "x", "10.5"),
     (2, "B", "", "-3"),

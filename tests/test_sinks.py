@@ -72,6 +72,7 @@ def test_load_delivery_csv_renames_and_checks(spark, tmp_path):
 
     header = [display_name(c) for c in reversed(CONTRACT_HEADER)] + ["Notes"]
     header = ["number_products_sold" if h == "Number of products sold" else h for h in header]
+    # Made-up delivery cells with a padded price, an exponent and a fraction in whole columns.
     cells = {h: "" for h in header}
     cells.update({"SKU": "SKU-9", "Price": " 12.50 ", "Availability": "1e3", "number_products_sold": "3.7",
                   "Location": "NA", "Notes": "made-up note"})
