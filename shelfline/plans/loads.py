@@ -13,7 +13,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,13 +146,13 @@ def incremental_run(spark: SparkSession, conformed: DataFrame, store: LoadStore,
     the state after the run.
     """
     result = RunResult(INCREMENTAL, FAILED, start_time=_now())
-    delta = None
     try:
         state = state or checkpoints.read_checkpoint(store.read_log(spark), source)
         result.state = dict(state)
         wm = state["watermark"]
         result.watermark_before = result.watermark_after = wm
-        delta = conformed.where(F.col("id") > F.lit(wm)).persist(StorageLevel.MEMORY_AND_DISK)
+        # The delta is read twice (gate, then write); its filter on id reaches the scan.
+        delta = conformed.where(F.col("id") > F.lit(wm))
         stats = delta.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("id").alias("ids"),
@@ -189,8 +188,6 @@ def incremental_run(spark: SparkSession, conformed: DataFrame, store: LoadStore,
         result.status, result.error, result.rows_processed = FAILED, f"{type(exc).__name__}: {exc}", None
         raise
     finally:
-        if delta is not None:
-            delta.unpersist()
         result.end_time = _now()
         if record:
             record_run(spark, store, result)
@@ -245,7 +242,7 @@ def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFra
     staged = stage_by_delivery(lines, f"{store.root}/landing/by_delivery")
     state = checkpoints.read_checkpoint(store.read_log(spark), source)
     results = []
-    for row in order.toLocalIterator():
+    for row in order.collect():
         delivery = row.asDict()
         result = run_delivery(spark, staged, delivery, store, source, refresh, state=state)
         state = result.state
