@@ -116,3 +116,32 @@ def test_upsert_merge_rules(spark, store):
     loads.upsert_clean_table(spark, store, batch)
     got = {r["sku"]: (r["id"], r["price"]) for r in store.read_clean(spark).collect()}
     assert got == {"A": (5, 1.0), "B": (10, 3.0), "C": (11, 0.0), "UNKNOWN": (12, 5.0)}
+
+
+def test_snapshot_quality_is_advisory_unless_asked(spark, store):
+    import pytest
+
+    from shelfline.operators.quality import GateFailure
+
+    lines, d = _feed(spark)
+    assert loads.snapshot_load(spark, lines, d, store).status == "SUCCESS"
+    report = store.read_quality(spark).first()
+    assert report["quality_status"] == "FAIL"
+    strict = store.__class__(store.root + "-strict")
+    with pytest.raises(GateFailure):
+        loads.snapshot_load(spark, lines, d, strict, fail_on_quality=True)
+    assert strict.read_raw(spark).count() == 0
+    assert [r["status"] for r in strict.read_runs(spark).collect()] == ["FAILED"]
+
+
+def test_unreadable_checkpoint_log_is_an_error(spark, store, tmp_path):
+    import os
+
+    import pytest
+
+    os.makedirs(store.log_path)
+    # A made-up file that is not Parquet, standing in for a damaged log.
+    with open(f"{store.log_path}/part-0.parquet", "w") as fh:
+        fh.write("not parquet")
+    with pytest.raises(Exception):
+        checkpoints.read_checkpoint(store.read_log(spark))
