@@ -145,3 +145,32 @@ def test_unreadable_checkpoint_log_is_an_error(spark, store, tmp_path):
         fh.write("not parquet")
     with pytest.raises(Exception):
         checkpoints.read_checkpoint(store.read_log(spark))
+
+
+def test_retry_after_failure_between_writes(spark, store, monkeypatch):
+    """A run that dies after writing its raw batch but before advancing the checkpoint is simply
+    run again: the batch is replaced, not added twice, and the checkpoint then advances."""
+    import pytest
+
+    from shelfline.plans.store import LoadStore
+
+    lines, d = _feed(spark)
+    first = feed.feed_ingest(lines, d).where("file_id = 1")
+    assert loads.incremental_run(spark, first, store).status == "SUCCESS"
+    second = feed.feed_ingest(lines, d).where("file_id = 2")
+
+    def broken_write(self, df):
+        raise OSError("made-up storage failure")
+
+    monkeypatch.setattr(LoadStore, "write_clean", broken_write)
+    with pytest.raises(OSError):
+        loads.incremental_run(spark, second, store)
+    monkeypatch.undo()
+    assert checkpoints.read_checkpoint(store.read_log(spark))["watermark"] == 3
+    assert store.read_raw(spark).count() == 5
+
+    retried = loads.incremental_run(spark, second, store)
+    assert retried.status == "SUCCESS" and retried.watermark_after == 5
+    ids = sorted(r["id"] for r in store.read_raw(spark).collect())
+    assert ids == [1, 2, 3, 4, 5]
+    assert [r["status"] for r in store.read_runs(spark).orderBy("start_time").collect()] == ["SUCCESS", "FAILED", "SUCCESS"]
