@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfline.contract import CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
 from shelfline.operators import checkpoints, clean, quality
-from shelfline.plans.store import LoadStore
+from shelfline.plans.store import LoadStore, read_or_empty
 from shelfline.sources import feed as feed_src
 
 SNAPSHOT = "supply_chain_snapshot"
@@ -221,8 +221,7 @@ def stage_by_delivery(lines: DataFrame, path: str) -> DataFrame:
     """Write delivered lines once, partitioned by file_id, and return a reader over them, so
     that each later per-delivery run reads only its own partition instead of the whole feed."""
     lines.write.mode("overwrite").partitionBy("file_id").parquet(path)
-    staged = lines.sparkSession.read.parquet(path)
-    return staged.withColumn("file_id", F.col("file_id").cast("bigint"))
+    return read_or_empty(lines.sparkSession, path, lines.schema)
 
 
 def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,

@@ -55,6 +55,30 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table with a declared schema; a table never written reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return _empty(spark, schema)
+        raise
+
+
+def ensure_raw_schema(spark: SparkSession, raw_path: str) -> None:
+    """Give a raw table without data files an empty, typed file in batch 0, so that readers
+    that infer the schema from the files (the published SQL views) work on an empty table.
+    Nothing is removed; a table with data is left as it is."""
+    try:
+        spark.read.parquet(raw_path).schema
+        return
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
+    body = T.StructType([f for f in STORED_RAW_SCHEMA.fields if f.name != "batch_lo"])
+    _empty(spark, body).write.mode("append").parquet(f"{raw_path}/batch_lo=0")
+
+
 @dataclass(frozen=True)
 class LoadStore:
     """The tables of the load jobs under ``root`` (a shared folder on a cluster)."""
@@ -86,12 +110,7 @@ class LoadStore:
         return f"{self.root}/staging/quarantine"
 
     def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return _empty(spark, schema)
-            raise
+        return read_or_empty(spark, path, schema)
 
     # Raw table.
 
@@ -111,6 +130,9 @@ class LoadStore:
             {"batch_lo": F.lit(batch_lo).cast("bigint"), "inserted_at": F.current_timestamp()}
         ).select(*STORED_RAW_SCHEMA.fieldNames())
 
+    def ensure_raw_schema(self, spark: SparkSession) -> None:
+        ensure_raw_schema(spark, self.raw_path)
+
     def overwrite_raw(self, rows: DataFrame, batch_lo: int = 0) -> None:
         """Replace the whole raw table, contents and schema, with ``rows`` as one batch."""
         (
@@ -120,6 +142,7 @@ class LoadStore:
             .partitionBy("batch_lo")
             .parquet(self.raw_path)
         )
+        self.ensure_raw_schema(rows.sparkSession)
 
     def write_raw_batch(self, rows: DataFrame, batch_lo: int) -> None:
         """Write ``rows`` as the batch ``batch_lo``: only that partition is replaced, so writing
@@ -140,6 +163,7 @@ class LoadStore:
             for f in STORED_RAW_SCHEMA.fields
         ]
         raw.select(*cols).write.mode("overwrite").partitionBy("batch_lo").parquet(self.raw_path)
+        self.ensure_raw_schema(raw.sparkSession)
 
     # Cleaned table.
 

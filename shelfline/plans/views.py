@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.contract import FACT_COLUMNS, NON_NEGATIVE_COLUMNS, STAGING_COLUMNS
+from shelfline.plans.store import ensure_raw_schema
 
 NAMESPACES = ("staging", "analytics")
 
@@ -59,6 +60,7 @@ def _drop_existing(spark: SparkSession, name: str) -> None:
 def publish_views(spark: SparkSession, raw_path: str, catalog_root: str | None = None) -> DataFrame:
     """Create the namespaces if absent, replace each view over the raw table at ``raw_path``,
     and return one row per view with the row count it returns now."""
+    ensure_raw_schema(spark, raw_path)
     for ns in NAMESPACES:
         location = f" LOCATION '{catalog_root}/{ns}.db'" if catalog_root else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}{location}")
