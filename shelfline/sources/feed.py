@@ -59,13 +59,14 @@ def missing_columns(headers: Column, columns: list[str] = BUSINESS_COLUMNS) -> C
     """Contract columns absent from the renamed header, in contract order."""
     renamed = renamed_headers(headers)
     expected = F.array(*[F.lit(c) for c in columns])
-    return F.filter(expected, lambda c: ~F.array_contains(renamed, c))
+    # array_contains is null, not false, for an absent value when the array holds a null cell.
+    return F.filter(expected, lambda c: ~F.coalesce(F.array_contains(renamed, c), F.lit(False)))
 
 
 def extra_columns(headers: Column, columns: list[str] = BUSINESS_COLUMNS) -> Column:
     """Renamed header names outside the contract, in file order."""
     expected = F.array(*[F.lit(c) for c in columns])
-    return F.filter(renamed_headers(headers), lambda h: ~F.array_contains(expected, h))
+    return F.filter(renamed_headers(headers), lambda h: ~F.coalesce(F.array_contains(expected, h), F.lit(False)))
 
 
 def header_checks(deliveries: DataFrame, columns: list[str] = BUSINESS_COLUMNS) -> DataFrame:

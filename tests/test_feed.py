@@ -51,3 +51,10 @@ def test_feed_ingest_keeps_repeats_and_drops_rejected(spark):
     assert [r["id"] for r in rows] == [1, 1, 2]
     assert rows[0]["sku"] == " SKU-1" and rows[0]["price"] == 4.5 and rows[0]["availability"] == 1000
     assert rows[2]["sku"] is None and rows[2]["price"] is None and rows[2]["availability"] is None
+
+
+def test_header_with_a_null_cell(spark):
+    headers = [display_name(c) for c in BUSINESS_COLUMNS if c != "routes"] + [None]
+    d = deliveries(spark, [(1, "a.csv", T0, headers)])
+    [row] = feed.header_checks(d).collect()
+    assert not row["accepted"] and row["missing"] == ["routes"] and row["extra"] == [None]
