@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfline.contract import CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
 from shelfline.operators import checkpoints, clean, quality
+from shelfline.operators.quality import utc_day
 from shelfline.plans.store import LoadStore, read_or_empty
 from shelfline.sources import feed as feed_src
 
@@ -217,11 +218,17 @@ def run_delivery(spark: SparkSession, lines: DataFrame, delivery: dict, store: L
     return incremental_run(spark, conformed, store, source, refresh, state=state)
 
 
-def stage_by_delivery(lines: DataFrame, path: str) -> DataFrame:
-    """Write delivered lines once, partitioned by file_id, and return a reader over them, so
-    that each later per-delivery run reads only its own partition instead of the whole feed."""
-    lines.write.mode("overwrite").partitionBy("file_id").parquet(path)
-    return read_or_empty(lines.sparkSession, path, lines.schema)
+def stage_by_arrival_day(lines: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
+    """Write delivered lines once, partitioned by the UTC day their delivery arrived and sorted
+    by file_id and line_no within each file, and return a reader over them. A later run for one
+    delivery reads only its day's folder, and Parquet row-group statistics on file_id skip the
+    other deliveries of that day. Days keep the number of folders bounded by the time span,
+    whatever the number of deliveries."""
+    days = deliveries.select("file_id", utc_day(F.col("arrived_at")).alias("arrival_day"))
+    staged = lines.join(days, "file_id", "inner")
+    (staged.repartition("arrival_day", "file_id").sortWithinPartitions("file_id", "line_no")
+     .write.mode("overwrite").partitionBy("arrival_day").parquet(path))
+    return read_or_empty(lines.sparkSession, path, staged.schema)
 
 
 def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,
@@ -236,14 +243,15 @@ def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFra
         feed_src.header_checks(deliveries)
         .join(deliveries.select("file_id", "arrived_at"), "file_id")
         .orderBy("arrived_at", "file_id")
-        .select("file_id", "missing")
+        .select("file_id", "missing", utc_day(F.col("arrived_at")).alias("arrival_day"))
     )
-    staged = stage_by_delivery(lines, f"{store.root}/landing/by_delivery")
+    staged = stage_by_arrival_day(lines, deliveries, f"{store.root}/landing/by_arrival_day")
     state = checkpoints.read_checkpoint(store.read_log(spark), source)
     results = []
     for row in order.collect():
         delivery = row.asDict()
-        result = run_delivery(spark, staged, delivery, store, source, refresh, state=state)
+        day_lines = staged.where(F.col("arrival_day") == F.lit(delivery["arrival_day"]))
+        result = run_delivery(spark, day_lines, delivery, store, source, refresh, state=state)
         state = result.state
         results.append((delivery["file_id"], result))
     return results
