@@ -61,3 +61,22 @@ def test_metrics_and_quality_streams(spark, store):
     streams.stream_quality_monitor(spark, landing, d, q, f"{store.root}/cp2")
     [report] = streams.read_reports(spark, q).collect()
     assert (report["file_id"], report["row_count"], report["duplicate_count"]) == (1, 4, 1)
+
+
+def test_quality_monitor_replayed_batch_is_not_reported_twice(spark, store):
+    landing = f"{store.root}/landing"
+    os.makedirs(landing)
+    d = deliveries(spark, [(1, "1.csv", T0, CONTRACT_HEADER), (2, "2.csv", T0, CONTRACT_HEADER)])
+    _land(landing, 1, 1, [1, 2])
+    _land(landing, 2, 2, [3, 4, 5])
+    out, cp = f"{store.root}/quality", f"{store.root}/cp"
+    streams.stream_quality_monitor(spark, landing, d, out, cp)
+    # Simulate a stop after the last batch was written but before the query recorded it as
+    # committed: removing the commit marker (in this test's own folder) makes the restart replay it.
+    last = max(int(n) for n in os.listdir(f"{cp}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{cp}/commits/{name}"):
+            os.remove(f"{cp}/commits/{name}")
+    streams.stream_quality_monitor(spark, landing, d, out, cp)
+    rows = sorted((r["file_id"], r["row_count"]) for r in streams.read_reports(spark, out).collect())
+    assert rows == [(1, 2), (2, 3)]
