@@ -409,15 +409,16 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run each mode once, each in its own store seeded from the tables; one row per mode."""
+def load_entry(spark: SparkSession, tables_dir: str, mode: str = "snapshot") -> DataFrame:
+    """Run one load in ``mode`` ('snapshot', the default, or 'incremental') in a store seeded
+    from the tables, and return its final status as one row."""
     lines, deliveries = _feed(spark, tables_dir)
-    rows = []
-    for mode in ("snapshot", "incremental"):
-        store = _store(spark, tables_dir, f"load-{mode}", raw=mode == "incremental")
-        r = loads.load_entry(spark, mode, lines, deliveries, store)
-        rows.append((mode, r.status, r.error, r.rows_processed))
-    return spark.createDataFrame(rows, "mode string, status string, error string, rows_processed bigint")
+    store = _store(spark, tables_dir, f"load-{mode}", raw=mode == "incremental")
+    r = loads.load_entry(spark, mode, lines, deliveries, store)
+    return spark.createDataFrame(
+        [(mode, r.status, r.error, r.rows_processed)],
+        "mode string, status string, error string, rows_processed bigint",
+    )
 
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
