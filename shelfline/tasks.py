@@ -39,100 +39,124 @@ def raw_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_numeric_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with missing numbers as 0: id, inserted_at and the fifteen numeric columns."""
     return clean.fill_numeric_zero(_raw(spark, tables_dir))
 
 
 def fill_text_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with missing text as 'UNKNOWN': id, inserted_at and the nine text columns."""
     return clean.fill_text_unknown(_raw(spark, tables_dir))
 
 
 def null_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw prices and costs with negative values as null: id, inserted_at and the three columns."""
     return clean.null_negatives(_raw(spark, tables_dir))
 
 
 def staging_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging view: thirteen columns of every raw row, negative prices and costs as null."""
     return clean.staging_clean(_raw(spark, tables_dir))
 
 
 def staging_null_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows whose price is missing, because it was negative or never given."""
     return clean.staging_null_price(_raw(spark, tables_dir))
 
 
 def dedup_keep_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest raw row per exact SKU (largest id, then latest write), without fills."""
     return clean.dedup_keep_last(_raw(spark, tables_dir))
 
 
 def analytics_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table computed from raw, without writing it."""
     return clean.analytics_clean(_raw(spark, tables_dir))
 
 
 def fact_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first fact table: five keys and seven measures of every raw row."""
     return marts.fact_raw(_raw(spark, tables_dir))
 
 
 def fact_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table over staging: negative prices and costs are null."""
     return marts.fact_staged(_raw(spark, tables_dir))
 
 
 def product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product type over raw: rows, units sold, revenue, mean price and mean defect rate."""
     return marts.product_metrics(_raw(spark, tables_dir))
 
 
 def product_metrics_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product metrics over staging, where negative prices are null."""
     return marts.product_metrics_staged(_raw(spark, tables_dir))
 
 
 def supplier_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier and location over raw: rows, revenue, mean shipping cost and defect rate."""
     return marts.supplier_metrics(_raw(spark, tables_dir))
 
 
 def logistics_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transport mode and route over raw: mean shipping time and cost."""
     return marts.logistics_metrics(_raw(spark, tables_dir))
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (sku, product_type) pairs of raw."""
     return marts.dim_product(_raw(spark, tables_dir))
 
 
 def dim_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (supplier_name, location) pairs of raw."""
     return marts.dim_supplier(_raw(spark, tables_dir))
 
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct locations of raw."""
     return marts.dim_location(_raw(spark, tables_dir))
 
 
 def sku_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs recorded under two or more product types in raw."""
     return marts.sku_type_conflicts(_raw(spark, tables_dir))
 
 
 def approx_distinct_skus_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: estimated distinct SKUs (HyperLogLog++) and exact rows."""
     return marts.approx_distinct_skus_by_supplier(_raw(spark, tables_dir))
 
 
 def negative_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative, zero, missing and total counts of price and costs in raw."""
     return marts.negative_value_audit(_raw(spark, tables_dir))
 
 
 # Delivered feed: headers and conforming.
 
 def rename_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered header cell with the column name it maps to."""
     return feed_src.header_cells(read_table(spark, tables_dir, "feed_headers"))
 
 
 def enforce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: accepted or not, with the missing and extra columns."""
     return feed_src.header_checks(read_table(spark, tables_dir, "feed_headers"))
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines of accepted deliveries conformed to the 24 typed columns."""
     return feed_src.feed_ingest(*_feed(spark, tables_dir))
 
 
 def cast_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine text columns of accepted lines, missing tokens as null."""
     return feed_src.cast_text(*_feed(spark, tables_dir))
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen numeric columns of accepted lines, parsed."""
     return feed_src.coerce_numeric(*_feed(spark, tables_dir))
 
 
@@ -144,41 +168,50 @@ def _conformed(spark: SparkSession, tables_dir: str, keep: list[str] | None = No
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and null count per conformed column."""
     return quality.null_counts(_conformed(spark, tables_dir))
 
 
 def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed rows and the surplus rows per exact SKU."""
     return quality.duplicate_key_count(_conformed(spark, tables_dir))
 
 
 def invalid_numeric_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing or unparseable numeric cells of the conformed feed."""
     return quality.invalid_numeric_count(_conformed(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-row advisory quality report of the conformed feed."""
     return quality.quality_report(_conformed(spark, tables_dir))
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The id gate per accepted delivery: passed and error."""
     lines, deliveries = _feed(spark, tables_dir)
     return quality.quality_gate_by_delivery(feed_src.feed_ingest(lines, deliveries), deliveries)
 
 
 def quality_report_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality report of each accepted delivery on its own."""
     lines, deliveries = _feed(spark, tables_dir)
     return quality.quality_report_by_file(feed_src.feed_ingest(lines, deliveries), deliveries)
 
 
 def quality_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: deliveries, rejections, rows, invalid numbers and missing SKUs."""
     lines, deliveries = _feed(spark, tables_dir)
     return quality.quality_trend_daily(feed_src.feed_ingest(lines, deliveries), deliveries)
 
 
 def missing_token_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered column and missing token (or true null): the cells holding it."""
     return quality.missing_token_profile(read_table(spark, tables_dir, "supply_feed"))
 
 
 def unparseable_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct unparseable numeric texts with cells and deliveries."""
     lines, deliveries = _feed(spark, tables_dir)
     return quality.unparseable_value_profile(feed_src.lines_of_accepted(lines, deliveries))
 
@@ -186,14 +219,17 @@ def unparseable_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 # Delivery audits and ordinals.
 
 def row_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dense ordinal for every delivered line in arrival, file and line order."""
     return ordinal.row_ordinal(*_feed(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names delivered more than once, with their deliveries and arrival span."""
     return feed_audit.redelivered_files(read_table(spark, tables_dir, "feed_headers"))
 
 
 def header_variant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered header layouts with their deliveries, arrival span and acceptance."""
     return feed_audit.header_variant_profile(read_table(spark, tables_dir, "feed_headers"))
 
 
@@ -202,19 +238,23 @@ def _watermark(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURC
 
 
 def delivery_id_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: id counts and range, non-rising ids and order against earlier arrivals."""
     return feed_audit.delivery_id_order(*_feed(spark, tables_dir))
 
 
 def raw_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw batch: rows, ids, write span, repeated rows and re-appended ids."""
     return feed_audit.raw_batch_audit(_raw(spark, tables_dir))
 
 
 def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows at or below the checkpoint that raw never received."""
     wm = _watermark(spark, tables_dir)
     return feed_audit.late_rows_skipped(_conformed(spark, tables_dir, ["arrived_at"]), _raw(spark, tables_dir), wm)
 
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered ids that are loaded, pending above the checkpoint, or lost below it."""
     wm = _watermark(spark, tables_dir)
     return feed_audit.load_reconciliation(spark, _conformed(spark, tables_dir), _raw(spark, tables_dir), wm)
 
@@ -226,18 +266,22 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watermark_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's current checkpoint (0 when its mark is null)."""
     return checkpoints.current_checkpoints(_log(spark, tables_dir))
 
 
 def watermark_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's checkpoint history: versions, current state, resets and update span."""
     return checkpoints.watermark_history(_log(spark, tables_dir))
 
 
 def watermark_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkpoint log rows with an invalid status, a null mark or a mark moved back."""
     return checkpoints.watermark_anomalies(_log(spark, tables_dir))
 
 
 def watermark_sync_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between setting each mark and writing its row, with a level."""
     return checkpoints.watermark_sync_delay(_log(spark, tables_dir))
 
 
@@ -248,34 +292,42 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished runs slower than their pipeline's target, with warn or alert."""
     return run_metrics.run_sla_breaches(_runs(spark, tables_dir))
 
 
 def run_success_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and pipeline: runs, successes, failures and success rate."""
     return run_metrics.run_success_rate_daily(_runs(spark, tables_dir))
 
 
 def quality_gate_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly pass rate of the incremental gate with its level."""
     return run_metrics.quality_gate_pass_rate(_runs(spark, tables_dir))
 
 
 def run_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pipeline: finished runs and approximate median and 95th percentile duration."""
     return run_metrics.run_duration_quantiles(_runs(spark, tables_dir))
 
 
 def failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed runs grouped by the first line of their error."""
     return run_metrics.failure_reasons(_runs(spark, tables_dir))
 
 
 def stale_running_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs without an end time, aged against the latest start, with staleness."""
     return run_metrics.stale_running_runs(_runs(spark, tables_dir))
 
 
 def incremental_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean snapshot and incremental durations and the share saved."""
     return run_metrics.incremental_savings(_runs(spark, tables_dir))
 
 
 def rows_processed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and pipeline: runs that reported rows, and the rows."""
     return run_metrics.rows_processed_daily(_runs(spark, tables_dir))
 
 
@@ -301,6 +353,8 @@ def incremental_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the checkpoint before, the new high-water mark (the old one for an empty delta)
+    and the delta's row count."""
     wm = _watermark(spark, tables_dir)
     delta = _conformed(spark, tables_dir).where(F.col("id") > F.lit(wm))
     return delta.agg(
