@@ -174,3 +174,15 @@ def test_retry_after_failure_between_writes(spark, store, monkeypatch):
     ids = sorted(r["id"] for r in store.read_raw(spark).collect())
     assert ids == [1, 2, 3, 4, 5]
     assert [r["status"] for r in store.read_runs(spark).orderBy("start_time").collect()] == ["SUCCESS", "FAILED", "SUCCESS"]
+
+
+def test_raw_overwrite_twice_leaves_one_copy(spark, store):
+    lines, d = _feed(spark)
+    conformed = feed.feed_ingest(lines, d)
+    store.write_raw_batch(conformed.where("id > 5"), batch_lo=5)
+    store.overwrite_raw(conformed)
+    first = _rows(store.read_raw(spark).drop("inserted_at"))
+    store.overwrite_raw(conformed)
+    assert _rows(store.read_raw(spark).drop("inserted_at")) == first
+    assert {r["batch_lo"] for r in store.read_raw(spark).collect()} == {0}
+    assert store.read_raw(spark).count() == 8
