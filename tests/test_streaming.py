@@ -6,7 +6,6 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelfline.operators import marts
 from shelfline.contract import FEED_SCHEMA
 from shelfline.streaming import deliveries as streams
 
