@@ -45,14 +45,16 @@ def read_delivery_folder(spark: SparkSession, folder: str, columns: list[str] =
 
 
 
-def load_delivery_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Contract-checked load of one delivery (a CSV file, or a folder of files sharing one header
-    layout): header cells are renamed from display names or aliases to column names, a delivery
-    lacking a contract column is stopped with an error naming every missing one, extra columns
-    are dropped, missing tokens become null and the numeric columns are parsed.
+def load_delivery_csv(spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
+    """Contract-checked load of delivered CSV files that share one header layout (one file, a
+    folder, or a list of files): header cells are renamed from display names or aliases to
+    column names, a layout lacking a contract column is stopped with an error naming every
+    missing one, extra columns are dropped, missing tokens become null and the numeric columns
+    are parsed. ``file_id`` comes from each file's name (``<file_id>.csv``).
 
     The header is read by Spark itself (every cell as text, no type inference); only the header
-    names reach the driver."""
+    names reach the driver. Files with different layouts are loaded one layout at a time, since
+    a CSV read binds columns by the header of the files it reads."""
     lines = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -67,7 +69,8 @@ def load_delivery_csv(spark: SparkSession, path: str, multiline: bool = True) ->
     renamed = {h: mapping[h] for h in lines.columns if h in mapping}
     lines = lines.withColumnsRenamed(renamed)
     require_accepted([c for c in BUSINESS_COLUMNS if c not in lines.columns])
-    return lines.select(*conformed_cells())
+    file_id = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)", 1).try_cast("bigint")
+    return lines.select(file_id.alias("file_id"), *conformed_cells())
 
 
 def _csv_scan_sql() -> str:

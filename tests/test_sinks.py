@@ -77,8 +77,10 @@ def test_load_delivery_csv_renames_and_checks(spark, tmp_path):
                   "Location": "NA", "Notes": "made-up note"})
     (tmp_path / "d.csv").write_text(",".join(header) + "\n" + ",".join(cells[h] for h in header) + "\n",
                                     encoding="utf-8")
-    [row] = load_delivery_csv(spark, str(tmp_path / "d.csv")).collect()
-    assert list(row.asDict()) == CONTRACT_HEADER
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "31.csv").write_text((tmp_path / "d.csv").read_text(encoding="utf-8"), encoding="utf-8")
+    [row] = load_delivery_csv(spark, [str(tmp_path / "d" / "31.csv")]).collect()
+    assert list(row.asDict()) == ["file_id"] + CONTRACT_HEADER and row["file_id"] == 31
     assert (row["sku"], row["price"], row["availability"], row["number_of_products_sold"], row["location"]) == (
         "SKU-9", 12.5, 1000, None, None)
     bad = [h for h in header if h not in ("Price", "Routes")]
