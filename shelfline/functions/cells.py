@@ -38,47 +38,31 @@ def parse_double(c: str | Column) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(T.DoubleType()))
 
 
-# A decimal without exponent and with at most 18 fraction digits: decimal(38, 18) holds it
-# exactly, so its integrality can be read from the decimal value.
-_SHORT_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,18})?|\.[0-9]{1,18})$"
-
-
-def _whole_from_digits(t: Column) -> Column:
-    """Exact whole value of a number text in any form: the decimal point is moved by the
-    exponent, the value is integral only if every digit after it is zero, and the integer digits
-    are cast to bigint (null when out of range). An exponent of five or more digits leaves only
-    zero in range."""
-    digits = F.concat(
-        F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1)
-    )
-    point = F.length(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)) + F.coalesce(
-        F.regexp_extract(t, r"[eE]([+-]?[0-9]{1,4})$", 1).try_cast(T.IntegerType()), F.lit(0)
-    )
-    shifted = F.call_function("rpad", digits, F.greatest(point, F.length(digits)), F.lit("0"))
-    integral = shifted.substr(F.greatest(point, F.lit(0)) + 1, F.lit(1 << 20)).rlike(r"^0*$")
-    magnitude = F.regexp_replace(shifted.substr(F.lit(1), F.greatest(point, F.lit(0))), r"^0+", "")
-    whole = F.concat(F.regexp_extract(t, r"^([+-]?)", 1), F.coalesce(F.nullif(magnitude, F.lit("")), F.lit("0")))
-    return (
-        F.when(t.rlike(r"[eE][+-]?[0-9]{5,}$"), F.when(digits.rlike(r"^0*$"), F.lit(0).cast(T.LongType())))
-        .when(integral, whole.try_cast(T.LongType()))
-    )
-
-
 def parse_bigint(c: str | Column) -> Column:
     """A whole number: the cell, trimmed of spaces, must be a number whose value is integral and
     within bigint range ('1e3' is 1000; '3.7', '1e-19' and '1e19' are null).
 
-    Plain integers are cast directly and short decimals through decimal(38, 18). The rare other
-    forms (an exponent, or more than 18 fraction digits) are resolved exactly on their digits,
-    inside a one-element ``transform`` so that this longer expression is evaluated only for those
-    cells and is not inlined into the generated code of the whole conforming projection."""
+    Plain integers are cast directly. For other forms the decision is exact and made on the
+    digits, without arithmetic: with the mantissa's digits stripped of trailing zeros, the value
+    is integral when they all lie before the decimal point once it is moved by the exponent; it
+    is below 1e19 when at most 19 digits, leading zeros aside, lie before that point. Only such
+    values are cast, through decimal(38, 18), which holds them exactly."""
     t = F.trim(_col(c))
-    short = t.try_cast(T.DecimalType(38, 18))
-    return (
-        F.when(t.rlike(INTEGER_PATTERN), t.try_cast(T.LongType()))
-        .when(t.rlike(_SHORT_DECIMAL_PATTERN), F.when(short == F.floor(short), short.try_cast(T.LongType())))
-        .when(t.rlike(NUMBER_PATTERN), F.transform(F.array(t), _whole_from_digits)[0])
+    int_part = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(int_part, F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1))
+    significant = F.length(F.regexp_replace(digits, r"0+$", ""))
+    leading_zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"^0+", ""))
+    exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
+    # Null when the exponent does not fit an int: only zero is then integral and in range.
+    exponent = F.coalesce(exp_text.try_cast(T.IntegerType()), F.when(exp_text == "", F.lit(0)))
+    point = F.length(int_part) + exponent
+    whole = (
+        F.when(significant == 0, F.lit(0).cast(T.LongType()))
+        .when(exponent.isNull() | (significant > point) | (point - leading_zeros > 19),
+              F.lit(None).cast(T.LongType()))
+        .otherwise(t.try_cast(T.DecimalType(38, 18)).try_cast(T.LongType()))
     )
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(T.LongType())).when(t.rlike(NUMBER_PATTERN), whole)
 
 
 def parse_number(c: str | Column, data_type: T.DataType) -> Column:
