@@ -126,18 +126,14 @@ def _answers(questions: DataFrame, first_too: bool) -> DataFrame:
                 wanted = owner > least
             value, owner = value[wanted], owner[wanted]
         order = np.argsort(owner, kind="stable")
-        value, owner = value[order], owner[order]
-        cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
-        offsets = (np.append(cuts, len(owner)) * 8).astype(np.int32)
-        found = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(value.tobytes())])
-        return pa.table({"found_key": owner[cuts], "found": found})
+        return pa.table({"found_key": owner[order], "found": value[order].view(np.int64)})
 
-    return (questions.groupBy("part").applyInArrow(answer, "found_key long, found binary")
+    return (questions.groupBy("part").applyInArrow(answer, "found_key long, found long")
             .groupBy("found_key").agg(F.collect_list("found").alias("found")))
 
 
-def _found(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or []), np.uint64)
+def _found(hashes: list[int] | None) -> np.ndarray:
+    return np.array(hashes or [], np.int64).view(np.uint64)
 
 
 def without_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
