@@ -32,7 +32,7 @@ from shelfline.llm.elias_fano import Ascending
 DISCOUNT = 0.75
 PRIOR = 20.0
 FREQUENT_PRIOR = 0.5  # of the context's count
-BUNDLE_TOKENS = 1_000_000
+BUNDLE_BYTES = 8_000_000
 _START, _END = np.uint64(1), np.uint64(2)  # stand for the beginning and the end of a text
 
 
@@ -48,30 +48,26 @@ def token_hashes(text: str | None) -> np.ndarray:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (a hash), ``n`` and ``trained`` for every distinct token of ``texts`` (text, train):
-    how often all texts and the training texts have it."""
+    """``word`` (a hash) and ``n`` for every distinct token of the column ``text``: how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def merged() -> pa.RecordBatch:
-            words, inverse = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
-            train = np.concatenate([np.full(len(w), t) for w, t in held])
-            n, trained = np.bincount(inverse), np.bincount(inverse, weights=train).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.array(trained)], ["word", "n", "trained"])
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
         for batch in batches:
-            for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
-                held.append((token_hashes(text), train))
-                size += len(held[-1][0])
+            for text in batch.column("text").to_pylist():
+                held.append(token_hashes(text))
+                size += len(held[-1])
                 if size > 3_000_000:
                     yield merged()
                     held, size = [], 0
         if size:
             yield merged()
 
-    return texts.select("text", "train").mapInArrow(count, "word long, n long, trained long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -158,16 +154,16 @@ def scored(docs: DataFrame) -> DataFrame:
     Null text is empty and has one token, its end."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", "held_out")
-    words = stored(word_counts(texts.select("text", (~F.col("held_out")).alias("train"))))
-    every, total, kinds = words.agg(F.sum("n"), F.sum("trained"), F.count(F.when(F.col("trained") > 0, 1))).first()
-    every, total = every or 0, total or 0
-    ends = words.filter(F.col("word") == int(_END)).agg(F.sum("trained")).first()[0] or 0
+    words = stored(word_counts(texts.filter("NOT held_out")))
+    total, kinds, ends = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == int(_END), F.col("n")))).first()
+    total, ends = total or 0, ends or 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bundles = max(2 * partitions, every // BUNDLE_TOKENS)
+    bundles = max(2 * partitions, size // BUNDLE_BYTES)
     bits = bundles.bit_length()
-    # Words above a share of all tokens: at most 8 << bits of them, a few for each trie.
-    share = every / (8 << bits)
-    often = np.array([(r.word, r.trained) for r in words.filter(F.col("n") > share).collect()] + [(int(_START), ends)], np.int64)
+    # Words above a share of the training tokens: at most 8 << bits of them, a few for each trie.
+    share = total / (8 << bits)
+    often = np.array([(r.word, r.n) for r in words.filter(F.col("n") > share).collect()] + [(int(_START), ends)], np.int64)
     often = often[np.argsort(often[:, 0].view(np.uint64))]
     shared = spark.sparkContext.broadcast((often[:, 0].copy().view(np.uint64), often[:, 1].copy()))
     scale = total + 0.5 * (kinds + 1)
