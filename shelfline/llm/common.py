@@ -3,6 +3,9 @@ joins against a side whose size is measured first."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,12 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
+def values(column: pa.Array) -> Iterator:
+    """The column's values as Python objects, a few at a time, as texts can be long."""
+    for start in range(0, len(column), 64):
+        yield from column.slice(start, 64).to_pylist()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows written once to the cluster's shared checkpoint folder and read back: later steps
     see the same rows even when an executor is lost."""

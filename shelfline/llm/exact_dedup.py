@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import documents, sized, stored, without_dropped
+from shelfline.llm.common import documents, sized, stored, values, without_dropped
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Fingerprints that one merged filter holds on average.
@@ -36,7 +36,7 @@ def text_hash(text: Column) -> Column:
         import hashlib
 
         for batch in batches:
-            yield pa.array([hashlib.sha256((t or b"").lower()).digest() for t in batch.cast(pa.binary()).to_pylist()],
+            yield pa.array([hashlib.sha256((t or b"").lower()).digest() for t in values(batch.cast(pa.binary()))],
                            pa.binary())
 
     return apply(text)

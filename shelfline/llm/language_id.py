@@ -13,7 +13,7 @@ whole texts of any length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import documents, held_out, stored
+from shelfline.llm.common import documents, held_out, stored, values
 
 UNKNOWN = "und"
 _GRAM_BITS = 20
@@ -76,7 +76,7 @@ def _grams(texts: list[str], letters: tuple[np.ndarray, np.ndarray]) -> tuple[np
     return np.concatenate(rows), np.concatenate(ids), has_letter
 
 
-def _pieces(texts: list[str | None], chars: int = 500_000, rows: int = 128) -> Iterator[list[str]]:
+def _pieces(texts: Iterable[str | None], chars: int = 100_000, rows: int = 128) -> Iterator[list[str]]:
     """The texts in slices of bounded size; one long text may be a slice of its own."""
     part, size = [], 0
     for text in texts:
@@ -163,7 +163,7 @@ def _solve(langs: list[str], grams: list[np.ndarray], letters: tuple[np.ndarray,
     return LanguageModel(languages, letters, column, np.ascontiguousarray(at.T), (root @ solved).astype(np.float32))
 
 
-def scores(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
+def scores(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
     """Language and score (0 to 1) of each text; ``und`` and 0 for null and texts without a letter."""
     langs: list[str] = []
     best: list[float] = []
@@ -192,7 +192,7 @@ def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            langs, best = scores(LanguageModel(**shared.value), batch.to_pylist())
+            langs, best = scores(LanguageModel(**shared.value), values(batch))
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(best, pa.float64())],
                                              ["lang_pred", "score"])
 

@@ -23,7 +23,7 @@ MOST = 2.0
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                    most: float = MOST) -> DataFrame:
-    """``mix_source``, ``source_size`` and ``target`` for every source in ``sizes`` (source, size).
+    """``mix_source``, ``mix_size`` and ``mix_target`` for every source in ``sizes`` (source, size).
 
     Sources take the weights in turn, in code-point order, null last. The table of sources stays
     distributed: they are numbered without a global sort in one task, and each pass of the sharing
@@ -46,8 +46,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         full = F.col("weight") * level > F.col("cap")
         if table.filter(~full).count() == count:
             break
-    return table.select("mix_source", "source_size",
-                        F.when(full, F.col("cap")).otherwise(F.col("weight") * level).alias("target"))
+    return table.select("mix_source", F.col("source_size").alias("mix_size"),
+                        F.when(full, F.col("cap")).otherwise(F.col("weight") * level).alias("mix_target"))
 
 
 def copies(rate: Column, *identity: Column) -> Column:
@@ -59,7 +59,7 @@ def copies(rate: Column, *identity: Column) -> Column:
 def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows with their source's target and rate. A source without words keeps its rows once."""
     joined = rows.join(sized(targets), rows["source"].eqNullSafe(F.col("mix_source")), "left")
-    return joined.withColumn("mix_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
+    return joined.withColumn("mix_rate", F.when(F.col("mix_size") > 0, F.col("mix_target") / F.col("mix_size"))
                              .otherwise(1.0))
 
 
@@ -68,7 +68,7 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
     Null text has no words; a null source is a source of its own."""
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("key")))
     rows = _with_targets(sizes, stored(source_targets(sizes)))
-    return rows.select("doc_id", "size", "source_size", "target",
+    return rows.select("doc_id", "size", F.col("mix_size").alias("source_size"), F.col("mix_target").alias("target"),
                        (F.col("size") * copies(F.col("mix_rate"), F.col("doc_id"), F.col("key"))).alias("taken"))
 
 

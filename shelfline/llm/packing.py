@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import documents, sized, stored, word_count
+from shelfline.llm.common import documents, sized, stored, values, word_count
 
 LONGEST = 2048
 BUCKETS = 12
@@ -65,7 +65,7 @@ def cut_text(text: Column, words: int) -> Column:
         word = re.compile(r"[^\x20\x09-\x0D]+")
         for batch in batches:
             out = []
-            for text in batch.to_pylist():
+            for text in values(batch):
                 if text is None:
                     out.append(None)
                     continue
@@ -104,10 +104,10 @@ def packed(rows: DataFrame, identity: list[Column], buckets: int = BUCKETS, budg
                     .select(F.col("bucket_words").alias("_bucket"), F.col("shard").alias("_shard"),
                             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first")))
     hashed = rows.withColumn("bucket_words", bucket.cast("long")).withColumn("seq_hash", F.xxhash64(*identity)).withColumn(
-        "shard", F.shiftrightunsigned("seq_hash", 64 - bits))
-    within = Window.partitionBy("shard", "bucket_words").orderBy("seq_hash")
-    numbered = hashed.repartition("shard").withColumn("_at", F.row_number().over(within) - 1).join(
-        sized(firsts), (F.col("bucket_words") == F.col("_bucket")) & (F.col("shard") == F.col("_shard")))
+        "seq_shard", F.shiftrightunsigned("seq_hash", 64 - bits))
+    within = Window.partitionBy("seq_shard", "bucket_words").orderBy("seq_hash")
+    numbered = hashed.repartition("seq_shard").withColumn("_at", F.row_number().over(within) - 1).join(
+        sized(firsts), (F.col("bucket_words") == F.col("_bucket")) & (F.col("seq_shard") == F.col("_shard")))
     at, room = F.col("_first") + F.col("_at"), F.greatest(F.lit(1), F.floor(F.lit(budget) / F.greatest("bucket_words", F.lit(1))))
     return numbered.select(*[rows[c] for c in rows.columns], "bucket_words", F.floor(at / room).cast("long").alias("batch_no"),
                            (at % room).cast("int").alias("slot"))
