@@ -11,22 +11,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.llm import exact_dedup, language_id, mixing, near_dedup, packing
-from shelfline.llm.common import documents
+from shelfline.llm.common import documents, small_batches
 from shelfline.session import fresh_workspace
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be identified."""
+    small_batches(spark)
     return language_id.identified(docs)
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each text."""
+    small_batches(spark)
     return exact_dedup.without_copies(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each group of near duplicates."""
+    small_batches(spark)
     return near_dedup.one_of_each_group(docs)
 
 
@@ -37,6 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences with their text, each in a slot of a batch."""
+    small_batches(spark)
     return packing.training_batches(docs)
 
 

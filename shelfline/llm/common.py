@@ -18,7 +18,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 300_000
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Rows that go to Python workers hold whole texts, so few of them go at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
