@@ -55,10 +55,10 @@ MISSING_TOKENS = [
 
 # A decimal number: optional sign, digits with an optional fraction or a fraction alone, and an
 # optional exponent. Only ASCII digits count.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # A plain integer, parsed exactly rather than through a decimal.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"[+-]?[0-9]+"
 
 # Header alias that older deliveries use for the units-sold column.
 HEADER_ALIASES = {"number_products_sold": "number_of_products_sold"}

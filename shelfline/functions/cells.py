@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 from shelfline.contract import INTEGER_PATTERN, MISSING_TOKENS, NUMBER_PATTERN
 
 
+def _is_whole(c: Column, pattern: str) -> Column:
+    """True when the pattern matches the whole text; a line break at the end counts as text."""
+    return c.rlike(rf"\A(?:{pattern})\z")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,13 +34,13 @@ def text_or_null(c: str | Column) -> Column:
 
 def is_number_text(c: str | Column) -> Column:
     """True when the cell, trimmed of spaces, is a decimal number in plain or exponent form."""
-    return F.trim(_col(c)).rlike(NUMBER_PATTERN)
+    return _is_whole(F.trim(_col(c)), NUMBER_PATTERN)
 
 
 def parse_double(c: str | Column) -> Column:
     """The nearest double of a number cell; null for anything that is not a number."""
     trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(T.DoubleType()))
+    return F.when(_is_whole(trimmed, NUMBER_PATTERN), trimmed.try_cast(T.DoubleType()))
 
 
 def parse_bigint(c: str | Column) -> Column:
@@ -54,7 +59,7 @@ def parse_bigint(c: str | Column) -> Column:
     leading_zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"^0+", ""))
     exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
     # Null when the exponent does not fit an int: only zero is then integral and in range.
-    exponent = F.coalesce(exp_text.try_cast(T.IntegerType()), F.when(exp_text == "", F.lit(0)))
+    exponent = F.coalesce(exp_text.try_cast(T.IntegerType()), F.when(exp_text == "", F.lit(0))).cast(T.LongType())
     point = F.length(int_part) + exponent
     whole = (
         F.when(significant == 0, F.lit(0).cast(T.LongType()))
@@ -62,7 +67,7 @@ def parse_bigint(c: str | Column) -> Column:
               F.lit(None).cast(T.LongType()))
         .otherwise(t.try_cast(T.DecimalType(38, 18)).try_cast(T.LongType()))
     )
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(T.LongType())).when(t.rlike(NUMBER_PATTERN), whole)
+    return F.when(_is_whole(t, INTEGER_PATTERN), t.try_cast(T.LongType())).when(_is_whole(t, NUMBER_PATTERN), whole)
 
 
 def parse_number(c: str | Column, data_type: T.DataType) -> Column:

@@ -272,7 +272,7 @@ def quarantine_reasons(columns: list[str] = NUMERIC_COLUMNS) -> Column:
     """Reasons a delivered line cannot load: 'bad:<column>' per unparseable numeric cell in
     contract order, then 'no_sku' when the SKU is null or a missing token."""
     flags = unparseable_flags(columns)
-    reasons = [F.when(flags[c], F.lit(f"bad:{c}")) for c in columns]
+    reasons = [F.when(flags[c] & ~is_missing_token(F.trim(c)), F.lit(f"bad:{c}")) for c in columns]
     no_sku = F.col("sku").isNull() | is_missing_token(F.col("sku"))
     reasons.append(F.when(no_sku, F.lit("no_sku")))
     return F.array_compact(F.array(*reasons))

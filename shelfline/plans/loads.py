@@ -131,9 +131,17 @@ def upsert_clean_table(spark: SparkSession, store: LoadStore, batch: DataFrame)
     store.write_clean(merged)
 
 
+def reset_pending(store: LoadStore, spark: SparkSession, source: str = DEFAULT_SOURCE) -> bool:
+    """Whether the source was set back to 0 from a higher mark and nothing was loaded since."""
+    log = store.read_log(spark)
+    if checkpoints.read_checkpoint(log, source)["watermark"] != 0:
+        return False
+    return not log.where((F.col("table_name") == source) & (F.col("last_processed_id") > 0)).isEmpty()
+
+
 def incremental_run(spark: SparkSession, conformed: DataFrame, store: LoadStore,
                     source: str = DEFAULT_SOURCE, refresh: str = "rebuild",
-                    record: bool = True, state: dict | None = None) -> RunResult:
+                    record: bool = True, state: dict | None = None, reload: bool = False) -> RunResult:
     """One checkpointed incremental run over conformed rows.
 
     The delta is the rows with an id strictly above the source's checkpoint (null ids never
@@ -142,6 +150,9 @@ def incremental_run(spark: SparkSession, conformed: DataFrame, store: LoadStore,
     table is refreshed (``rebuild`` from all of raw, or ``upsert`` of the batch), and the
     checkpoint advances to the delta's largest id, last.
 
+    With ``reload`` the delta replaces all of raw instead of being added to it; the caller vouches that
+    it is the whole feed, as after a reset.
+
     ``state`` is the source's checkpoint state when the caller already knows it (a caller that
     runs loads one after another and is the only writer of the source); ``result.state`` holds
     the state after the run.
@@ -165,8 +176,7 @@ def incremental_run(spark: SparkSession, conformed: DataFrame, store: LoadStore,
             return result
         if stats["rows"] > stats["ids"]:
             raise quality.GateFailure(f"Found {stats['rows'] - stats['ids']} duplicate IDs")
-        if wm == 0:
-            # A run from 0 (first load or after a reset) reloads everything: replace all of raw.
+        if reload:
             store.overwrite_raw(delta, batch_lo=0)
         else:
             store.write_raw_batch(delta, batch_lo=wm)
@@ -232,13 +242,22 @@ def stage_by_arrival_day(lines: DataFrame, deliveries: DataFrame, path: str) ->
 
 
 def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,
-                      source: str = DEFAULT_SOURCE, refresh: str = "rebuild") -> list[tuple[int, RunResult]]:
+                      source: str = DEFAULT_SOURCE, refresh: str = "rebuild") -> list[tuple[int | None, RunResult]]:
     """Run one incremental load per delivery in arrival order (arrived_at, then file_id).
 
     The runs are sequential by nature: each one starts from the checkpoint the previous one left.
     Only the delivery list (one small row per delivery: id and missing columns) reaches the
     driver; each run's work is a Spark job over that delivery's lines.
+
+    After a reset, all accepted deliveries are reloaded in one run first, listed with no file id. If
+    that run fails, raw and the checkpoint stay as they were and nothing else is run.
     """
+    reloaded = []
+    if reset_pending(store, spark, source):
+        result = incremental_load_all(spark, lines, deliveries, store, source)
+        reloaded.append((None, result))
+        if result.status == FAILED:
+            return reloaded
     order = (
         feed_src.header_checks(deliveries)
         .join(deliveries.select("file_id", "arrived_at"), "file_id")
@@ -247,7 +266,7 @@ def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFra
     )
     staged = stage_by_arrival_day(lines, deliveries, f"{store.root}/landing/by_arrival_day")
     state = checkpoints.read_checkpoint(store.read_log(spark), source)
-    results = []
+    results = reloaded
     for row in order.collect():
         delivery = row.asDict()
         day_lines = staged.where(F.col("arrival_day") == F.lit(delivery["arrival_day"]))
@@ -261,7 +280,7 @@ def incremental_load_all(spark: SparkSession, lines: DataFrame, deliveries: Data
                          store: LoadStore, source: str = DEFAULT_SOURCE) -> RunResult:
     """One incremental run over every accepted delivery at once."""
     conformed = feed_src.feed_ingest(lines, deliveries)
-    return incremental_run(spark, conformed, store, source)
+    return incremental_run(spark, conformed, store, source, reload=reset_pending(store, spark, source))
 
 
 def load_entry(spark: SparkSession, mode: str, lines: DataFrame, deliveries: DataFrame,
@@ -274,13 +293,16 @@ def load_entry(spark: SparkSession, mode: str, lines: DataFrame, deliveries: Dat
         except Exception as exc:
             return RunResult(SNAPSHOT, FAILED, f"{type(exc).__name__}: {exc}")
     if mode == "incremental":
-        return incremental_load_all(spark, lines, deliveries, store, source)
+        try:
+            return incremental_load_all(spark, lines, deliveries, store, source)
+        except Exception as exc:
+            return RunResult(INCREMENTAL, FAILED, f"{type(exc).__name__}: {exc}")
     raise ValueError(f"unknown load mode {mode!r}; use 'snapshot' or 'incremental'")
 
 
 def reset_checkpoint(spark: SparkSession, store: LoadStore, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Append a reset of the source's checkpoint to 0 and return the appended row. The next
-    incremental run then starts from 0 and replaces the whole raw table with its delta."""
+    incremental run then starts from 0 and replaces the raw table with the whole feed."""
     row = checkpoints.reset_row(spark, store.read_log(spark), source)
     store.append_log(row)
     return row

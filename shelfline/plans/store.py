@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,13 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# Where the current version of the cleaned table lies; the highest version counts.
+VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType(), True), T.StructField("folder", T.StringType(), True)])
+
+# Rows of full loads and of increments lie apart, so that an increment from checkpoint 0, or its
+# retry, never replaces rows of a full load, which are batch 0 too.
+FULL, DELTA = "full", "delta"
+
 RAW_COLUMNS = ["batch_lo", "id"] + [f.name for f in business_fields()] + ["inserted_at"]
 
 
@@ -76,7 +85,7 @@ def ensure_raw_schema(spark: SparkSession, raw_path: str) -> None:
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
             raise
     body = T.StructType([f for f in STORED_RAW_SCHEMA.fields if f.name != "batch_lo"])
-    _empty(spark, body).write.mode("append").parquet(f"{raw_path}/batch_lo=0")
+    _empty(spark, body).write.mode("append").parquet(f"{raw_path}/batch_lo=0/load_kind={FULL}")
 
 
 @dataclass(frozen=True)
@@ -93,6 +102,10 @@ class LoadStore:
     def clean_path(self) -> str:
         return f"{self.root}/analytics/supply_chain_clean"
 
+    @property
+    def clean_versions_path(self) -> str:
+        return f"{self.root}/control/clean_versions"
+
     @property
     def log_path(self) -> str:
         return f"{self.root}/control/watermarks"
@@ -116,10 +129,10 @@ class LoadStore:
 
     def read_raw(self, spark: SparkSession) -> DataFrame:
         """All stored raw rows, with lineage columns."""
-        return self._read(spark, self.raw_path, STORED_RAW_SCHEMA)
+        return self._read(spark, self.raw_path, STORED_RAW_SCHEMA).select(*STORED_RAW_SCHEMA.fieldNames())
 
     @staticmethod
-    def _raw_rows(rows: DataFrame, batch_lo: int) -> DataFrame:
+    def _raw_rows(rows: DataFrame, batch_lo: int, kind: str) -> DataFrame:
         present = set(rows.columns)
         cols = [
             F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
@@ -128,7 +141,7 @@ class LoadStore:
         ]
         return rows.select(*cols).withColumns(
             {"batch_lo": F.lit(batch_lo).cast("bigint"), "inserted_at": F.current_timestamp()}
-        ).select(*STORED_RAW_SCHEMA.fieldNames())
+        ).select(*STORED_RAW_SCHEMA.fieldNames(), F.lit(kind).alias("load_kind"))
 
     def ensure_raw_schema(self, spark: SparkSession) -> None:
         ensure_raw_schema(spark, self.raw_path)
@@ -136,10 +149,10 @@ class LoadStore:
     def overwrite_raw(self, rows: DataFrame, batch_lo: int = 0) -> None:
         """Replace the whole raw table, contents and schema, with ``rows`` as one batch."""
         (
-            self._raw_rows(rows, batch_lo)
+            self._raw_rows(rows, batch_lo, FULL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
-            .partitionBy("batch_lo")
+            .partitionBy("batch_lo", "load_kind")
             .parquet(self.raw_path)
         )
         self.ensure_raw_schema(rows.sparkSession)
@@ -148,10 +161,10 @@ class LoadStore:
         """Write ``rows`` as the batch ``batch_lo``: only that partition is replaced, so writing
         the same batch again replaces it instead of adding it twice."""
         (
-            self._raw_rows(rows, batch_lo)
+            self._raw_rows(rows, batch_lo, DELTA)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_lo")
+            .partitionBy("batch_lo", "load_kind")
             .parquet(self.raw_path)
         )
 
@@ -162,18 +175,22 @@ class LoadStore:
             F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
             for f in STORED_RAW_SCHEMA.fields
         ]
-        raw.select(*cols).write.mode("overwrite").partitionBy("batch_lo").parquet(self.raw_path)
+        raw.select(*cols, F.lit(FULL).alias("load_kind")).write.mode("overwrite").partitionBy("batch_lo", "load_kind").parquet(self.raw_path)
         self.ensure_raw_schema(raw.sparkSession)
 
     # Cleaned table.
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.clean_path, CLEAN_SCHEMA)
+        current = self._read(spark, self.clean_versions_path, VERSION_SCHEMA).orderBy(F.desc("version")).first()
+        return self._read(spark, f"{self.clean_path}/{current['folder']}", CLEAN_SCHEMA) if current else _empty(spark, CLEAN_SCHEMA)
 
     def write_clean(self, clean: DataFrame) -> None:
-        """Replace the cleaned table. A frame that reads the cleaned table itself must be
-        materialised first (see ``plans.loads.upsert_clean_table``)."""
-        clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(self.clean_path)
+        """Replace the cleaned table: the new version is written beside the old one, and readers turn
+        to it only when it is complete. A write that fails leaves the old version in place."""
+        spark, folder = clean.sparkSession, uuid.uuid4().hex
+        clean.select(*CLEAN_COLUMNS).write.parquet(f"{self.clean_path}/{folder}")
+        last = self._read(spark, self.clean_versions_path, VERSION_SCHEMA).agg(F.max("version")).first()[0] or 0
+        spark.createDataFrame([(last + 1, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.clean_versions_path)
 
     # Checkpoint log.
 

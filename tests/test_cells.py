@@ -58,3 +58,14 @@ def test_unparseable_excludes_tokens_and_nulls(spark):
     df = spark.createDataFrame([("oops",), ("NA",), (None,), ("3.7",), ("4",)], "cell string")
     got = {r["cell"]: r["bad"] for r in df.select("cell", is_unparseable(F.col("cell"), T.LongType()).alias("bad")).collect()}
     assert got == {"oops": True, "NA": False, None: False, "3.7": True, "4": False}
+
+
+def test_line_breaks_and_extreme_exponents_are_no_whole_numbers(spark):
+    from pyspark.sql import types as T
+
+    from shelfline.functions.cells import parse_number
+
+    cells = ["12\n", "1e2147483647", "1e-2147483648", "0e2147483647", " 12 "]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = [r.n for r in rows.select(parse_number("c", T.LongType()).alias("n")).collect()]
+    assert got == [None, None, None, 0, 12]

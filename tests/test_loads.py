@@ -186,3 +186,37 @@ def test_raw_overwrite_twice_leaves_one_copy(spark, store):
     assert _rows(store.read_raw(spark).drop("inserted_at")) == first
     assert {r["batch_lo"] for r in store.read_raw(spark).collect()} == {0}
     assert store.read_raw(spark).count() == 8
+
+
+def test_increment_from_zero_keeps_stored_rows(spark, store):
+    """Without a stored checkpoint, rows of earlier full loads stay beside the increment."""
+    lines, d = _feed(spark)
+    conformed = feed.feed_ingest(lines, d)
+    store.overwrite_raw(conformed.where("file_id = 1"))
+    before = store.read_raw(spark).count()
+    later = conformed.where("file_id = 2")
+    assert loads.incremental_run(spark, later, store).status == "SUCCESS"
+    assert store.read_raw(spark).count() == before + later.where("id > 0").count()
+
+
+def test_replay_after_a_reset_loses_and_doubles_nothing(spark, store):
+    lines, d = _feed(spark)
+    loads.replay_deliveries(spark, lines, d, store)
+    rows = _rows(store.read_raw(spark).select("id", "file_id", "line_no"))
+    loads.reset_checkpoint(spark, store)
+    results = loads.replay_deliveries(spark, lines, d, store)
+    assert results[0][0] is None and {r.status for _, r in results[1:]} == {"SUCCESS: No new data"}
+    assert _rows(store.read_raw(spark).select("id", "file_id", "line_no")) == rows
+
+
+def test_failed_write_leaves_the_cleaned_table(spark, store):
+    import pytest
+    from pyspark.sql import functions as F
+
+    lines, d = _feed(spark)
+    loads.replay_deliveries(spark, lines, d, store)
+    before = store.read_clean(spark)
+    rows = _rows(before)
+    with pytest.raises(Exception):
+        store.write_clean(before.withColumn("price", F.raise_error(F.lit("made-up failure")).cast("double")))
+    assert _rows(store.read_clean(spark)) == rows

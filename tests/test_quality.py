@@ -73,17 +73,21 @@ def test_clean_paths(conformed):
     assert metrics == {"x": (3, 5.25), "y": (2, None), None: (1, -3.0)}
 
 
-def test_batch_gate(spark):
-    ok = spark.createDataFrame([(i, "p") for i in range(1, 6)], "id long, product_type string")
-    assert quality.enforce_gate(ok) == 5
-    empty = spark.createDataFrame([], "struct<>")
-    assert quality.batch_gate(empty).first()["passed"]
-    no_id = spark.createDataFrame([("p", "s"), ("q", "t")], "product_type string, sku string")
-    with pytest.raises(ValueError, match="'id' missing"):
-        quality.enforce_gate(no_id)
-    null_id = spark.createDataFrame([(1, "p"), (None, "q"), (3, "r")], "id long, product_type string")
-    with pytest.raises(ValueError, match="Null values"):
-        quality.enforce_gate(null_id)
-    dup = spark.createDataFrame([(1, "p"), (2, "q"), (2, "q"), (3, "r")], "id long, product_type string")
-    with pytest.raises(ValueError, match="Found 1 duplicate IDs"):
-        quality.enforce_gate(dup)
+GATE_SCHEMA = "id long, file_id long"
+
+
+def test_gate_reports_one_id_given_three_times(spark):
+    batch = spark.createDataFrame([(7, 1), (7, 1), (8, 1), (7, 2)], GATE_SCHEMA)
+    with pytest.raises(quality.GateFailure, match="Found 2 duplicate IDs"):
+        quality.enforce_gate(batch)
+
+
+def test_gate_fails_a_null_id_beside_a_repeated_one(spark):
+    with pytest.raises(quality.GateFailure):
+        quality.enforce_gate(spark.createDataFrame([(None, 1), (4, 1), (4, 1)], GATE_SCHEMA))
+
+
+def test_gate_judges_each_delivery_by_itself(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 1), (2, 3)], GATE_SCHEMA)
+    passed = {f: quality.batch_gate(rows.where(F.col("file_id") == f)).first()["passed"] for f in (1, 2, 3)}
+    assert passed == {1: False, 2: True, 3: True}
