@@ -19,8 +19,10 @@ BROADCAST_ROWS = 300_000
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Rows that go to Python workers hold whole texts, so few of them go at a time."""
+    """Rows that go to Python workers hold whole texts, so few of them go at a time, and fewer
+    where they are long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,11 +58,10 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(texts: list[str], letters: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and hashed id of every n-gram of the texts, and which texts have a letter. Each text is
-    framed by a space, so that beginnings and ends of words count."""
+    """Row and hashed id of every n-gram of the texts, and which texts have a letter."""
     folded, letter = letters
-    codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    row = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     has_letter = np.zeros(len(texts), bool)
     has_letter[row[letter[codes]]] = True
     chars, rows, ids = folded[codes].astype(np.uint64), [], []
@@ -76,11 +75,12 @@ def _grams(texts: list[str], letters: tuple[np.ndarray, np.ndarray]) -> tuple[np
     return np.concatenate(rows), np.concatenate(ids), has_letter
 
 
-def _pieces(texts: Iterable[str | None], chars: int = 100_000, rows: int = 128) -> Iterator[list[str]]:
-    """The texts in slices of bounded size; one long text may be a slice of its own."""
+def _pieces(texts: Iterable[str | None], chars: int = 100_000, rows: int = 64) -> Iterator[list[str]]:
+    """The texts in slices of bounded size; one long text may be a slice of its own. Each text is
+    framed by a space, so that beginnings and ends of words count."""
     part, size = [], 0
     for text in texts:
-        text = text or ""
+        text = f" {text or ''} "
         if part and (size + len(text) > chars or len(part) == rows):
             yield part
             part, size = [], 0
@@ -90,6 +90,17 @@ def _pieces(texts: Iterable[str | None], chars: int = 100_000, rows: int = 128)
         yield part
 
 
+def _cuts(part: list[str], chars: int = 200_000) -> Iterator[list[str]]:
+    """A slice of texts as it is, or its one long text in cuts that overlap, so that together they
+    have all n-grams of the text."""
+    if len(part) > 1 or len(part[0]) <= chars:
+        yield part
+    else:
+        overlap = _LONGEST_GRAM - 1
+        for start in range(0, len(part[0]) - overlap, chars):
+            yield [part[0][start:start + chars + overlap]]
+
+
 def fit(labelled: DataFrame, sample_rows: int = 1000, landmarks: int = 96, ridge: float = 0.1) -> LanguageModel:
     """Fit on ``labelled`` (doc_id, text, lang) rows.
 
@@ -116,8 +127,10 @@ def fit(labelled: DataFrame, sample_rows: int = 1000, landmarks: int = 96, ridge
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            sets = [np.unique(_grams([t], shared.value)[1]).astype(np.int32).tobytes() for t in texts]
+            sets = []
+            for part in _pieces(values(batch.column("text")), rows=1):
+                found = [np.unique(_grams(cut, shared.value)[1]) for cut in _cuts(part)]
+                sets.append(np.unique(np.concatenate(found)).astype(np.int32).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), batch.column("pick"), pa.array(sets, pa.binary())], ["lang", "pick", "grams"])
 
@@ -160,7 +173,8 @@ def _solve(langs: list[str], grams: list[np.ndarray], letters: tuple[np.ndarray,
     weight = 1 / (len(languages) * wanted.sum(axis=0))[wanted.argmax(axis=1)][:, None]
     solved = np.linalg.solve(features.T @ (features * weight) + ridge / len(langs) * np.eye(features.shape[1]),
                              features.T @ (wanted * weight))
-    return LanguageModel(languages, letters, column, np.ascontiguousarray(at.T), (root @ solved).astype(np.float32))
+    # N-grams that no landmark has are feature 0, which counts for nothing.
+    return LanguageModel(languages, letters, column, np.pad(at.T, ((1, 0), (0, 0))), (root @ solved).astype(np.float32))
 
 
 def scores(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
@@ -168,15 +182,17 @@ def scores(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str]
     langs: list[str] = []
     best: list[float] = []
     for part in _pieces(texts):
-        rows, ids, has_letter = _grams(part, model.letters)
+        has_letter = np.zeros(len(part), bool)
         if not model.languages:
-            has_letter[:] = False
             value = np.zeros((len(part), 1))
         else:
-            width = model.landmarks.shape[0] + 1
+            width = model.landmarks.shape[0]
             x = np.zeros((len(part), width), np.float32)
-            x.ravel()[rows * width + model.column[ids]] = 1
-            x = x[:, 1:]
+            for cut in _cuts(part):
+                rows, ids, found = _grams(cut, model.letters)
+                x.ravel()[rows * width + model.column[ids]] = 1
+                has_letter |= found
+            x[:, 0] = 0
             kernel = x @ model.landmarks / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
             value = kernel @ model.weights
         top = value.argmax(axis=1)
