@@ -18,6 +18,7 @@ from shelfline.contract import (
     MAX_SOURCE_NAME_LENGTH,
     SOURCE_STATUSES,
 )
+from shelfline.operators.ordinal import with_ordinal
 
 
 def current_checkpoints(log: DataFrame) -> DataFrame:
@@ -184,12 +185,10 @@ def registration_outcomes(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def registration_rows(outcomes: DataFrame, log_version: int) -> DataFrame:
     """Log rows for registered requests: new versions in request order, mark 0, no timestamp.
-    Versions are one running sequence, so they are numbered in one ordered pass over the
-    registered requests; the registration queue is a small control table."""
-    registered = outcomes.where(F.col("outcome") == "registered")
-    order = F.row_number().over(Window.orderBy("request_id"))
+    Versions are one running sequence over all requests, numbered without a sort in one task."""
+    registered = with_ordinal(outcomes.where(F.col("outcome") == "registered"), ["request_id"], name="_order")
     return registered.select(
-        (F.lit(log_version) + order).cast("bigint").alias("version"),
+        (F.lit(log_version) + F.col("_order")).cast("bigint").alias("version"),
         "table_name",
         F.lit(0).cast("bigint").alias("last_processed_id"),
         F.lit(None).cast("timestamp").alias("last_processed_timestamp"),

@@ -45,6 +45,7 @@ class RunResult:
     start_time: dt.datetime | None = None
     end_time: dt.datetime | None = None
     state: dict | None = None
+    gate_failed: bool = False
 
 
 def _now() -> dt.datetime:
@@ -52,10 +53,11 @@ def _now() -> dt.datetime:
 
 
 def record_run(spark: SparkSession, store: LoadStore, result: RunResult) -> None:
-    """Append the run's audit record to the run log."""
+    """Append the run's audit record to the run log. A failed gate is logged as a ``ValueError``, by
+    which the gate's pass rate tells it from other failures."""
     row = (
         result.run_id, result.pipeline, result.start_time, result.end_time or _now(),
-        result.status, result.rows_processed, result.error,
+        result.status, result.rows_processed, f"ValueError: {result.error}" if result.gate_failed else result.error,
     )
     store.append_run(spark.createDataFrame([row], RUN_RECORD_SCHEMA))
 
@@ -195,6 +197,7 @@ def incremental_run(spark: SparkSession, conformed: DataFrame, store: LoadStore,
     except ValueError as exc:
         # A failed gate: the run fails and nothing of the delta was written.
         result.status, result.error, result.rows_processed = FAILED, str(exc), None
+        result.gate_failed = isinstance(exc, quality.GateFailure)
     except Exception as exc:
         result.status, result.error, result.rows_processed = FAILED, f"{type(exc).__name__}: {exc}", None
         raise
@@ -230,13 +233,15 @@ def run_delivery(spark: SparkSession, lines: DataFrame, delivery: dict, store: L
 
 def stage_by_arrival_day(lines: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
     """Write delivered lines once, partitioned by the UTC day their delivery arrived and sorted
-    by file_id and line_no within each file, and return a reader over them. A later run for one
+    by file_id and line_no within each file, and return a reader over them. The lines are dealt out in
+    ranges, so that one very large delivery is written by many tasks. A later run for one
     delivery reads only its day's folder, and Parquet row-group statistics on file_id skip the
     other deliveries of that day. Days keep the number of folders bounded by the time span,
     whatever the number of deliveries."""
     days = deliveries.select("file_id", utc_day(F.col("arrived_at")).alias("arrival_day"))
     staged = lines.join(days, "file_id", "inner")
-    (staged.repartition("arrival_day", "file_id").sortWithinPartitions("file_id", "line_no")
+    order = ["arrival_day", "file_id", "line_no"]
+    (staged.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("arrival_day").parquet(path))
     return read_or_empty(lines.sparkSession, path, staged.schema)
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfline.operators import checkpoints, clean
+from shelfline.operators import checkpoints, clean, run_metrics
 from shelfline.plans import loads
 from shelfline.sources import feed
 
@@ -79,6 +79,21 @@ def test_gate_failure_writes_nothing(spark, store):
     result = loads.incremental_run(spark, dup, store)
     assert result.status == "FAILED" and result.error == "Found 3 duplicate IDs"
     assert store.read_raw(spark).count() == 0 and store.read_log(spark).count() == 0
+    [rate] = run_metrics.quality_gate_pass_rate(store.read_runs(spark)).collect()
+    assert (rate["gate_failures"], rate["pass_rate"]) == (1, 0.0)
+
+
+def test_large_delivery_is_staged_by_many_tasks(spark, tmp_path):
+    lines = feed_rows(spark, [_line(i, 1, i, f"S{i}") for i in range(1, 4001)])
+    d = deliveries(spark, [(1, "a.csv", T0, CONTRACT_HEADER)])
+    # Adaptive execution would join partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        staged = loads.stage_by_arrival_day(lines, d, str(tmp_path / "staged"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert staged.count() == 4000
+    assert len(staged.inputFiles()) > 1
 
 
 def test_reset_reloads_everything(spark, store):
