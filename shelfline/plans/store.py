@@ -2,8 +2,11 @@
 
 - ``raw/supply_chain_data``: typed raw rows, partitioned by ``batch_lo`` (the checkpoint the
   writing load started from; 0 for a full load). An incremental batch overwrites only its own
-  partition (dynamic partition overwrite), so a retried batch replaces itself.
+  partition (dynamic partition overwrite), so a retried batch replaces itself. A load that replaces
+  the whole table writes a new version beside the old one.
 - ``analytics/supply_chain_clean``: the cleaned table, one row per SKU.
+- ``analytics/product_history``: dated versions of each SKU's type, supplier and location.
+- ``control/*_versions``: which version of a replaced table counts; the old ones stay in place.
 - ``control/watermarks``: the append-only checkpoint log.
 - ``analytics/pipeline_runs``: one audit record per load run, append-only.
 - ``analytics/quality_reports``: quality reports kept by the loads.
@@ -50,13 +53,27 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-# Where the current version of the cleaned table lies; the highest version counts.
+# Where the current version of a replaced table lies; the highest version counts.
 VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType(), True), T.StructField("folder", T.StringType(), True)])
 
 # Rows of full loads and of increments lie apart, so that an increment from checkpoint 0, or its
 # retry, never replaces rows of a full load, which are batch 0 too.
 FULL, DELTA = "full", "delta"
 
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("sku", T.StringType(), True),
+        T.StructField("version", T.LongType(), True),
+        T.StructField("product_type", T.StringType(), True),
+        T.StructField("supplier_name", T.StringType(), True),
+        T.StructField("location", T.StringType(), True),
+        T.StructField("valid_from", T.TimestampType(), True),
+        T.StructField("valid_to", T.TimestampType(), True),
+        T.StructField("is_current", T.BooleanType(), True),
+        T.StructField("last_id", T.LongType(), True),
+    ]
+)
+
 RAW_COLUMNS = ["batch_lo", "id"] + [f.name for f in business_fields()] + ["inserted_at"]
 
 
@@ -74,18 +91,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def ensure_raw_schema(spark: SparkSession, raw_path: str) -> None:
+def _ensure_raw_schema(spark: SparkSession, path: str) -> None:
     """Give a raw table without data files an empty, typed file in batch 0, so that readers
-    that infer the schema from the files (the published SQL views) work on an empty table.
-    Nothing is removed; a table with data is left as it is."""
-    try:
-        spark.read.parquet(raw_path).schema
+    that infer the schema from the files (the published SQL views) work on an empty table."""
+    if read_or_empty(spark, path, STORED_RAW_SCHEMA).inputFiles():
         return
-    except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-            raise
     body = T.StructType([f for f in STORED_RAW_SCHEMA.fields if f.name != "batch_lo"])
-    _empty(spark, body).write.mode("append").parquet(f"{raw_path}/batch_lo=0/load_kind={FULL}")
+    _empty(spark, body).write.mode("append").parquet(f"{path}/batch_lo=0/load_kind={FULL}")
 
 
 @dataclass(frozen=True)
@@ -103,8 +115,8 @@ class LoadStore:
         return f"{self.root}/analytics/supply_chain_clean"
 
     @property
-    def clean_versions_path(self) -> str:
-        return f"{self.root}/control/clean_versions"
+    def history_path(self) -> str:
+        return f"{self.root}/analytics/product_history"
 
     @property
     def log_path(self) -> str:
@@ -125,11 +137,39 @@ class LoadStore:
     def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return read_or_empty(spark, path, schema)
 
+    # Tables that are replaced whole: a new version is written beside the old one, and readers turn to it
+    # only when it is complete. A write that fails leaves the old version in place.
+
+    def _versions(self, table: str) -> str:
+        return f"{self.root}/control/{table}_versions"
+
+    def _current(self, spark: SparkSession, table: str) -> str | None:
+        last = self._read(spark, self._versions(table), VERSION_SCHEMA).agg(F.max(F.struct("version", "folder")).alias("last")).first()["last"]
+        return last["folder"] if last else None
+
+    def _turn_to(self, spark: SparkSession, table: str, folder: str) -> None:
+        last = self._read(spark, self._versions(table), VERSION_SCHEMA).agg(F.max("version")).first()[0] or 0
+        spark.createDataFrame([(last + 1, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self._versions(table))
+
     # Raw table.
 
-    def read_raw(self, spark: SparkSession) -> DataFrame:
-        """All stored raw rows, with lineage columns."""
-        return self._read(spark, self.raw_path, STORED_RAW_SCHEMA).select(*STORED_RAW_SCHEMA.fieldNames())
+    def _raw_version(self, folder: str) -> str:
+        return f"{self.raw_path}/load_version={folder}"
+
+    def read_raw(self, spark: SparkSession, *extra: str) -> DataFrame:
+        """All stored raw rows, with lineage columns; ``extra`` may name load_kind, which tells rows of
+        full loads and of increments apart."""
+        schema = T.StructType(STORED_RAW_SCHEMA.fields + [T.StructField(c, T.StringType(), True) for c in extra])
+        folder = self._current(spark, "raw")
+        return self._read(spark, self._raw_version(folder), schema).select(*schema.fieldNames()) if folder else _empty(spark, schema)
+
+    def raw_relation(self, spark: SparkSession) -> str:
+        """The raw table as SQL, for views: each query that reads it sees the rows of that moment, also
+        after the table was appended to or replaced."""
+        if not self._current(spark, "raw"):
+            self.overwrite_raw(_empty(spark, STORED_RAW_SCHEMA))
+        return (f"(SELECT * FROM parquet.`{self.raw_path}` WHERE load_version = "
+                f"(SELECT max_by(folder, version) FROM parquet.`{self._versions('raw')}`))")
 
     @staticmethod
     def _raw_rows(rows: DataFrame, batch_lo: int, kind: str) -> DataFrame:
@@ -143,54 +183,65 @@ class LoadStore:
             {"batch_lo": F.lit(batch_lo).cast("bigint"), "inserted_at": F.current_timestamp()}
         ).select(*STORED_RAW_SCHEMA.fieldNames(), F.lit(kind).alias("load_kind"))
 
-    def ensure_raw_schema(self, spark: SparkSession) -> None:
-        ensure_raw_schema(spark, self.raw_path)
+    def _replace_raw(self, rows: DataFrame) -> None:
+        spark, folder = rows.sparkSession, f"v{uuid.uuid4().hex}"
+        rows.write.partitionBy("batch_lo", "load_kind").parquet(self._raw_version(folder))
+        _ensure_raw_schema(spark, self._raw_version(folder))
+        self._turn_to(spark, "raw", folder)
 
     def overwrite_raw(self, rows: DataFrame, batch_lo: int = 0) -> None:
         """Replace the whole raw table, contents and schema, with ``rows`` as one batch."""
-        (
-            self._raw_rows(rows, batch_lo, FULL)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("batch_lo", "load_kind")
-            .parquet(self.raw_path)
-        )
-        self.ensure_raw_schema(rows.sparkSession)
+        self._replace_raw(self._raw_rows(rows, batch_lo, FULL))
 
     def write_raw_batch(self, rows: DataFrame, batch_lo: int) -> None:
         """Write ``rows`` as the batch ``batch_lo``: only that partition is replaced, so writing
         the same batch again replaces it instead of adding it twice."""
+        spark = rows.sparkSession
+        current = self._current(spark, "raw")
+        folder = current or f"v{uuid.uuid4().hex}"
         (
             self._raw_rows(rows, batch_lo, DELTA)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_lo", "load_kind")
-            .parquet(self.raw_path)
+            .parquet(self._raw_version(folder))
         )
+        if not current:
+            self._turn_to(spark, "raw", folder)
 
     def seed_raw(self, raw: DataFrame) -> None:
-        """Copy an existing typed raw table in, keeping each row's batch and write time."""
+        """Replace the raw table with typed rows, each of which keeps its batch, its write time and, where
+        given, its load_kind. Rows are dealt out in ranges, so that small batches have few files and
+        a large one is written by many tasks."""
         present = set(raw.columns)
         cols = [
             F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
             for f in STORED_RAW_SCHEMA.fields
         ]
-        raw.select(*cols, F.lit(FULL).alias("load_kind")).write.mode("overwrite").partitionBy("batch_lo", "load_kind").parquet(self.raw_path)
-        self.ensure_raw_schema(raw.sparkSession)
+        kind = F.col("load_kind") if "load_kind" in present else F.lit(FULL).alias("load_kind")
+        self._replace_raw(raw.select(*cols, kind).repartitionByRange("batch_lo", "id"))
 
-    # Cleaned table.
+    # Cleaned table and product history.
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
-        current = self._read(spark, self.clean_versions_path, VERSION_SCHEMA).orderBy(F.desc("version")).first()
-        return self._read(spark, f"{self.clean_path}/{current['folder']}", CLEAN_SCHEMA) if current else _empty(spark, CLEAN_SCHEMA)
+        folder = self._current(spark, "clean")
+        return self._read(spark, f"{self.clean_path}/{folder}", CLEAN_SCHEMA) if folder else _empty(spark, CLEAN_SCHEMA)
 
     def write_clean(self, clean: DataFrame) -> None:
-        """Replace the cleaned table: the new version is written beside the old one, and readers turn
-        to it only when it is complete. A write that fails leaves the old version in place."""
-        spark, folder = clean.sparkSession, uuid.uuid4().hex
+        """Replace the cleaned table."""
+        folder = uuid.uuid4().hex
         clean.select(*CLEAN_COLUMNS).write.parquet(f"{self.clean_path}/{folder}")
-        last = self._read(spark, self.clean_versions_path, VERSION_SCHEMA).agg(F.max("version")).first()[0] or 0
-        spark.createDataFrame([(last + 1, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.clean_versions_path)
+        self._turn_to(clean.sparkSession, "clean", folder)
+
+    def read_history(self, spark: SparkSession) -> DataFrame:
+        folder = self._current(spark, "history")
+        return self._read(spark, f"{self.history_path}/{folder}", HISTORY_SCHEMA) if folder else _empty(spark, HISTORY_SCHEMA)
+
+    def write_history(self, history: DataFrame) -> None:
+        """Replace the product history, which may be read from its present version."""
+        folder = uuid.uuid4().hex
+        history.select(*HISTORY_SCHEMA.fieldNames()).write.parquet(f"{self.history_path}/{folder}")
+        self._turn_to(history.sparkSession, "history", folder)
 
     # Checkpoint log.
 

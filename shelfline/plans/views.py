@@ -1,8 +1,8 @@
 """Publish the staging, fact, KPI and dimension views over the raw table.
 
 Views are SQL views in the session catalog under the ``staging`` and ``analytics`` namespaces.
-They select from the raw table by path, so each query re-lists the table's files: a later append
-or a full overwrite of raw shows up without publishing again. Catalyst inlines a view into the
+They look up the raw table's current version on each query: a later append or a full
+replacement of raw shows up without publishing again. Catalyst inlines a view into the
 query that reads it, so the scan is pruned to the columns the view needs.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.contract import FACT_COLUMNS, NON_NEGATIVE_COLUMNS, STAGING_COLUMNS
-from shelfline.plans.store import ensure_raw_schema
+from shelfline.plans.store import LoadStore
 
 NAMESPACES = ("staging", "analytics")
 
@@ -21,7 +21,7 @@ def _non_negative_sql(c: str) -> str:
 
 
 def view_definitions(raw_table: str) -> dict[str, str]:
-    """SQL of each published view over ``raw_table`` (a table name or ``parquet.`path```)."""
+    """SQL of each published view over ``raw_table`` (a table name or a query in brackets)."""
     staged = ", ".join(_non_negative_sql(c) if c in NON_NEGATIVE_COLUMNS else c for c in STAGING_COLUMNS)
     staging_view = f"SELECT {staged} FROM {raw_table}"
     return {
@@ -57,15 +57,13 @@ def _drop_existing(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
 
 
-def publish_views(spark: SparkSession, raw_path: str, catalog_root: str | None = None) -> DataFrame:
-    """Create the namespaces if absent, replace each view over the raw table at ``raw_path``,
+def publish_views(spark: SparkSession, store: LoadStore, catalog_root: str | None = None) -> DataFrame:
+    """Create the namespaces if absent, replace each view over the store's raw table,
     and return one row per view with the row count it returns now."""
-    ensure_raw_schema(spark, raw_path)
     for ns in NAMESPACES:
         location = f" LOCATION '{catalog_root}/{ns}.db'" if catalog_root else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}{location}")
-    raw_table = f"parquet.`{raw_path}`"
-    definitions = view_definitions(raw_table)
+    definitions = view_definitions(store.raw_relation(spark))
     for name, sql in definitions.items():
         _drop_existing(spark, name)
         spark.sql(f"CREATE VIEW {name} AS {sql}")

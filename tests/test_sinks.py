@@ -20,7 +20,7 @@ def _raw(spark, n=5):
 
 def test_views_follow_raw_overwrite(spark, store):
     store.overwrite_raw(_raw(spark, 5))
-    counts = {r["view_name"]: r["row_count"] for r in views.publish_views(spark, store.raw_path, f"{store.root}/catalog").collect()}
+    counts = {r["view_name"]: r["row_count"] for r in views.publish_views(spark, store, f"{store.root}/catalog").collect()}
     assert counts["staging.supply_chain_clean"] == 5 and counts["analytics.dim_location"] == 1
     assert spark.table("staging.supply_chain_clean").where("price IS NULL").count() == 1
     store.overwrite_raw(_raw(spark, 9))
@@ -28,7 +28,7 @@ def test_views_follow_raw_overwrite(spark, store):
     # Publishing again replaces the views, and a table holding a view name is dropped first.
     spark.sql("DROP VIEW analytics.dim_location")
     spark.range(3).write.saveAsTable("analytics.dim_location")
-    counts = {r["view_name"]: r["row_count"] for r in views.publish_views(spark, store.raw_path).collect()}
+    counts = {r["view_name"]: r["row_count"] for r in views.publish_views(spark, store).collect()}
     assert counts["analytics.dim_location"] == 1
 
 
@@ -87,3 +87,15 @@ def test_load_delivery_csv_renames_and_checks(spark, tmp_path):
     (tmp_path / "e.csv").write_text(",".join(bad) + "\n" + ",".join("1" for _ in bad) + "\n", encoding="utf-8")
     with pytest.raises(RejectedDelivery, match=r"Colunas ausentes no CSV: \['price', 'routes'\]"):
         load_delivery_csv(spark, str(tmp_path / "e.csv"))
+
+
+def test_stored_column_of_another_type_is_an_error(spark, tmp_path):
+    import pytest
+
+    from shelfline.contract import RAW_SCHEMA
+    from shelfline.sources.tables import SchemaMismatch, raw_typed_scan
+
+    rows = spark.createDataFrame([], RAW_SCHEMA)
+    rows.withColumn("price", F.col("price").cast("string")).write.parquet(f"{tmp_path}/raw_supply.parquet")
+    with pytest.raises(SchemaMismatch, match="price: stored string, declared double"):
+        raw_typed_scan(spark, str(tmp_path))
