@@ -1,10 +1,11 @@
 """Column expressions for delivered cell text: missing tokens and number parsing.
 
-All of them are built-in Spark expressions, so they run inside whole-stage code generation.
+All but ``composed`` are built-in Spark expressions, so they run inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,3 +82,11 @@ def is_unparseable(c: str | Column, data_type: T.DataType) -> Column:
     """True for a present cell that is neither a missing token nor a number of the column's type."""
     c = _col(c)
     return c.isNotNull() & ~is_missing_token(c) & parse_number(c, data_type).isNull()
+
+
+@F.arrow_udf(T.StringType())
+def composed(text: pa.Array) -> pa.Array:
+    """Text in composed Unicode form (NFC), for which Spark has no function. Meant for distinct values."""
+    import pyarrow.compute as pc
+
+    return pc.utf8_normalize(text, "NFC")

@@ -108,6 +108,22 @@ def upsert_clean(clean: DataFrame, batch: DataFrame, keys: list[str] = KEY_COLUM
     )
 
 
+def clean_table_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The stored cleaned table against a fresh rebuild: one row per SKU of either, 'missing' from the
+    stored table, 'extra' in it, 'drifted' where any column differs (a null from every value), else
+    'current', with the ids on both sides."""
+    sides = [df.select("sku", F.struct("id", *[c for c in BUSINESS_COLUMNS if c != "sku"]).alias(name))
+             for df, name in ((stored, "_stored"), (rebuilt, "_rebuilt"))]
+    state = (
+        F.when(F.col("_stored").isNull(), F.lit("missing"))
+        .when(F.col("_rebuilt").isNull(), F.lit("extra"))
+        .when(F.col("_stored").eqNullSafe(F.col("_rebuilt")), F.lit("current"))
+        .otherwise(F.lit("drifted"))
+    )
+    return sides[0].join(sides[1], "sku", "full").select(
+        "sku", state.alias("state"), F.col("_stored.id").alias("stored_id"), F.col("_rebuilt.id").alias("raw_id"))
+
+
 FILL_NUMERIC_ZERO_SQL = (
     "SELECT id, inserted_at, "
     + ", ".join(
@@ -165,3 +181,10 @@ ANALYTICS_CLEAN_SQL = (
     + f" FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sku ORDER BY id DESC NULLS LAST, "
     f"inserted_at DESC NULLS LAST) AS rn FROM ({_FILLED_RAW_SQL}) f) WHERE rn = 1"
 )
+
+CLEAN_TABLE_DRIFT_SQL = (
+    "SELECT COALESCE(s.sku, r.sku) AS sku, CASE WHEN s.sku IS NULL THEN 'missing' WHEN r.sku IS NULL THEN 'extra' WHEN "
+    + " OR ".join(f"s.{c} IS DISTINCT FROM r.{c}" for c in CLEAN_COLUMNS if c != "sku")
+    + " THEN 'drifted' ELSE 'current' END AS state, s.id AS stored_id, r.id AS raw_id "
+    f"FROM clean_supply s FULL JOIN ({ANALYTICS_CLEAN_SQL}) r ON s.sku = r.sku"
+)

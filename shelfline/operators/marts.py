@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.contract import FACT_COLUMNS, NON_NEGATIVE_COLUMNS
 from shelfline.operators.clean import staging_clean
+from shelfline.operators.ordinal import with_running_total
 
 
 def fact_raw(raw: DataFrame) -> DataFrame:
@@ -198,3 +199,24 @@ SELECT 'manufacturing_costs', COUNT(*) FILTER (WHERE manufacturing_costs < 0),
        COUNT(*) FILTER (WHERE manufacturing_costs = 0), COUNT(*) FILTER (WHERE manufacturing_costs IS NULL),
        COUNT(*) FROM raw_supply
 """
+
+
+def revenue_concentration(raw: DataFrame) -> DataFrame:
+    """SKUs ranked by revenue, with the share of all revenue that each and those before it bring in.
+    Revenue is added up as exact decimals of two places, so that the order of adding never changes a
+    rank; ties go by SKU, a missing one last."""
+    cents = F.coalesce(F.col("revenue_generated").try_cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
+    totals = raw.groupBy("sku").agg(F.sum(cents).alias("revenue"))
+    ordered = totals.withColumns({"_falling": -F.col("revenue"), "_no_sku": F.col("sku").isNull()})
+    ranked = with_running_total(ordered, ["_falling", "_no_sku", "sku"], "revenue", "so_far")
+    share = F.when(F.col("total") != 0, F.col("so_far").cast("double") / F.col("total").cast("double"))
+    return ranked.select("sku", F.col("revenue").cast("double").alias("total_revenue"), F.col("ordinal").alias("revenue_rank"),
+                         share.alias("cumulative_share"))
+
+
+REVENUE_CONCENTRATION_SQL = """
+WITH totals AS (SELECT sku, SUM(COALESCE(CAST(revenue_generated AS DECIMAL(28, 2)), 0)) AS revenue FROM raw_supply GROUP BY sku)
+SELECT sku, CAST(revenue AS DOUBLE) AS total_revenue, ROW_NUMBER() OVER w AS revenue_rank,
+       CAST(SUM(revenue) OVER (w ROWS UNBOUNDED PRECEDING) AS DOUBLE) / NULLIF(CAST(SUM(revenue) OVER () AS DOUBLE), 0) AS cumulative_share
+FROM totals WINDOW w AS (ORDER BY revenue DESC, sku ASC NULLS LAST)
+"""

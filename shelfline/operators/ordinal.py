@@ -76,6 +76,22 @@ def with_max_before(rows: DataFrame, order: list[str], value: str, name: str,
     )
 
 
+def with_running_total(rows: DataFrame, order: list[str], value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``ordinal``, ``name`` (the sum of ``value`` up to and including each row in the order of
+    ``order``) and ``total`` (the sum over all rows)."""
+    tagged = _ranged(rows, order, partitions)
+    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", F.sum("_rows").over(before).alias("_rows_before"), F.sum("_sum").over(before).alias("_sum_before"),
+                              F.sum("_sum").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = tagged.withColumn("_local", F.sum(value).over(within)).join(F.broadcast(offsets), "_part")
+    return joined.withColumns({
+        "ordinal": F.coalesce("_rows_before", F.lit(0)) + F.col("_pos") + 1,
+        name: F.col("_local") + F.coalesce("_sum_before", F.lit(0)),
+    }).drop("_part", "_pos", "_local", "_rows_before", "_sum_before")
+
+
 def row_ordinal(feed: DataFrame, deliveries: DataFrame, partitions: int | None = None) -> DataFrame:
     """Number every delivered line in delivery order (arrival time, then file id) and line order.
     Lines that share file_id and line_no are identical copies, so their relative order is moot."""

@@ -8,7 +8,7 @@ partial aggregation, never collecting a column or a delivery into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.contract import (
@@ -16,9 +16,10 @@ from shelfline.contract import (
     KEY_COLUMNS,
     MISSING_TOKENS,
     NUMERIC_COLUMNS,
+    TEXT_COLUMNS,
     spark_type,
 )
-from shelfline.functions.cells import is_missing_token, is_unparseable
+from shelfline.functions.cells import composed, is_missing_token, is_unparseable
 from shelfline.sources.feed import accepted_deliveries, is_accepted
 
 # Issue texts of the quality report, as the load monitoring expects them.
@@ -78,13 +79,12 @@ def quality_report(conformed: DataFrame, keys: list[str] = KEY_COLUMNS,
                    columns: list[str] = BUSINESS_COLUMNS,
                    numeric: list[str] = NUMERIC_COLUMNS) -> DataFrame:
     """One-row advisory report: status, issues, row count, null count per column, duplicate keys
-    and invalid numbers. All counts come from a single aggregate."""
+    and invalid numbers. Keys are counted on their own, so that no other counter is shuffled with them."""
     numeric = [c for c in numeric if c in columns]
     agg = conformed.agg(
         F.count(F.lit(1)).alias("row_count"),
-        _distinct_keys(keys).alias("_keys"),
         *[_nulls(c).alias(f"n__{c}") for c in columns],
-    )
+    ).withColumn("_keys", conformed.agg(_distinct_keys(keys)).scalar())
     null_map = F.create_map(*[x for c in columns for x in (F.lit(c), F.col(f"n__{c}"))])
     any_nulls = F.greatest(*[F.col(f"n__{c}") for c in columns]) > 0 if len(columns) > 1 \
         else F.col(f"n__{columns[0]}") > 0
@@ -166,12 +166,14 @@ def enforce_gate(batch: DataFrame) -> int:
 
 
 def per_delivery_stats(conformed: DataFrame, keys: list[str] = KEY_COLUMNS) -> DataFrame:
-    return conformed.groupBy("file_id").agg(
+    """Counts per delivery. Keys are counted on their own, so that no other counter is shuffled per key."""
+    counts = conformed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(_invalid_cells(BUSINESS_COLUMNS)).alias("null_cells"),
         F.sum(_invalid_cells(NUMERIC_COLUMNS)).alias("invalid_numeric_count"),
-        _distinct_keys(keys).alias("distinct_keys"),
     )
+    distinct = conformed.groupBy("file_id").agg(_distinct_keys(keys).alias("distinct_keys"))
+    return counts.join(distinct, "file_id")
 
 
 def quality_gate_by_delivery(conformed: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -256,18 +258,32 @@ def unparseable_flags(columns: list[str] = NUMERIC_COLUMNS) -> dict[str, Column]
 
 
 def unparseable_value_profile(lines: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Distinct unparseable texts per numeric column of accepted lines: cells and deliveries."""
-    flagged = lines.select(
-        "file_id", *columns, *[flag.alias(f"bad__{c}") for c, flag in unparseable_flags(columns).items()]
-    )
-    cells = flagged.selectExpr(
-        "file_id", _stack(columns, ["`{c}`", "`bad__{c}`"], ("column_name", "value", "bad"))
-    ).where("bad")
+    """Distinct unparseable texts per numeric column of accepted lines: cells and deliveries. Each line
+    becomes as many rows as it has bad cells, mostly none."""
+    bad = [F.when(flag, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+           for c, flag in unparseable_flags(columns).items()]
+    cells = lines.select("file_id", F.inline(F.array_compact(F.array(*bad))))
     return cells.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("cells"), F.count_distinct("file_id").alias("deliveries")
     )
 
 
+def spelling_variants(conformed: DataFrame, columns: list[str] = TEXT_COLUMNS) -> DataFrame:
+    """Names delivered in several spellings, which differ only in case, outer spaces or the Unicode
+    form of accents: each spelling with its rows and the one to use (the most frequent; of equally
+    frequent ones the smallest). Cells are counted first, so that only distinct spellings are compared."""
+    cells = conformed.selectExpr(_stack(columns, ["`{c}`"], ("column_name", "value"))).where("value IS NOT NULL")
+    counted = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    name = Window.partitionBy("column_name", "_name")
+    return (
+        counted.withColumn("_name", F.trim(F.lower(composed("value"))))
+        .withColumn("preferred", F.min(F.struct(-F.col("rows"), "value")).over(name)["value"])
+        .withColumn("_spellings", F.count(F.lit(1)).over(name))
+        .where(F.col("_spellings") > 1)
+        .select("column_name", "value", "rows", "preferred")
+    )
+
+
 def quarantine_reasons(columns: list[str] = NUMERIC_COLUMNS) -> Column:
     """Reasons a delivered line cannot load: 'bad:<column>' per unparseable numeric cell in
     contract order, then 'no_sku' when the SKU is null or a missing token."""
@@ -377,3 +393,12 @@ QUARANTINE_INVALID_ROWS_SQL = (
     + f", CASE WHEN sku IS NULL OR sku IN ({_sql_tokens()}) THEN 'no_sku' END], lambda x: x IS NOT NULL) AS reasons "
     f"FROM ({_ACCEPTED_LINES_SQL})) WHERE len(reasons) > 0"
 )
+
+SPELLING_VARIANTS_SQL = _feed_cte() + (
+    ", spellings AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, COUNT(*) AS rows FROM feed_ingest WHERE {c} IS NOT NULL GROUP BY {c}"
+        for c in TEXT_COLUMNS)
+    + "), named AS (SELECT *, trim(lower(nfc_normalize(value))) AS name FROM spellings) "
+    "SELECT column_name, value, rows, FIRST_VALUE(value) OVER (PARTITION BY column_name, name ORDER BY rows DESC, value) AS preferred "
+    "FROM named QUALIFY COUNT(*) OVER (PARTITION BY column_name, name) > 1"
+)

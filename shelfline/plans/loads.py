@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.contract import CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
-from shelfline.operators import checkpoints, clean, quality
+from shelfline.operators import checkpoints, clean, history, quality
 from shelfline.operators.quality import utc_day
-from shelfline.plans.store import LoadStore, read_or_empty
+from shelfline.plans.store import FULL, LoadStore, read_or_empty
 from shelfline.sources import feed as feed_src
 
 SNAPSHOT = "supply_chain_snapshot"
@@ -53,8 +53,8 @@ def _now() -> dt.datetime:
 
 
 def record_run(spark: SparkSession, store: LoadStore, result: RunResult) -> None:
-    """Append the run's audit record to the run log. A failed gate is logged as a ``ValueError``, by
-    which the gate's pass rate tells it from other failures."""
+    """Append the run's audit record to the run log. A failed check of the delivery, of its header or
+    its ids, is logged as a ``ValueError``, by which the gate's pass rate tells it from other failures."""
     row = (
         result.run_id, result.pipeline, result.start_time, result.end_time or _now(),
         result.status, result.rows_processed, f"ValueError: {result.error}" if result.gate_failed else result.error,
@@ -222,7 +222,7 @@ def run_delivery(spark: SparkSession, lines: DataFrame, delivery: dict, store: L
         result = RunResult(
             INCREMENTAL, FAILED, str(exc),
             watermark_before=state["watermark"], watermark_after=state["watermark"],
-            start_time=now, end_time=now, state=dict(state),
+            start_time=now, end_time=now, state=dict(state), gate_failed=True,
         )
         record_run(spark, store, result)
         return result
@@ -313,6 +313,34 @@ def reset_checkpoint(spark: SparkSession, store: LoadStore, source: str = DEFAUL
     return row
 
 
+def repair_raw(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,
+               source: str = DEFAULT_SOURCE) -> None:
+    """Replace raw by a table with one row per id, and rebuild the cleaned table from it. The source's
+    checkpoint stays.
+
+    Of rows that share an id the last written one stays, in its own batch, so that a retried load
+    still replaces it. Delivered ids at or below the checkpoint that raw lacks are added with the rows
+    of full loads, which no later increment touches; of several lines the latest delivery's last one
+    counts."""
+    mark = checkpoints.read_checkpoint(store.read_log(spark), source)["watermark"]
+    raw = store.read_raw(spark, "load_kind")
+    last = [F.col(c).desc_nulls_last() for c in ("inserted_at", "batch_lo", "load_kind", "file_id", "line_no")]
+    kept = clean.keep_latest(raw, ["id"], last)
+    skipped = feed_src.feed_ingest(lines, deliveries, ["arrived_at"]).where(F.col("id") <= F.lit(mark)).join(
+        raw.select("id"), "id", "left_anti")
+    added = clean.keep_latest(skipped, ["id"], [F.col(c).desc_nulls_last() for c in ("arrived_at", "file_id", "line_no")]).drop("arrived_at")
+    added = added.withColumns({"batch_lo": F.lit(0).cast("bigint"), "inserted_at": F.current_timestamp(), "load_kind": F.lit(FULL)})
+    store.seed_raw(kept.unionByName(added))
+    _rebuild_clean(spark, store)
+
+
+def extend_product_history(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore) -> None:
+    """Apply deliveries to the stored product history. Applying them one by one in order of arrival, or
+    again, gives the same history."""
+    records = history.delivery_records(feed_src.feed_ingest(lines, deliveries), deliveries)
+    store.write_history(history.extend_history(store.read_history(spark), records))
+
+
 def quarantine_load(spark: SparkSession, accepted_lines: DataFrame, store: LoadStore) -> int:
     """Write quarantined lines with their reasons, then load only the other lines into raw as a
     full batch. Both outputs come from one tagging projection; returns the loaded row count."""
@@ -363,7 +391,12 @@ def _equivalent_sql() -> dict[str, str]:
         f"SELECT {mark} AS watermark_before, COALESCE(MAX(id), {mark}) AS high_water_mark, "
         f"COUNT(*) AS delta_rows FROM ({delta})"
     )
-    return {"snapshot": snapshot, "upsert": upsert, "delta": delta, "high_water_mark": hwm}
+    repair = (
+        f"SELECT {cols} FROM raw_supply QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY inserted_at DESC) = 1 "
+        f"UNION ALL SELECT {cols} FROM ({with_arrival}) WHERE id <= {mark} AND id NOT IN (SELECT id FROM raw_supply) "
+        "QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1"
+    )
+    return {"snapshot": snapshot, "upsert": upsert, "delta": delta, "high_water_mark": hwm, "repair": repair}
 
 
 # Equivalent SQL (DuckDB) of the deterministic load results.
@@ -371,3 +404,4 @@ SNAPSHOT_LOAD_SQL = _equivalent_sql()["snapshot"]
 CLEAN_TABLE_UPSERT_SQL = _equivalent_sql()["upsert"]
 INCREMENTAL_DELTA_SQL = _equivalent_sql()["delta"]
 HIGH_WATER_MARK_SQL = _equivalent_sql()["high_water_mark"]
+RAW_REPAIR_SQL = _equivalent_sql()["repair"]

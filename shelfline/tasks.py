@@ -1,7 +1,7 @@
 """Named entry points: each takes a session and a folder of stored tables and returns a DataFrame.
 
 The folder holds one Parquet table per name (``supply_feed``, ``feed_headers``, ``raw_supply``,
-``watermark_log``, ``source_registry``, ``load_runs``). Read-only tasks build a lazy plan over those
+``clean_supply``, ``watermark_log``, ``source_registry``, ``load_runs``). Read-only tasks build a lazy plan over those
 tables. Tasks that load data (snapshot, incremental, views, JDBC, streams) first copy the tables
 they change into a fresh folder under the session's shared checkpoint folder, run the job there,
 and return what they wrote, read back.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.contract import CHECKPOINT_SCHEMA, DEFAULT_SOURCE
+from shelfline.contract import CHECKPOINT_SCHEMA, CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
 from shelfline.operators import checkpoints, clean, feed_audit, marts, ordinal, quality, run_metrics
 from shelfline.sources import feed as feed_src
 from shelfline.sources.tables import raw_typed_scan as _raw_typed_scan
@@ -133,6 +133,16 @@ def negative_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.negative_value_audit(_raw(spark, tables_dir))
 
 
+def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs ranked by revenue, with the share of all revenue of the leading ones."""
+    return marts.revenue_concentration(_raw(spark, tables_dir))
+
+
+def clean_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cleaned table against a rebuild from raw: stale, lost and left-over SKUs."""
+    return clean.clean_table_drift(read_table(spark, tables_dir, "clean_supply"), analytics_clean(spark, tables_dir))
+
+
 # Delivered feed: headers and conforming.
 
 def rename_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,6 +226,11 @@ def unparseable_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.unparseable_value_profile(feed_src.lines_of_accepted(lines, deliveries))
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names delivered in several spellings, with the spelling to use."""
+    return quality.spelling_variants(_conformed(spark, tables_dir))
+
+
 # Delivery audits and ordinals.
 
 def row_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,6 +478,29 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incremental_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every delivery as its own incremental run; returns the run log that the runs wrote, numbered
+    in their order."""
+    store = _store(spark, tables_dir, "incremental-log")
+    results = loads.replay_deliveries(spark, *_feed(spark, tables_dir), store)
+    order = spark.createDataFrame([(n, r.run_id) for n, (_, r) in enumerate(results, 1)], "run_no bigint, id string")
+    return store.read_runs(spark).join(order, "id").select("run_no", *RUN_RECORD_SCHEMA.fieldNames()[1:])
+
+
+def raw_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair a raw table seeded with the stored rows: one row per id, skipped deliveries added."""
+    store = _store(spark, tables_dir, "raw-repair")
+    loads.repair_raw(spark, *_feed(spark, tables_dir), store)
+    return store.read_raw(spark).select(*CLEAN_COLUMNS)
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of each SKU's product type, supplier and location over all deliveries."""
+    store = LoadStore(fresh_workspace(spark, "product-history"))
+    loads.extend_product_history(spark, *_feed(spark, tables_dir), store)
+    return store.read_history(spark).drop("last_id")
+
+
 def load_entry(spark: SparkSession, tables_dir: str, mode: str = "snapshot") -> DataFrame:
     """Run one load in ``mode`` ('snapshot', the default, or 'incremental') in a store seeded
     from the tables, and return its final status as one row."""
@@ -478,7 +516,7 @@ def load_entry(spark: SparkSession, tables_dir: str, mode: str = "snapshot") ->
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the layer views over a raw table seeded with the stored raw rows."""
     store = _store(spark, tables_dir, "views", log=False)
-    return views.publish_views(spark, store.raw_path, f"{store.root}/catalog")
+    return views.publish_views(spark, store, f"{store.root}/catalog")
 
 
 def jdbc_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

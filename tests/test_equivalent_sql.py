@@ -9,10 +9,11 @@ import duckdb
 import pytest
 
 from shelfline import tasks
-from shelfline.operators import checkpoints, clean, feed_audit, marts, ordinal, quality, run_metrics
+from shelfline.operators import checkpoints, clean, feed_audit, history, marts, ordinal, quality, run_metrics
+from shelfline.plans import loads
 from shelfline.sources import feed
 
-TABLES = ["supply_feed", "feed_headers", "raw_supply", "watermark_log", "source_registry", "load_runs"]
+TABLES = ["supply_feed", "feed_headers", "raw_supply", "watermark_log", "source_registry", "load_runs", "clean_supply"]
 
 PAIRS = {
     "fill_numeric_zero": clean.FILL_NUMERIC_ZERO_SQL,
@@ -33,6 +34,11 @@ PAIRS = {
     "dim_location": marts.DIM_LOCATION_SQL,
     "sku_type_conflicts": marts.SKU_TYPE_CONFLICTS_SQL,
     "negative_value_audit": marts.NEGATIVE_VALUE_AUDIT_SQL,
+    "revenue_concentration": marts.REVENUE_CONCENTRATION_SQL,
+    "clean_table_drift": clean.CLEAN_TABLE_DRIFT_SQL,
+    "spelling_variants": quality.SPELLING_VARIANTS_SQL,
+    "product_history": history.PRODUCT_HISTORY_SQL,
+    "raw_repair": loads.RAW_REPAIR_SQL,
     "rename_headers": feed.RENAME_HEADERS_SQL,
     "enforce_columns": feed.ENFORCE_COLUMNS_SQL,
     "feed_ingest": feed.FEED_INGEST_SQL,

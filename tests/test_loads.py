@@ -235,3 +235,41 @@ def test_failed_write_leaves_the_cleaned_table(spark, store):
     with pytest.raises(Exception):
         store.write_clean(before.withColumn("price", F.raise_error(F.lit("made-up failure")).cast("double")))
     assert _rows(store.read_clean(spark)) == rows
+
+
+def test_failed_write_leaves_the_raw_table(spark, store):
+    import pytest
+
+    lines, d = _feed(spark)
+    conformed = feed.feed_ingest(lines, d)
+    store.overwrite_raw(conformed)
+    rows = _rows(store.read_raw(spark))
+    with pytest.raises(Exception):
+        store.overwrite_raw(conformed.withColumn("price", F.raise_error(F.lit("made-up failure")).cast("double")))
+    assert _rows(store.read_raw(spark)) == rows
+
+
+def test_repair_then_increments_keep_the_added_rows(spark, store):
+    lines, d = _feed(spark)
+    conformed = feed.feed_ingest(lines, d)
+    # Deliveries 1 and 3 are loaded, 2 comes late; the last load wrote its batch, but not its checkpoint.
+    loads.incremental_run(spark, conformed.where("file_id = 1"), store)
+    store.write_raw_batch(conformed.where("id = 6"), batch_lo=3)
+    store.append_log(checkpoints.set_row(spark, store.read_log(spark), 6))
+    store.write_raw_batch(conformed.where("id = 7"), batch_lo=6)
+    store.append_log(checkpoints.set_row(spark, store.read_log(spark), 6))
+    for _ in range(2):
+        loads.repair_raw(spark, lines, d, store)
+        assert sorted(r["id"] for r in store.read_raw(spark).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert checkpoints.read_checkpoint(store.read_log(spark))["watermark"] == 6
+    assert {r["sku"] for r in store.read_clean(spark).collect()} == {"A", "B", "C", "UNKNOWN"}
+    assert loads.incremental_load_all(spark, lines, d, store).rows_processed == 1
+    assert sorted(r["id"] for r in store.read_raw(spark).collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_run_log_tells_failed_checks(spark, store):
+    lines, _ = _feed(spark)
+    d = deliveries(spark, [(1, "a.csv", T0, CONTRACT_HEADER[1:]), (2, "b.csv", T0, CONTRACT_HEADER)])
+    loads.replay_deliveries(spark, lines, d, store)
+    errors = [r["error_message"] for r in store.read_runs(spark).orderBy("start_time").collect()]
+    assert errors == ["ValueError: Colunas ausentes no CSV: ['product_type']", None]

@@ -79,3 +79,18 @@ def test_quality_monitor_replayed_batch_is_not_reported_twice(spark, store):
     streams.stream_quality_monitor(spark, landing, d, out, cp)
     rows = sorted((r["file_id"], r["row_count"]) for r in streams.read_reports(spark, out).collect())
     assert rows == [(1, 2), (2, 3)]
+
+
+def test_stream_after_a_reset_reloads_everything(spark, store):
+    from shelfline.plans import loads
+
+    landing = f"{store.root}/landing"
+    os.makedirs(landing)
+    d = deliveries(spark, [(f, f"{f}.csv", T0 + dt.timedelta(hours=f), CONTRACT_HEADER) for f in range(1, 3)])
+    _land(landing, 1, 1, [1, 2, 3])
+    checkpoint = f"{store.root}/stream"
+    streams.incremental_file_stream(spark, landing, d, store, checkpoint)
+    loads.reset_checkpoint(spark, store)
+    _land(landing, 2, 2, [4, 5])
+    streams.incremental_file_stream(spark, landing, d, store, checkpoint)
+    assert sorted(r["id"] for r in store.read_raw(spark).collect()) == [1, 2, 3, 4, 5]
