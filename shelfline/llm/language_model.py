@@ -5,7 +5,8 @@ place: contexts (words, by hash) are dealt out over many tries. A trie has two l
 the contexts, with ascending pointers to where their successors begin in the second; there,
 successors are numbered relative to their context, and each has a discounted probability,
 quantised to 16 bits. A few frequent contexts that make up a large part of all words are dealt out by
-successor too; every bundle knows their counts, and instead of discounts they have a larger PRIOR.
+successor too. Every bundle knows their counts and numbers of successors, so that scores don't depend on
+how contexts are dealt out.
 
 Documents are scored in bundles. A bundle asks each trie once for each distinct pair of words it has,
 and gets the quantised probability, and the context's count and number of successors back. The
@@ -31,7 +32,6 @@ from shelfline.llm.elias_fano import Ascending
 
 DISCOUNT = 0.75
 PRIOR = 20.0
-FREQUENT_PRIOR = 0.5  # of the context's count
 BUNDLE_BYTES = 8_000_000
 _START, _END = np.uint64(1), np.uint64(2)  # stand for the beginning and the end of a text
 
@@ -75,17 +75,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _in_context(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of tokens of each text, all tokens, and the one before each."""
+    tokens = [token_hashes(t) for t in texts]
+    sizes, token = np.array([len(t) for t in tokens]), np.concatenate(tokens)
+    context = np.empty_like(token)
+    context[1:] = token[:-1]
+    context[np.cumsum(sizes) - sizes] = _START
+    return sizes, token, context
+
+
 class _Bundle:
     """The distinct pairs of words of some texts, in the order in which the tries are asked."""
 
     def __init__(self, texts: list[str | None], train: list[bool], bits: int, frequent: np.ndarray):
-        tokens = [token_hashes(t) for t in texts]
-        self.sizes = np.array([len(t) for t in tokens])
-        self.token = np.concatenate(tokens)
-        ends = np.cumsum(self.sizes)
-        context = np.empty_like(self.token)
-        context[1:] = self.token[:-1]
-        context[ends - self.sizes] = _START
+        self.sizes, self.token, context = _in_context(texts)
         after = self.token & np.uint64(0xFFFFFFFF)
         spread = np.where(np.isin(context, frequent), context + after * np.uint64(0x9E3779B97F4A7C15), context)
         part = _mix(spread) >> np.uint64(64 - bits)
@@ -116,9 +120,8 @@ class _Bundle:
 class Trie:
     """Counts of word pairs as two levels of Elias-Fano sequences with quantised probabilities."""
 
-    def __init__(self, context: np.ndarray, after: np.ndarray, count: np.ndarray, total: int, frequent: np.ndarray):
-        """Pairs may repeat; their counts are added up. total: tokens of the training texts; frequent:
-        contexts without a discount."""
+    def __init__(self, context: np.ndarray, after: np.ndarray, count: np.ndarray, total: int):
+        """Pairs may repeat; their counts are added up. total: tokens of the training texts."""
         context, after, count = context[count > 0], after[count > 0], count[count > 0]
         known, rank = np.unique(context, return_inverse=True)
         pairs, inverse = np.unique((rank.astype(np.uint64) << np.uint64(32)) | after, return_inverse=True)
@@ -129,8 +132,7 @@ class Trie:
         self.sums = Ascending(np.append(0, np.cumsum(np.bincount(ranks, weights=count, minlength=len(known)))))
         self.successors = Ascending(pairs)
         self.step = np.log10((total + 1) / (1 - DISCOUNT)) / 65534
-        discount = np.where(np.isin(known, frequent), 0, DISCOUNT)[ranks]
-        self.codes = (1 + np.rint(-np.log10((count - discount) / max(1, total)) / self.step)).astype(np.uint16)
+        self.codes = (1 + np.rint(-np.log10((count - DISCOUNT) / max(1, total)) / self.step)).astype(np.uint16)
 
     def look_up(self, context: np.ndarray, fan: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count and number of successors of each context, and the code of each pair; 0: unseen."""
@@ -147,6 +149,51 @@ class Trie:
         return sums, kinds, codes
 
 
+def successors(texts: DataFrame, contexts: np.ndarray, bits: int) -> np.ndarray:
+    """How many distinct words follow each of a few sorted contexts in the column ``text``. Pairs are
+    compared in ``1 << bits`` parts."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def distinct() -> pa.RecordBatch:
+            pair = np.unique(np.concatenate(held))
+            after = pair.astype(np.uint32)
+            part = (after >> np.uint32(32 - bits)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            at, after, part = (pair >> np.uint64(32)).astype(np.uint32)[order], after[order], part[order]
+            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            ends = np.append(cuts[1:], len(part))
+            cut = lambda a: pa.array([a[i:j].tobytes() for i, j in zip(cuts, ends)], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(part[cuts]), cut(at), cut(after)], ["part", "ats", "afters"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            _, token, context = _in_context(batch.column("text").to_pylist())
+            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+            known = contexts[at] == context
+            held.append((at[known].astype(np.uint64) << np.uint64(32)) | (token[known] & np.uint64(0xFFFFFFFF)))
+            size += len(held[-1])
+            if size > 3_000_000:
+                yield distinct()
+                held, size = [], 0
+        if size:
+            yield distinct()
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        at, after = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32).astype(np.uint64) for c in ("ats", "afters"))
+        at, n = np.unique(np.unique((at << np.uint64(32)) | after) >> np.uint64(32), return_counts=True)
+        return pa.table({"at": at.astype(np.int64), "n": n})
+
+    counts = (texts.select("text").mapInArrow(pairs, "part long, ats binary, afters binary")
+              .groupBy("part").applyInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")))
+    out = np.zeros(len(contexts), np.int64)
+    for r in counts.collect():
+        out[r.at] = r.n
+    return out
+
+
 def scored(docs: DataFrame) -> DataFrame:
     """Every row's doc_id and held_out with n_tokens, n_known, train_tokens, base_score (unigrams) and score.
 
@@ -165,7 +212,8 @@ def scored(docs: DataFrame) -> DataFrame:
     share = total / (8 << bits)
     often = np.array([(r.word, r.n) for r in words.filter(F.col("n") > share).collect()] + [(int(_START), ends)], np.int64)
     often = often[np.argsort(often[:, 0].view(np.uint64))]
-    shared = spark.sparkContext.broadcast((often[:, 0].copy().view(np.uint64), often[:, 1].copy()))
+    frequent = often[:, 0].copy().view(np.uint64)
+    shared = spark.sparkContext.broadcast((frequent, often[:, 1].copy(), successors(texts.filter("NOT held_out"), frequent, bits)))
     scale = total + 0.5 * (kinds + 1)
 
     bundled = texts.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)))
@@ -182,7 +230,7 @@ def scored(docs: DataFrame) -> DataFrame:
         column = lambda name, kind: [np.frombuffer(b, kind) for b in table.column(name).to_pylist()]
         contexts, fans, afters = column("contexts", np.uint64), column("fans", np.uint32), column("afters", np.uint32)
         trie = Trie(np.repeat(np.concatenate(contexts), np.concatenate(fans)), np.concatenate(afters),
-                    np.concatenate(column("counts", np.uint32)), total, shared.value[0])
+                    np.concatenate(column("counts", np.uint32)), total)
         found = [[a.tobytes() for a in trie.look_up(*row)] for row in zip(contexts, fans, afters)]
         return pa.table({"bundle": table.column("bundle"), "part": table.column("part"),
                          **{name: pa.array(c, pa.binary()) for name, c in zip(("sums", "kinds", "codes"), zip(*found))}})
@@ -196,19 +244,18 @@ def scored(docs: DataFrame) -> DataFrame:
         sums, kinds = np.zeros(len(known)), np.zeros(len(known))
         sums[at], kinds[at] = column("sums", np.uint32), column("kinds", np.uint32)
         # Tries hold only parts of the frequent contexts.
-        frequent, counts = shared.value
+        frequent, counts, fans = shared.value
         place = np.minimum(np.searchsorted(frequent, known), len(frequent) - 1)
         often = frequent[place] == known
-        sums[often] = counts[place[often]]
-        prior = np.where(often, PRIOR + FREQUENT_PRIOR * sums, PRIOR)
-        spare = np.where(often, 0, DISCOUNT * kinds) + prior
+        sums[often], kinds[often] = counts[place[often]], fans[place[often]]
+        spare = DISCOUNT * kinds + PRIOR
         code = column("codes", np.uint16)
         joint = np.where(code > 0, 10.0 ** (-(code.astype(float) - 1) * step), 0) * total
         is_end = bundle.token == _END
         count = np.where(is_end, ends, sums[np.minimum(np.searchsorted(known, bundle.token), len(known) - 1)])
         unigram = (count + 0.5) / scale
         before = at[bundle.of_pair[bundle.pair]]
-        chance = (joint[bundle.pair] + spare[before] * unigram) / (sums + prior)[before]
+        chance = (joint[bundle.pair] + spare[before] * unigram) / (sums + PRIOR)[before]
         starts = np.cumsum(bundle.sizes) - bundle.sizes
         return pa.table({
             "doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": bundle.sizes,

@@ -165,6 +165,32 @@ def test_language_model_counts_and_sums(docs, texts):
     assert len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("partitions", [1, 300])
+def test_language_model_smooths_all_contexts_alike(spark, docs, texts, partitions):
+    from pyspark.sql import functions as F
+
+    tokens = {i: ["<s>", *words(folded(t)), "</s>"] for i, t in texts.items()}
+    train = [t for i, t in tokens.items() if i % 5]
+    pairs = Counter(p for t in train for p in zip(t, t[1:]))
+    unigrams, contexts = Counter(w for t in train for w in t[1:]), Counter(w for t in train for w in t[:-1])
+    successors, total = Counter(v for v, _ in pairs), sum(unigrams.values())
+
+    def chance(v, w):
+        unigram = (unigrams[w] + 0.5) / (total + 0.5 * (len(unigrams) + 1))
+        seen = pairs[v, w] - 0.75 if pairs[v, w] else 0
+        return (seen + (0.75 * successors[v] + 20) * unigram) / (contexts[v] + 20)
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = language_model.scored(docs.select("doc_id", "text", (F.col("doc_id") % 5 == 0).alias("held_out"))).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for r in rows:
+        own = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(v, w)) for v, w in zip(own, own[1:])), rel=1e-3)
+
+
 def test_elias_fano_finds_every_number():
     draw = np.random.default_rng(2)
     for size, top in [(1, 1), (7, (1 << 64) - 1), (2000, 3000), (5000, 1 << 40)]:
