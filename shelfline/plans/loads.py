@@ -315,8 +315,8 @@ def reset_checkpoint(spark: SparkSession, store: LoadStore, source: str = DEFAUL
 
 def repair_raw(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,
                source: str = DEFAULT_SOURCE) -> None:
-    """Replace raw by a table with one row per id, and rebuild the cleaned table from it. The source's
-    checkpoint stays.
+    """Replace raw by a table with one row per id, and rebuild the cleaned table from it. Rows without an
+    id all stay. The source's checkpoint stays.
 
     Of rows that share an id the last written one stays, in its own batch, so that a retried load
     still replaces it. Delivered ids at or below the checkpoint that raw lacks are added with the rows
@@ -325,7 +325,7 @@ def repair_raw(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, sto
     mark = checkpoints.read_checkpoint(store.read_log(spark), source)["watermark"]
     raw = store.read_raw(spark, "load_kind")
     last = [F.col(c).desc_nulls_last() for c in ("inserted_at", "batch_lo", "load_kind", "file_id", "line_no")]
-    kept = clean.keep_latest(raw, ["id"], last)
+    kept = clean.keep_latest(raw.where("id IS NOT NULL"), ["id"], last).unionByName(raw.where("id IS NULL"))
     skipped = feed_src.feed_ingest(lines, deliveries, ["arrived_at"]).where(F.col("id") <= F.lit(mark)).join(
         raw.select("id"), "id", "left_anti")
     added = clean.keep_latest(skipped, ["id"], [F.col(c).desc_nulls_last() for c in ("arrived_at", "file_id", "line_no")]).drop("arrived_at")
@@ -392,8 +392,8 @@ def _equivalent_sql() -> dict[str, str]:
         f"COUNT(*) AS delta_rows FROM ({delta})"
     )
     repair = (
-        f"SELECT {cols} FROM raw_supply QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY inserted_at DESC) = 1 "
-        f"UNION ALL SELECT {cols} FROM ({with_arrival}) WHERE id <= {mark} AND id NOT IN (SELECT id FROM raw_supply) "
+        f"SELECT {cols} FROM raw_supply QUALIFY id IS NULL OR ROW_NUMBER() OVER (PARTITION BY id ORDER BY inserted_at DESC) = 1 "
+        f"UNION ALL SELECT {cols} FROM ({with_arrival}) WHERE id <= {mark} AND id NOT IN (SELECT id FROM raw_supply WHERE id IS NOT NULL) "
         "QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1"
     )
     return {"snapshot": snapshot, "upsert": upsert, "delta": delta, "high_water_mark": hwm, "repair": repair}

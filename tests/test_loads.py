@@ -267,6 +267,15 @@ def test_repair_then_increments_keep_the_added_rows(spark, store):
     assert sorted(r["id"] for r in store.read_raw(spark).collect()) == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_repair_keeps_all_rows_without_an_id(spark, store):
+    lines, d = _feed(spark)
+    lines = lines.unionByName(feed_rows(spark, [_line(None, 2, 4, "E"), _line(None, 2, 5, "F")]))
+    loads.snapshot_load(spark, lines, d, store)
+    raw, cleaned = _rows(store.read_raw(spark)), _rows(store.read_clean(spark))
+    loads.repair_raw(spark, lines, d, store)
+    assert _rows(store.read_raw(spark)) == raw and _rows(store.read_clean(spark)) == cleaned
+
+
 def test_run_log_tells_failed_checks(spark, store):
     lines, _ = _feed(spark)
     d = deliveries(spark, [(1, "a.csv", T0, CONTRACT_HEADER[1:]), (2, "b.csv", T0, CONTRACT_HEADER)])
