@@ -14,6 +14,7 @@ batch, not once per document. Answers go back to the documents they concern.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import compress
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import documents
+from shelfline.llm.common import documents, values
 
 WINDOW = 13
 # Windows that a batch holds before it asks.
@@ -136,15 +137,25 @@ def _found(hashes: list[int] | None) -> np.ndarray:
     return np.array(hashes or [], np.int64).view(np.uint64)
 
 
+def _kept(text: str, stay: np.ndarray) -> str:
+    """The text without some of its words and the white space after each of them."""
+    whole = text.encode("utf-8", "surrogatepass")
+    parts = re.findall(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", whole)
+    start = len(whole) - len(whole.lstrip())
+    return (whole[:start] + b"".join(compress(parts, stay.tolist()))).decode("utf-8", "surrogatepass")
+
+
 def without_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
-    """Every row's doc_id with n_words, n_removed and kept_sha256, the hash of the words that stay.
+    """The documents with what stays of their text, its white space included, and with n_words (before)
+    and n_removed.
 
     A word goes when a window of ``length`` words around it also starts in a document with a
     smaller doc_id. Null text has no words. Rows that share a doc_id are one document and don't
     remove each other's words; a null doc_id ranks above all others."""
     spark = docs.sparkSession
     bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    texts = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("key"), "text")
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST_ID)))
+    texts = docs.select(F.col("doc_id").alias("key"), "text")
     schema = "part long, hashes binary, keys binary, known binary"
 
     def level(read: Callable[[dict], np.ndarray], columns: list[str], first_too: bool) -> Callable:
@@ -165,31 +176,38 @@ def without_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     longer = texts.join(halves, texts["key"] == F.col("found_key")).select("key", "text", "found")
     removed = _answers(longer.mapInArrow(level(candidates, ["key", "text", "found"], False), schema), False)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import sha256
-
-        for batch in batches:
-            counts, gone, kept = [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist()):
-                words = words_of(text)
-                stay = np.ones(len(words), bool)
-                if found:
-                    starts = np.isin(windows(words, length)[0], _found(found)).astype(np.int64)
-                    covered = np.append(starts, np.zeros(length - 1, np.int64))[:len(words)]
-                    covered[length:] -= starts[:len(words) - length]
-                    stay = np.cumsum(covered) == 0
-                counts.append(len(words))
-                gone.append(len(words) - int(stay.sum()))
-                kept.append(sha256(b" ".join(compress(words, stay.tolist()))).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())],
-                ["key", "n_words", "n_removed", "kept_sha256"])
-
-    joined = texts.join(removed, texts["key"] == F.col("found_key"), "left").select("key", "text", "found")
-    return joined.mapInArrow(cut, "key long, n_words long, n_removed long, kept_sha256 string").select(
-        F.when(F.col("key") != _LAST_ID, F.col("key")).alias("doc_id"), "n_words", "n_removed", "kept_sha256")
+    @F.arrow_udf("text string, n_words long, n_removed long")
+    def cut(text: pa.Array, found: pa.Array) -> pa.Array:
+        kept, counts, gone = [], [], []
+        for own, repeated in zip(values(text), values(found)):
+            words = words_of(own)
+            stay = np.ones(len(words), bool)
+            if repeated:
+                starts = np.isin(windows(words, length)[0], _found(repeated)).astype(np.int64)
+                covered = np.append(starts, np.zeros(length - 1, np.int64))[:len(words)]
+                covered[length:] -= starts[:len(words) - length]
+                stay = np.cumsum(covered) == 0
+            counts.append(len(words))
+            gone.append(len(words) - int(stay.sum()))
+            kept.append(_kept(own, stay) if gone[-1] else own)
+        return pa.StructArray.from_arrays(
+            [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(gone, pa.int64())], ["text", "n_words", "n_removed"])
+
+    removed = removed.select(F.col("found_key").alias("_found_key"), F.col("found").alias("_found"))
+    joined = docs.join(removed, docs["doc_id"] == F.col("_found_key"), "left")
+    return joined.withColumn("_cut", cut("text", "_found")).withColumns(
+        {"doc_id": F.when(F.col("doc_id") != _LAST_ID, F.col("doc_id")),
+         **{name: F.col("_cut")[name] for name in ("text", "n_words", "n_removed")}}).drop("_found_key", "_found", "_cut")
+
+
+def passage_digests(docs: DataFrame) -> DataFrame:
+    """Every row's doc_id with n_words, n_removed and kept_sha256, the hash of the words that stay, with
+    one space between them."""
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return without_repeats(docs.select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the passages of documents before it."""
-    return without_repeats(documents(spark, tables_dir))
+    return passage_digests(documents(spark, tables_dir))

@@ -127,7 +127,7 @@ def test_repeated_passages(docs, texts):
         w = words(t)
         for k in range(len(w) - 12):
             first.setdefault(tuple(w[k:k + 13]), i)
-    for r in repeated_passages.without_repeats(docs).collect():
+    for r in repeated_passages.passage_digests(docs).collect():
         w = words(texts[r.doc_id])
         covered = {k + j for k in range(len(w) - 12) if first[tuple(w[k:k + 13])] < r.doc_id for j in range(13)}
         kept = " ".join(x for k, x in enumerate(w) if k not in covered)
@@ -136,6 +136,14 @@ def test_repeated_passages(docs, texts):
     assert gone > 200
 
 
+def test_repeated_passages_leave_the_other_text_as_it_is(spark):
+    passage = " ".join(f"w{k}" for k in range(13))
+    rows = [(1, f"one\n{passage}\nend", "a"), (2, f"\tÉ  two\n\n{passage}\n  three\n", "b"), (3, None, "c"), (4, passage, "d")]
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(map(tuple, got.select("doc_id", "text", "source", "n_words", "n_removed").collect())) == [
+        (1, rows[0][1], "a", 15, 0), (2, "\tÉ  two\n\nthree\n", "b", 16, 13), (3, None, "c", 0, 0), (4, "", "d", 13, 13)]
+
+
 def test_licenses(docs, texts):
     found = {r.doc_id: {(f.label, s) for f in r.findings if f.phrase for s in f.starts} for r in licenses.license_findings(docs).collect()}
     assert found.pop(max(texts)) == {("mit", 4), ("apache", 8)}
