@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from shelfline.contract import CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
 from shelfline.operators import checkpoints, clean, history, quality
+from shelfline.operators.delivery_steps import marks_by_delivery
 from shelfline.operators.quality import utc_day
-from shelfline.plans.store import FULL, LoadStore, read_or_empty
+from shelfline.plans.store import DELTA, FULL, LoadStore, read_or_empty
 from shelfline.sources import feed as feed_src
 
 SNAPSHOT = "supply_chain_snapshot"
@@ -134,11 +135,11 @@ def upsert_clean_table(spark: SparkSession, store: LoadStore, batch: DataFrame)
 
 
 def reset_pending(store: LoadStore, spark: SparkSession, source: str = DEFAULT_SOURCE) -> bool:
-    """Whether the source was set back to 0 from a higher mark and nothing was loaded since."""
-    log = store.read_log(spark)
-    if checkpoints.read_checkpoint(log, source)["watermark"] != 0:
-        return False
-    return not log.where((F.col("table_name") == source) & (F.col("last_processed_id") > 0)).isEmpty()
+    """Whether the source was set back to 0 from a higher mark and nothing was loaded since. Only a stored 0
+    counts: a missing or null mark reads as 0 too, but nobody asked for a reload then."""
+    mine = store.read_log(spark).where(F.col("table_name") == source)
+    now, highest = mine.agg(F.max_by("last_processed_id", "version"), F.max("last_processed_id")).first()
+    return now == 0 and highest > 0
 
 
 def incremental_run(spark: SparkSession, conformed: DataFrame, store: LoadStore,
@@ -254,15 +255,13 @@ def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFra
     Only the delivery list (one small row per delivery: id and missing columns) reaches the
     driver; each run's work is a Spark job over that delivery's lines.
 
-    After a reset, all accepted deliveries are reloaded in one run first, listed with no file id. If
-    that run fails, raw and the checkpoint stay as they were and nothing else is run.
+    After a reset, raw is replaced by the whole feed in one pass (see ``catch_up``), with the same result
+    for each delivery as if it had been loaded alone.
     """
-    reloaded = []
     if reset_pending(store, spark, source):
-        result = incremental_load_all(spark, lines, deliveries, store, source)
-        reloaded.append((None, result))
-        if result.status == FAILED:
-            return reloaded
+        return [(r["file_id"], RunResult(
+            INCREMENTAL, r["status"], r["error"], r["rows_processed"], r["watermark_before"], r["watermark_after"], r["delta_rows"],
+            run_id=r["run_id"])) for r in catch_up(spark, lines, deliveries, store, source).orderBy("arrived_at", "file_id").collect()]
     order = (
         feed_src.header_checks(deliveries)
         .join(deliveries.select("file_id", "arrived_at"), "file_id")
@@ -271,7 +270,7 @@ def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFra
     )
     staged = stage_by_arrival_day(lines, deliveries, f"{store.root}/landing/by_arrival_day")
     state = checkpoints.read_checkpoint(store.read_log(spark), source)
-    results = reloaded
+    results = []
     for row in order.collect():
         delivery = row.asDict()
         day_lines = staged.where(F.col("arrival_day") == F.lit(delivery["arrival_day"]))
@@ -281,6 +280,65 @@ def replay_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFra
     return results
 
 
+def catch_up(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,
+             source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Load all waiting deliveries in one pass, with the outcome of one incremental run for each in order of
+    arrival: the same raw batches, statuses, cleaned table and checkpoint, in a number of Spark jobs that does
+    not grow with the deliveries. Returns one row per delivery, which the run log gets too.
+
+    Every run's start follows from the ids alone (see ``marks_by_delivery``), so the lines of all passing
+    deliveries are written together, each under its own ``batch_lo``. As in single runs the checkpoint comes
+    last: a pass that fails is run again and replaces its batches.
+
+    After a reset the pass starts from 0 and replaces raw. Ids that arrived too late to pass the checkpoint are
+    then loaded as well, from the latest delivery that holds them, so no id of a passing delivery is lost.
+    Readers turn to the new table when it is complete; if no delivery passes, the old one stays."""
+    started, reload = _now(), reset_pending(store, spark, source)
+    state = checkpoints.read_checkpoint(store.read_log(spark), source)
+    checks = feed_src.header_checks(deliveries).join(deliveries.select("file_id", "arrived_at"), "file_id")
+    accepted = checks.where("accepted").select("file_id", "arrived_at")
+    ids = lines.where("id IS NOT NULL").join(accepted, "file_id").groupBy("file_id", "id").agg(F.count(F.lit(1)).alias("copies"))
+    ids = ids.checkpoint(eager=True)
+    reach = ids.groupBy("file_id").agg(F.max("id").alias("largest_id"), F.max(F.when(F.col("copies") > 1, F.col("id"))).alias("repeated_id"))
+    marks = marks_by_delivery(checks.select("file_id", "arrived_at").join(reach, "file_id", "left"), state["watermark"])
+    marks = marks.checkpoint(eager=True)
+
+    delta = ids.join(marks, "file_id").where(F.col("id") > F.col("watermark_before")).groupBy("file_id").agg(
+        F.sum("copies").alias("delta_rows"), F.sum(F.col("copies") - 1).alias("surplus"))
+    passed = F.col("watermark_after") > F.col("watermark_before")
+    error = F.when(~F.col("accepted"), feed_src.missing_columns_error(F.col("missing"))).when(
+        ~passed & (F.col("delta_rows") > 0), F.concat(F.lit("Found "), F.col("surplus"), F.lit(" duplicate IDs")))
+    runs = checks.join(marks, "file_id").join(delta, "file_id", "left").withColumn("error", error).select(
+        "file_id", "arrived_at", F.expr("uuid()").alias("run_id"),
+        F.when(F.col("error").isNotNull(), FAILED).when(passed, SUCCESS).otherwise(NO_NEW_DATA).alias("status"), "error",
+        F.coalesce("delta_rows", F.lit(0)).alias("delta_rows"), "watermark_before", "watermark_after").withColumn(
+        "rows_processed", F.when(F.col("status") != FAILED, F.col("delta_rows"))).checkpoint(eager=True)
+
+    mark = runs.agg(F.max("watermark_after")).first()[0]
+    if mark is not None and mark > state["watermark"]:
+        sound = runs.where(F.col("status") != FAILED).select("file_id", "arrived_at", "status", "watermark_before")
+        rows = lines.join(sound, "file_id").select("id", "file_id", "line_no", *feed_src.conformed_cells(), "arrived_at", "status",
+                                                   F.col("watermark_before").alias("batch_lo"))
+        fresh = (F.col("status") == SUCCESS) & (F.col("id") > F.col("batch_lo"))
+        if reload:
+            loaded = ids.join(sound.where(F.col("status") == SUCCESS), "file_id").where(F.col("id") > F.col("watermark_before")).select("id")
+            late = rows.where(F.col("id").isNotNull() & ~fresh).join(loaded, "id", "left_anti")
+            late = clean.keep_latest(late, ["id"], _latest_delivery()).withColumn("batch_lo", F.lit(0).cast("bigint"))
+            store.replace_raw(rows.where(fresh).withColumn("load_kind", F.lit(DELTA)).unionByName(late.withColumn("load_kind", F.lit(FULL))))
+        else:
+            store.write_raw_batches(rows.where(fresh))
+        _rebuild_clean(spark, store)
+        store.append_log(checkpoints.advance_row(spark, None, mark, source, state=state))
+    store.append_runs(runs.select(
+        F.col("run_id").alias("id"), F.lit(INCREMENTAL).alias("pipeline_name"), F.lit(started).alias("start_time"), F.lit(_now()).alias("end_time"),
+        "status", "rows_processed", F.concat(F.lit("ValueError: "), "error").alias("error_message")))
+    return runs
+
+
+def _latest_delivery() -> list:
+    return [F.col(c).desc_nulls_last() for c in ("arrived_at", "file_id", "line_no")]
+
+
 def incremental_load_all(spark: SparkSession, lines: DataFrame, deliveries: DataFrame,
                          store: LoadStore, source: str = DEFAULT_SOURCE) -> RunResult:
     """One incremental run over every accepted delivery at once."""
@@ -328,7 +386,7 @@ def repair_raw(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, sto
     kept = clean.keep_latest(raw.where("id IS NOT NULL"), ["id"], last).unionByName(raw.where("id IS NULL"))
     skipped = feed_src.feed_ingest(lines, deliveries, ["arrived_at"]).where(F.col("id") <= F.lit(mark)).join(
         raw.select("id"), "id", "left_anti")
-    added = clean.keep_latest(skipped, ["id"], [F.col(c).desc_nulls_last() for c in ("arrived_at", "file_id", "line_no")]).drop("arrived_at")
+    added = clean.keep_latest(skipped, ["id"], _latest_delivery()).drop("arrived_at")
     added = added.withColumns({"batch_lo": F.lit(0).cast("bigint"), "inserted_at": F.current_timestamp(), "load_kind": F.lit(FULL)})
     store.seed_raw(kept.unionByName(added))
     _rebuild_clean(spark, store)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,16 +172,16 @@ class LoadStore:
                 f"(SELECT max_by(folder, version) FROM parquet.`{self._versions('raw')}`))")
 
     @staticmethod
-    def _raw_rows(rows: DataFrame, batch_lo: int, kind: str) -> DataFrame:
+    def _raw_rows(rows: DataFrame, batch_lo: int | Column, kind: str | Column) -> DataFrame:
         present = set(rows.columns)
         cols = [
             F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
             for f in STORED_RAW_SCHEMA.fields
             if f.name not in ("batch_lo", "inserted_at")
         ]
-        return rows.select(*cols).withColumns(
-            {"batch_lo": F.lit(batch_lo).cast("bigint"), "inserted_at": F.current_timestamp()}
-        ).select(*STORED_RAW_SCHEMA.fieldNames(), F.lit(kind).alias("load_kind"))
+        return rows.select(
+            *cols, F.lit(batch_lo).cast("bigint").alias("batch_lo"), F.current_timestamp().alias("inserted_at"), F.lit(kind).alias("load_kind")
+        ).select(*STORED_RAW_SCHEMA.fieldNames(), "load_kind")
 
     def _replace_raw(self, rows: DataFrame) -> None:
         spark, folder = rows.sparkSession, f"v{uuid.uuid4().hex}"
@@ -196,12 +196,22 @@ class LoadStore:
     def write_raw_batch(self, rows: DataFrame, batch_lo: int) -> None:
         """Write ``rows`` as the batch ``batch_lo``: only that partition is replaced, so writing
         the same batch again replaces it instead of adding it twice."""
+        self._write_batches(self._raw_rows(rows, batch_lo, DELTA))
+
+    def write_raw_batches(self, rows: DataFrame) -> None:
+        """Write ``rows``, which name their ``batch_lo``, as one batch each, as ``write_raw_batch`` does."""
+        self._write_batches(self._raw_rows(rows, F.col("batch_lo"), DELTA).repartitionByRange("batch_lo", "id"))
+
+    def replace_raw(self, rows: DataFrame) -> None:
+        """Replace the whole raw table by ``rows``, which name their ``batch_lo`` and ``load_kind``."""
+        self._replace_raw(self._raw_rows(rows, F.col("batch_lo"), F.col("load_kind")).repartitionByRange("batch_lo", "id"))
+
+    def _write_batches(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         current = self._current(spark, "raw")
         folder = current or f"v{uuid.uuid4().hex}"
         (
-            self._raw_rows(rows, batch_lo, DELTA)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_lo", "load_kind")
             .parquet(self._raw_version(folder))
@@ -259,6 +269,10 @@ class LoadStore:
     def append_run(self, record: DataFrame) -> None:
         record.select(*RUN_RECORD_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.runs_path)
 
+    def append_runs(self, records: DataFrame) -> None:
+        """Add the records of many runs at once."""
+        records.select(*RUN_RECORD_SCHEMA.fieldNames()).write.mode("append").parquet(self.runs_path)
+
     def append_quality(self, report: DataFrame) -> None:
         report.coalesce(1).write.mode("append").parquet(self.quality_path)
 

@@ -397,7 +397,7 @@ def raw_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the delta as its raw batch, then append the advanced checkpoint row and return it
     (no row when the mark does not move forward)."""
-    store = _store(spark, tables_dir, "watermark-advance")
+    store = _store(spark, tables_dir, "watermark-advance", raw=False)
     wm = checkpoints.read_checkpoint(store.read_log(spark))["watermark"]
     delta = _conformed(spark, tables_dir).where(F.col("id") > F.lit(wm))
     mark = delta.agg(F.max("id")).first()[0]
@@ -478,6 +478,13 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incremental_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivery in one pass, with the outcome of a replay; one row per delivery."""
+    store = _store(spark, tables_dir, "catch-up")
+    return loads.catch_up(spark, *_feed(spark, tables_dir), store).select(
+        "file_id", "status", "error", "delta_rows", "watermark_before", "watermark_after")
+
+
 def incremental_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every delivery as its own incremental run; returns the run log that the runs wrote, numbered
     in their order."""

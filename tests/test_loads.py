@@ -220,7 +220,8 @@ def test_replay_after_a_reset_loses_and_doubles_nothing(spark, store):
     rows = _rows(store.read_raw(spark).select("id", "file_id", "line_no"))
     loads.reset_checkpoint(spark, store)
     results = loads.replay_deliveries(spark, lines, d, store)
-    assert results[0][0] is None and {r.status for _, r in results[1:]} == {"SUCCESS: No new data"}
+    assert [(f, r.status) for f, r in results] == [(1, "SUCCESS"), (2, "SUCCESS"), (3, "SUCCESS")]
+    assert {r.status for _, r in loads.replay_deliveries(spark, lines, d, store)} == {"SUCCESS: No new data"}
     assert _rows(store.read_raw(spark).select("id", "file_id", "line_no")) == rows
 
 
