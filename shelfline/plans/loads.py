@@ -454,7 +454,13 @@ def _equivalent_sql() -> dict[str, str]:
         f"UNION ALL SELECT {cols} FROM ({with_arrival}) WHERE id <= {mark} AND id NOT IN (SELECT id FROM raw_supply WHERE id IS NOT NULL) "
         "QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1"
     )
-    return {"snapshot": snapshot, "upsert": upsert, "delta": delta, "high_water_mark": hwm, "repair": repair}
+    both = ", ".join(("product_type", "number_of_products_sold", "revenue_generated", "price", "defect_rates"))
+    metrics = (
+        "SELECT product_type, COUNT(*) AS total_orders, CAST(SUM(number_of_products_sold) AS BIGINT) AS total_products_sold, "
+        "SUM(revenue_generated) AS total_revenue, AVG(price) AS avg_price, AVG(defect_rates) AS avg_defect_rate "
+        f"FROM (SELECT {both} FROM raw_supply UNION ALL SELECT {both} FROM ({delta})) GROUP BY product_type"
+    )
+    return {"metrics": metrics, "snapshot": snapshot, "upsert": upsert, "delta": delta, "high_water_mark": hwm, "repair": repair}
 
 
 # Equivalent SQL (DuckDB) of the deterministic load results.
@@ -463,3 +469,4 @@ CLEAN_TABLE_UPSERT_SQL = _equivalent_sql()["upsert"]
 INCREMENTAL_DELTA_SQL = _equivalent_sql()["delta"]
 HIGH_WATER_MARK_SQL = _equivalent_sql()["high_water_mark"]
 RAW_REPAIR_SQL = _equivalent_sql()["repair"]
+METRICS_BY_BATCH_SQL = _equivalent_sql()["metrics"]

@@ -130,6 +130,10 @@ class LoadStore:
     def quality_path(self) -> str:
         return f"{self.root}/analytics/quality_reports"
 
+    def metric_parts_path(self, spark: SparkSession) -> str:
+        """Where the sums of the raw batches lie; a raw table that replaced another has its own."""
+        return f"{self.root}/analytics/metric_parts/{self._current(spark, 'raw')}"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/staging/quarantine"

@@ -16,7 +16,8 @@ from shelfline.contract import CHECKPOINT_SCHEMA, CLEAN_COLUMNS, DEFAULT_SOURCE,
 from shelfline.operators import checkpoints, clean, feed_audit, marts, ordinal, quality, run_metrics
 from shelfline.sources import feed as feed_src
 from shelfline.sources.tables import raw_typed_scan as _raw_typed_scan
-from shelfline.plans import loads, views
+from shelfline.plans import loads, metric_parts, views
+from shelfline.plans.bucketed_clean import BucketedClean
 from shelfline.plans.store import RAW_COLUMNS, LoadStore
 from shelfline.session import fresh_workspace
 from shelfline.sources import jdbc
@@ -445,6 +446,24 @@ def clean_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_clean(spark)
 
 
+def clean_table_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``clean_table_upsert``, with the cleaned table in buckets of which only those of the delta's SKUs are
+    rewritten."""
+    table = BucketedClean(fresh_workspace(spark, "clean-buckets"))
+    table.replace(clean.analytics_clean(_raw(spark, tables_dir)))
+    table.merge(incremental_delta(spark, tables_dir))
+    return table.read(spark)
+
+
+def metrics_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product metrics over raw and the delta appended to it, from the stored sums of each batch."""
+    store = _store(spark, tables_dir, "metric-parts")
+    metric_parts.refresh_metrics(spark, store)
+    store.write_raw_batch(incremental_delta(spark, tables_dir), batch_lo=_watermark(spark, tables_dir))
+    metric_parts.refresh_metrics(spark, store)  # reads the new batch only
+    return metric_parts.read_metrics(spark, store, "product_metrics")
+
+
 def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh from the feed; returns the rebuilt cleaned table. A full refresh replaces
     raw whatever it held, so only the checkpoint log is copied in."""
