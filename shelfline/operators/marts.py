@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.contract import FACT_COLUMNS, NON_NEGATIVE_COLUMNS
-from shelfline.operators.clean import staging_clean
+from shelfline.operators.clean import keep_latest, staging_clean
 from shelfline.operators.ordinal import with_running_total
 
 
@@ -59,6 +59,24 @@ def logistics_metrics(raw: DataFrame) -> DataFrame:
     )
 
 
+def stockout_risk(delivered: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per SKU: units sold a day over the days of the feed, its latest stock and lead time, the days that the stock
+    lasts, and whether that is less than the lead time.
+
+    ``delivered`` has conformed lines with ``arrived_at``. Of lines that share an id the last one of the latest delivery counts, so
+    repeated deliveries add no sales."""
+    lines = keep_latest(delivered.where("id IS NOT NULL"), ["id"], [F.col(c).desc_nulls_last() for c in ("arrived_at", "file_id", "line_no")])
+    micros = 86_400_000_000
+    first, last = accepted.agg(*(F.floor(f(F.unix_micros("arrived_at")) / F.lit(micros)) for f in (F.min, F.max))).first()
+    days = last - first + 1 if last is not None else 1
+    per_sku = lines.where("sku IS NOT NULL").groupBy("sku").agg(
+        (F.sum(F.coalesce("number_of_products_sold", F.lit(0))) / F.lit(days)).alias("daily_units"),
+        F.max_by(F.struct("stock_levels", "lead_times"), "id").alias("_now"))
+    days_left = F.when(F.col("daily_units") > 0, F.col("stock_levels") / F.col("daily_units"))
+    return per_sku.select("sku", "daily_units", "_now.*").withColumn("days_left", days_left).withColumn(
+        "at_risk", F.coalesce(F.col("days_left") < F.col("lead_times"), F.lit(False)))
+
+
 def dim_product(raw: DataFrame) -> DataFrame:
     """Distinct (sku, product_type) pairs; a SKU may appear with several types."""
     return raw.select("sku", "product_type").distinct()

@@ -8,6 +8,8 @@ partial aggregation, never collecting a column or a delivery into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from shelfline.contract import (
     spark_type,
 )
 from shelfline.functions.cells import composed, is_missing_token, is_unparseable
+from shelfline.operators import clean, marts
 from shelfline.sources.feed import accepted_deliveries, is_accepted
 
 # Issue texts of the quality report, as the load monitoring expects them.
@@ -245,6 +248,11 @@ def _stack(columns: list[str], values: list[str], names: tuple[str, ...]) -> str
     return f"stack({len(columns)}, {parts}) AS ({', '.join(names)})"
 
 
+def unpivoted(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per cell of ``columns``: column_name and value."""
+    return rows.selectExpr(_stack(columns, ["`{c}`"], ("column_name", "value")))
+
+
 def missing_token_profile(feed: DataFrame, columns: list[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Per column and missing token (a true null being the null token): cells equal to it.
     Cells are unpivoted, filtered to tokens and nulls, and counted with partial aggregation."""
@@ -272,7 +280,7 @@ def spelling_variants(conformed: DataFrame, columns: list[str] = TEXT_COLUMNS) -
     """Names delivered in several spellings, which differ only in case, outer spaces or the Unicode
     form of accents: each spelling with its rows and the one to use (the most frequent; of equally
     frequent ones the smallest). Cells are counted first, so that only distinct spellings are compared."""
-    cells = conformed.selectExpr(_stack(columns, ["`{c}`"], ("column_name", "value"))).where("value IS NOT NULL")
+    cells = unpivoted(conformed, columns).where("value IS NOT NULL")
     counted = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     name = Window.partitionBy("column_name", "_name")
     return (
@@ -284,6 +292,31 @@ def spelling_variants(conformed: DataFrame, columns: list[str] = TEXT_COLUMNS) -
     )
 
 
+def layer_checks(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The checks of each layer after a load, with the rows or SKUs that they look at and those that fail. A
+    check over nothing passes."""
+    def count(flag: Column) -> Column:
+        return F.coalesce(F.count_if(flag), F.lit(0))
+
+    keys = raw.select(F.coalesce("sku", F.lit("UNKNOWN")).alias("sku")).distinct()
+    types = marts.dim_product(raw).where("sku IS NOT NULL").groupBy("sku").agg(F.count("product_type").alias("types"))
+    negative = F.least(*[F.coalesce(c, F.lit(0.0)) for c in ("price", "shipping_costs", "manufacturing_costs")]) < 0
+    checks = [
+        ("raw", "unique_id", raw.groupBy("id").agg(F.count(F.lit(1)).alias("n")), F.sum("n"), F.sum(F.col("n") - 1)),
+        ("raw", "filled_sku", raw, F.count(F.lit(1)), count(F.col("sku").isNull())),
+        ("staging", "no_negatives", clean.staging_clean(raw), F.count(F.lit(1)), count(negative)),
+        ("analytics", "one_type_per_sku", types, F.count(F.lit(1)), count(F.col("types") > 1)),
+        ("analytics", "clean_from_raw", cleaned.join(raw.select("id", F.lit(True).alias("_there")).distinct(), "id", "left"),
+         F.count(F.lit(1)), count(F.col("_there").isNull())),
+        ("analytics", "clean_complete", keys.join(cleaned.select("sku", F.lit(True).alias("_there")).distinct(), "sku", "left"),
+         F.count(F.lit(1)), count(F.col("_there").isNull())),
+    ]
+    found = [rows.agg(F.coalesce(checked, F.lit(0)).alias("checked"), F.coalesce(failed, F.lit(0)).alias("failed"))
+             .select(F.lit(layer).alias("layer"), F.lit(name).alias("check_name"), "checked", "failed", (F.col("failed") == 0).alias("passed"))
+             for layer, name, rows, checked, failed in checks]
+    return reduce(DataFrame.unionAll, found)
+
+
 def quarantine_reasons(columns: list[str] = NUMERIC_COLUMNS) -> Column:
     """Reasons a delivered line cannot load: 'bad:<column>' per unparseable numeric cell in
     contract order, then 'no_sku' when the SKU is null or a missing token."""

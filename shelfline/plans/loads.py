@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfline.contract import CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
 from shelfline.operators import checkpoints, clean, history, quality
 from shelfline.operators.delivery_steps import marks_by_delivery
+from shelfline.operators.delivery_summaries import SUMMARY_SCHEMA, summaries
 from shelfline.operators.quality import utc_day
 from shelfline.plans.store import DELTA, FULL, LoadStore, read_or_empty
 from shelfline.sources import feed as feed_src
@@ -399,6 +400,17 @@ def extend_product_history(spark: SparkSession, lines: DataFrame, deliveries: Da
     store.write_history(history.extend_history(store.read_history(spark), records))
 
 
+def summarise_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore) -> DataFrame:
+    """Store a summary of each accepted delivery that has none yet, reading only their lines, and return all
+    stored summaries."""
+    known = read_or_empty(spark, store.summaries_path, SUMMARY_SCHEMA)
+    fresh = deliveries.join(known.select("file_id"), "file_id", "left_anti").checkpoint(eager=True)
+    if not fresh.isEmpty():
+        found = summaries(feed_src.feed_ingest(lines, fresh), feed_src.accepted_deliveries(fresh))
+        found.select(*SUMMARY_SCHEMA.fieldNames()).write.mode("append").parquet(store.summaries_path)
+    return read_or_empty(spark, store.summaries_path, SUMMARY_SCHEMA)
+
+
 def quarantine_load(spark: SparkSession, accepted_lines: DataFrame, store: LoadStore) -> int:
     """Write quarantined lines with their reasons, then load only the other lines into raw as a
     full batch. Both outputs come from one tagging projection; returns the loaded row count."""

@@ -10,6 +10,8 @@
 - ``control/watermarks``: the append-only checkpoint log.
 - ``analytics/pipeline_runs``: one audit record per load run, append-only.
 - ``analytics/quality_reports``: quality reports kept by the loads.
+- ``analytics/delivery_summaries``: sketches of each delivery's SKUs and numbers, append-only.
+- ``analytics/metric_parts``: sums of each raw batch, from which the metrics are made.
 - ``staging/quarantine``: delivered lines that cannot load, with their reasons.
 
 There is no UPDATE or MERGE on plain Parquet; state changes are appends or partition
@@ -130,6 +132,10 @@ class LoadStore:
     def quality_path(self) -> str:
         return f"{self.root}/analytics/quality_reports"
 
+    @property
+    def summaries_path(self) -> str:
+        return f"{self.root}/analytics/delivery_summaries"
+
     def metric_parts_path(self, spark: SparkSession) -> str:
         """Where the sums of the raw batches lie; a raw table that replaced another has its own."""
         return f"{self.root}/analytics/metric_parts/{self._current(spark, 'raw')}"

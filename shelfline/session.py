@@ -25,14 +25,15 @@ RECOMMENDED_CONF = {
 
 
 # Settings for large inputs on a cluster: read splits and shuffle partitions of a few hundred MB,
-# adaptive coalescing and skew splitting, and a broadcast threshold that lets the one-row-per-
-# delivery side of the feed join be broadcast when its measured size allows.
+# adaptive coalescing and skew splitting, a broadcast threshold that lets the one-row-per-
+# delivery side of the feed join be broadcast when its measured size allows, and streaming state on disk.
 CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

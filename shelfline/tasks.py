@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.contract import CHECKPOINT_SCHEMA, CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
-from shelfline.operators import checkpoints, clean, feed_audit, marts, ordinal, quality, run_metrics
+from shelfline.operators import (
+    checkpoints,
+    clean,
+    delivery_summaries,
+    dependencies,
+    feed_audit,
+    marts,
+    ordinal,
+    quality,
+    run_metrics,
+)
+from shelfline.operators import name_typos as typos
 from shelfline.sources import feed as feed_src
 from shelfline.sources.tables import raw_typed_scan as _raw_typed_scan
 from shelfline.plans import loads, metric_parts, views
@@ -232,6 +243,27 @@ def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.spelling_variants(_conformed(spark, tables_dir))
 
 
+def layer_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six checks of the raw, staging and analytics layers, with what they looked at and what failed."""
+    return quality.layer_checks(_raw(spark, tables_dir), read_table(spark, tables_dir, "clean_supply"))
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of up to three text columns of raw that determine another one, with the exceptions."""
+    return dependencies.column_dependencies(_raw(spark, tables_dir))
+
+
+def name_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs, suppliers and locations one or two characters away from another one."""
+    return typos.name_typos(_conformed(spark, tables_dir))
+
+
+def stockout_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs with their sales a day and how long their stock lasts against their lead time."""
+    _, deliveries = _feed(spark, tables_dir)
+    return marts.stockout_risk(_conformed(spark, tables_dir, ["arrived_at"]), feed_src.accepted_deliveries(deliveries))
+
+
 # Delivery audits and ordinals.
 
 def row_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,6 +552,21 @@ def raw_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_raw(spark).select(*CLEAN_COLUMNS)
 
 
+def _summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = LoadStore(fresh_workspace(spark, "delivery-summaries"))
+    return loads.summarise_deliveries(spark, *_feed(spark, tables_dir), store)
+
+
+def sku_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs that stayed, came and went between any two months, from stored summaries of the deliveries."""
+    return delivery_summaries.sku_turnover(_summaries(spark, tables_dir))
+
+
+def numeric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each numeric column of a delivery lies from all earlier ones, from stored summaries."""
+    return delivery_summaries.numeric_drift(_summaries(spark, tables_dir))
+
+
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated versions of each SKU's product type, supplier and location over all deliveries."""
     store = LoadStore(fresh_workspace(spark, "product-history"))
