@@ -87,6 +87,7 @@ def is_unparseable(c: str | Column, data_type: T.DataType) -> Column:
 @F.arrow_udf(T.StringType())
 def composed(text: pa.Array) -> pa.Array:
     """Text in composed Unicode form (NFC), for which Spark has no function. Meant for distinct values."""
-    import pyarrow.compute as pc
+    from unicodedata import normalize
 
-    return pc.utf8_normalize(text, "NFC")
+    # Arrow's own function leaves accents apart in some versions, whatever form is asked for.
+    return pa.array([None if t is None else normalize("NFC", t) for t in text.to_pylist()], pa.string())

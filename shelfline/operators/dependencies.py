@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,9 @@ def column_dependencies(raw: DataFrame, columns: list[str] = TEXT_COLUMNS, large
     at, if a part of it already determines the column. Rows are first reduced to distinct combinations of all
     columns; each size of set is then one aggregation over those."""
     checkpoint_root(raw.sparkSession)
-    rows = raw.select("id", *columns).distinct().groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    # From here on a hash stands for each value, as only equality counts.
+    rows = raw.select("id", *(F.xxhash64(c).alias(c) for c in columns)).distinct()
+    rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     found: list[tuple[list[str], str, int, int]] = []
     for size in range(1, largest + 1):
         known = [(set(s), c) for s, c, _, _ in found]
@@ -42,11 +43,14 @@ def _exceptions(rows: DataFrame, columns: list[str], asked: list[tuple[tuple[str
     counted = rows.groupingSets([[F.col(c) for c in g] for g in groups], *columns).agg(F.grouping_id().alias("gid"), F.sum("n").alias("n"))
     bit = {c: 1 << (len(columns) - 1 - i) for i, c in enumerate(columns)}
     gid = {g: sum(bit[c] for c in columns if c not in g) for g in groups}
-    wanted = {}
-    for number, (s, c) in enumerate(asked):
-        wanted.setdefault(gid[tuple(sorted({*s, c}))], []).append((number, s))
-    keys = reduce(lambda case, item: case.when(F.col("gid") == item[0], F.array(*[
-        F.struct(F.lit(number).alias("pair"), F.array(*s).alias("key")) for number, s in item[1]])), wanted.items(), F)
-    groups_of = counted.select("n", F.inline(keys)).groupBy("pair", "key").agg(F.sum("n").alias("n"), F.max("n").alias("top")).where("n > 1")
+    # A row for each pair, with the places of its determinants among the columns; pairs are few.
+    size = len(asked[0][0])
+    places = [f"key{i}" for i in range(size)]
+    pairs = rows.sparkSession.createDataFrame(
+        [(gid[tuple(sorted({*s, c}))], number, *(columns.index(d) for d in s)) for number, (s, c) in enumerate(asked)],
+        "gid bigint, pair int, " + ", ".join(f"{k} int" for k in places))
+    values = counted.select("gid", "n", F.array(*columns).alias("values")).join(F.broadcast(pairs), "gid")
+    groups_of = values.select("n", "pair", *(F.get("values", F.col(k)).alias(k) for k in places)).groupBy("pair", *places).agg(
+        F.sum("n").alias("n"), F.max("n").alias("top")).where("n > 1")
     sums = groups_of.groupBy("pair").agg(F.sum("n").alias("rows"), F.sum(F.col("n") - F.col("top")).alias("exceptions"))
     return [(list(asked[r.pair][0]), asked[r.pair][1], r["rows"], r.exceptions) for r in sums.collect() if r.exceptions <= tolerance * r["rows"]]

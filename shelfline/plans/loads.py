@@ -13,10 +13,10 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.contract import CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
+from shelfline.contract import BUSINESS_COLUMNS, CLEAN_COLUMNS, DEFAULT_SOURCE, RUN_RECORD_SCHEMA
 from shelfline.operators import checkpoints, clean, history, quality
 from shelfline.operators.delivery_steps import marks_by_delivery
 from shelfline.operators.delivery_summaries import SUMMARY_SCHEMA, summaries
@@ -393,6 +393,65 @@ def repair_raw(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, sto
     _rebuild_clean(spark, store)
 
 
+def load_changes(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore,
+                 source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Load new and changed rows from all accepted deliveries, late ones included, and return for each delivery how many
+    of its ids were new, changed and unchanged when it was applied in order of arrival.
+
+    Of an id's lines in one delivery the last counts, of its stored rows the last written one. The delivery's
+    values replace the stored ones where any differs. All records of an id meet in one small group, so deliveries
+    need not be applied one by one. Raw is replaced by a table with one row per id, plus the rows without an id; rows
+    whose values stay keep their batch and write time. Then the cleaned table follows and the checkpoint rises
+    to the largest loaded id, if that is above it."""
+    raw = store.read_raw(spark, "load_kind")
+    stored = clean.keep_latest(raw.where("id IS NOT NULL"), ["id"], [F.col(c).desc_nulls_last() for c in ("inserted_at", "batch_lo", "file_id", "line_no")])
+    delivered = clean.keep_latest(feed_src.feed_ingest(lines, deliveries, ["arrived_at"]).where("id IS NOT NULL"), ["file_id", "id"],
+                                  [F.col("line_no").desc_nulls_last()])
+    delivered = delivered.withColumns({"_order": F.struct(F.lit(1).alias("step"), "arrived_at", "file_id"), "batch_lo": F.lit(0).cast("bigint"),
+                                       "inserted_at": F.current_timestamp(), "load_kind": F.lit(FULL)}).drop("arrived_at")
+    none = F.struct(F.lit(0).alias("step"), F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("bigint").alias("file_id"))
+    values = F.struct(*BUSINESS_COLUMNS)
+    records = stored.withColumn("_order", none).unionByName(delivered).withColumn("_values", values)
+    by_id = Window.partitionBy("id").orderBy("_order")
+    steps = records.withColumns({"_before": F.lag("_values").over(by_id), "_last": F.lead("id").over(by_id).isNull()}).checkpoint(eager=True)
+
+    change = F.when(F.col("_before").isNull(), "new").when(~F.col("_before").eqNullSafe(F.col("_values")), "changed").otherwise("unchanged")
+    counts = steps.where("_order.step = 1").groupBy("file_id").agg(*(F.count_if(change == c).alias(f"{c}_ids") for c in ("new", "changed", "unchanged")))
+    result = feed_src.accepted_deliveries(deliveries).join(counts, "file_id", "left").select(
+        "file_id", *(F.coalesce(f"{c}_ids", F.lit(0)).alias(f"{c}_ids") for c in ("new", "changed", "unchanged"))).checkpoint(eager=True)
+
+    first = steps.where("_order.step = 0")
+    last = steps.where("_last AND _order.step = 1")
+    same = first.join(last.select(F.col("id").alias("_id"), F.col("_values").alias("_now")), F.col("id") == F.col("_id"), "left")
+    kept = same.where(F.col("_id").isNull() | F.col("_now").eqNullSafe(F.col("_values"))).select(*raw.columns)
+    replaced = last.join(kept.select("id"), "id", "left_anti").select(*raw.columns)
+    store.seed_raw(kept.unionByName(replaced).unionByName(raw.where("id IS NULL")))
+    _rebuild_clean(spark, store)
+    row = checkpoints.advance_row(spark, store.read_log(spark), last.agg(F.max("id")).first()[0], source)
+    if row is not None:
+        store.append_log(row)
+    return result
+
+
+def recall_file(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore, file_name: str) -> DataFrame:
+    """Take back a delivered file: every id that its deliveries hold leaves raw, and the SKUs whose cleaned row came from
+    one fall back to their latest remaining record. Returns these SKUs with the removed and the restored id (null if
+    nothing is left of the SKU).
+
+    The checkpoint stays, so later increments do not bring the file back. Both tables are replaced by new versions;
+    a recall that breaks off is simply run again."""
+    named = deliveries.where(F.col("file_name") == F.lit(file_name))
+    ids = lines.join(feed_src.accepted_deliveries(named), "file_id").select("id").distinct().checkpoint(eager=True)
+    raw, cleaned = store.read_raw(spark, "load_kind"), store.read_clean(spark)
+    left = raw.join(ids, "id", "left_anti")
+    removed = cleaned.join(ids, "id", "left_semi").select("sku", F.col("id").alias("recalled_id")).checkpoint(eager=True)
+    affected = clean.fill_text(left).join(removed, "sku", "left_semi")
+    restored = clean.analytics_clean(affected).checkpoint(eager=True)
+    store.seed_raw(left)
+    store.write_clean(cleaned.join(removed, "sku", "left_anti").unionByName(restored))
+    return removed.join(restored.select("sku", F.col("id").alias("restored_id")), "sku", "left")
+
+
 def extend_product_history(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore) -> None:
     """Apply deliveries to the stored product history. Applying them one by one in order of arrival, or
     again, gives the same history."""

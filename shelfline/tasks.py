@@ -567,6 +567,25 @@ def numeric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_summaries.numeric_drift(_summaries(spark, tables_dir))
 
 
+def changed_rows_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new and changed rows from every delivery; their numbers by delivery."""
+    return loads.load_changes(spark, *_feed(spark, tables_dir), _store(spark, tables_dir, "changed-rows"))
+
+
+def delivery_recall(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+    """Take a delivered file back after a finished load, by default the one with the largest id; the SKUs that
+    fall back to an earlier record."""
+    store = _store(spark, tables_dir, "recall")
+    lines, deliveries = _feed(spark, tables_dir)
+    store.write_raw_batch(incremental_delta(spark, tables_dir), batch_lo=_watermark(spark, tables_dir))
+    store.write_clean(clean.analytics_clean(store.read_raw(spark)))
+    if file_name is None:
+        accepted = deliveries.where(feed_src.is_accepted(F.col("headers"))).select("file_id", "file_name")
+        last = lines.where("id IS NOT NULL").join(accepted, "file_id").orderBy(F.desc("id"), "file_name").select("file_name").first()
+        file_name = last["file_name"] if last else ""
+    return loads.recall_file(spark, lines, deliveries, store, file_name)
+
+
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated versions of each SKU's product type, supplier and location over all deliveries."""
     store = LoadStore(fresh_workspace(spark, "product-history"))

@@ -69,3 +69,10 @@ def test_line_breaks_and_extreme_exponents_are_no_whole_numbers(spark):
     rows = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r.n for r in rows.select(parse_number("c", T.LongType()).alias("n")).collect()]
     assert got == [None, None, None, 0, 12]
+
+
+def test_accents_are_composed(spark):
+    from shelfline.functions.cells import composed
+
+    rows = spark.createDataFrame([("e\u0301",), ("\u00e9",), (None,)], "t string")
+    assert {r[0] for r in rows.select(composed("t")).collect()} == {"\u00e9", None}
