@@ -59,11 +59,3 @@ def sized(side: DataFrame, rows: int | None = None) -> DataFrame:
     otherwise as it is, so that Spark shuffles both sides and splits skewed keys."""
     rows = side.count() if rows is None else rows
     return F.broadcast(side) if rows <= BROADCAST_ROWS else side
-
-
-def without_dropped(docs: DataFrame, decisions: DataFrame, keep: str) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` has at least one decision to keep. Only the dropped ids
-    are joined; a null id, and an id that was kept once and dropped once, stays."""
-    gone = stored(decisions.groupBy(F.col("doc_id").alias("_gone"))
-                  .agg(F.max(F.col(keep)).alias("_keep")).filter("NOT _keep").select("_gone"))
-    return docs.join(sized(gone), docs["doc_id"] == F.col("_gone"), "left_anti")

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import documents, sized, stored, values, without_dropped
+from shelfline.llm.common import documents, sized, stored, values
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Fingerprints that one merged filter holds on average.
@@ -160,14 +160,15 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text another one with a larger doc_id repeats."""
-    return without_dropped(docs, duplicate_groups(docs), "kept")
-
-
-DUPLICATES_SQL = """
-SELECT doc_id, MAX(doc_id) OVER same AS keep_id, COUNT(*) OVER same AS group_size,
-       doc_id = MAX(doc_id) OVER same AS kept, sha256(folded) AS text_sha256
-FROM (SELECT doc_id, translate(COALESCE(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
-      FROM documents)
-WINDOW same AS (PARTITION BY folded)
-"""
+    """One row for each text: that with the largest doc_id, null last. Rows that share an id are told apart by
+    their text, and of rows that are equal in both any one stays."""
+    folded = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
+    own = fingerprint(F.unhex(F.sha2(folded.cast("binary"), 256)))
+    prints = stored(docs.select(own.alias("fp")))
+    repeated = stored(repeated_fingerprints(prints, prints.count()).select(F.col("fp").alias("_again")))
+    alone = docs.join(sized(repeated), own == F.col("_again"), "left_anti")
+    # Byte verification: equal texts, and not equal fingerprints, make a group.
+    suspects = docs.join(sized(repeated), own == F.col("_again"), "left_semi")
+    newest = Window.partitionBy(folded).orderBy(docs["doc_id"].desc_nulls_last())
+    chosen = suspects.withColumn("_place", F.row_number().over(newest)).filter("_place = 1").drop("_place")
+    return alone.unionByName(chosen)

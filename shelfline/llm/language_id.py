@@ -225,11 +225,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go.
+    """Documents whose language can be told, with the predicted one where they have none; texts that are null or
+    have no letter go.
 
     The model is fitted on the documents' own labels, without the held-out quarter."""
     model = fit(docs.select("doc_id", "text", "lang").filter(~held_out(F.col("doc_id"), 4, 2)))
-    answer = predict(docs.sparkSession, model, F.col("text"))
     if not model.languages:  # nothing to learn from, so nothing to reject by but the letters
         return docs.filter(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return docs.filter(answer["lang_pred"] != UNKNOWN)
+    answered = docs.withColumn("_answer", predict(docs.sparkSession, model, F.col("text"))).filter(F.col("_answer.lang_pred") != UNKNOWN)
+    return answered.withColumn("lang", F.coalesce("lang", "_answer.lang_pred")).drop("_answer")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import documents, sized, stored, without_dropped
+from shelfline.llm.common import documents, sized, stored
 from shelfline.llm.components import components, with_root
 
 SHINGLE_WORDS = 3
@@ -184,20 +184,30 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, distanc
     doc_id reachable over links, itself included. Null ids are never the smallest; a group of null
     ids alone has a null component."""
     hashed = stored(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fp")))
-    distinct = stored(hashed.groupBy("fp").agg(F.min("doc_id").alias("least")))
-    rooted = with_root(distinct, "fp", components(linked_fingerprints(distinct, distance)))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = stored(rooted.select("fp", "root").join(least, "root").select(F.col("fp").alias("_fp"), "component_id"))
+    named = _smallest(hashed, F.col("doc_id"), distance).withColumnRenamed("smallest", "component_id")
     return hashed.join(sized(named), F.col("fp") == F.col("_fp")).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _smallest(hashed: DataFrame, value: Column, distance: int) -> DataFrame:
+    """For every fingerprint (``_fp``) the ``smallest`` value of the rows in its group."""
+    distinct = stored(hashed.groupBy("fp").agg(F.min(value).alias("least")))
+    rooted = with_root(distinct, "fp", components(linked_fingerprints(distinct, distance)))
+    least = rooted.groupBy("root").agg(F.min("least").alias("smallest"))
+    return stored(rooted.select("fp", "root").join(least, "root").select(F.col("fp").alias("_fp"), "smallest"))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicate_groups(documents(spark, tables_dir))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those near another one of their group with a smaller doc_id."""
-    groups = near_duplicate_groups(docs).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return without_dropped(docs, groups, "kept")
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """One document of each group of near duplicates: that with the smallest doc_id, null last; of several with
+    that id the one with the smallest text hash. Rows that are equal in both count as one document."""
+    hashed = stored(docs.select("doc_id", F.xxhash64("text").alias("same"), simhash(F.col("text"), shingle).alias("fp")))
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "same")
+    chosen = _smallest(hashed, order, distance)
+    gone = stored(hashed.join(sized(chosen), F.col("fp") == F.col("_fp")).filter(order != F.col("smallest"))
+                  .select(F.col("doc_id").alias("_gone"), F.col("same").alias("_same")).distinct())
+    return docs.join(sized(gone), docs["doc_id"].eqNullSafe(F.col("_gone")) & (F.xxhash64(docs["text"]) == F.col("_same")), "left_anti")
