@@ -232,5 +232,7 @@ def identified(docs: DataFrame) -> DataFrame:
     model = fit(docs.select("doc_id", "text", "lang").filter(~held_out(F.col("doc_id"), 4, 2)))
     if not model.languages:  # nothing to learn from, so nothing to reject by but the letters
         return docs.filter(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    answered = docs.withColumn("_answer", predict(docs.sparkSession, model, F.col("text"))).filter(F.col("_answer.lang_pred") != UNKNOWN)
+    # A text without an answer explodes into no row, so that each text is scored once and not again to filter by.
+    answer = F.filter(F.array(predict(docs.sparkSession, model, F.col("text"))), lambda a: a["lang_pred"] != UNKNOWN)
+    answered = docs.withColumn("_answer", F.explode(answer))
     return answered.withColumn("lang", F.coalesce("lang", "_answer.lang_pred")).drop("_answer")
