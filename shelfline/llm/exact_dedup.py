@@ -163,7 +163,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """One row for each text: that with the largest doc_id, null last. Rows that share an id are told apart by
     their text, and of rows that are equal in both any one stays."""
     folded = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    own = fingerprint(F.unhex(F.sha2(folded.cast("binary"), 256)))
+    own = fingerprint(text_hash(F.col("text")))
     prints = stored(docs.select(own.alias("fp")))
     repeated = stored(repeated_fingerprints(prints, prints.count()).select(F.col("fp").alias("_again")))
     alone = docs.join(sized(repeated), own == F.col("_again"), "left_anti")
