@@ -16,6 +16,7 @@ from shelfline.contract import CHECKPOINT_SCHEMA, CLEAN_COLUMNS, DEFAULT_SOURCE,
 from shelfline.operators import (
     checkpoints,
     clean,
+    clustering,
     delivery_summaries,
     dependencies,
     feed_audit,
@@ -586,6 +587,14 @@ def delivery_recall(spark: SparkSession, tables_dir: str, file_name: str | None
     return loads.recall_file(spark, lines, deliveries, store, file_name)
 
 
+def raw_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw written so that lookups by id and by SKU both skip files, and read back."""
+    path = f"{fresh_workspace(spark, 'raw-clustered')}/raw"
+    raw = _raw(spark, tables_dir)
+    clustering.clustered(raw, ["id", "sku"]).write.parquet(path)
+    return spark.read.schema(raw.schema).parquet(path)
+
+
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated versions of each SKU's product type, supplier and location over all deliveries."""
     store = LoadStore(fresh_workspace(spark, "product-history"))
