@@ -1,8 +1,9 @@
 """License scans as an exact set-similarity join of text blocks with license templates, with
 DataFrame functions only.
 
-Texts are cut into overlapping blocks of words. A block meets a template when it contains at
-least the template's share of its distinct words. The tokens of all templates are ordered by how often
+A text meets a template when some run of its words, twice as long as a step, contains at least the
+template's share of its distinct words. Wherever such a run starts, it lies whole in the block that starts at
+the last full step before it and is three steps long, so the join looks at blocks. The tokens of all templates are ordered by how often
 the corpus has them, rarest first, and the join uses that order:
 
 - prefix filter: a block that meets a template has one of the template's rarest words; the others
@@ -11,7 +12,7 @@ the corpus has them, rarest first, and the join uses that order:
 - positional filter: what can still follow the first shared word, in the template and in the
   block, must be enough.
 
-Pairs that pass are counted out in full. Phrases are templates that must be contained whole;
+Pairs that pass are counted out in full, for every run that starts in the block's first step. Phrases are templates that must be contained whole;
 their places are then the starts where their words stand in a row.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.common import documents, stored
 from shelfline.llm.exact_dedup import LOWER, UPPER
 
-# A block has two steps of words, so every run of up to STEP + 1 words lies whole in one block.
+# Words in a step, unless a template is longer, which then sets it.
 STEP = 32
 
 # License names that are looked for word by word.
@@ -64,8 +65,6 @@ def templates(phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTIC
               containment: float = CONTAINMENT) -> list[Template]:
     out = [Template(tuple(t.split()), label, True, len(set(t.split()))) for t, label in phrases.items()]
     out += [Template(tuple(t.split()), label, False, ceil(containment * len(set(t.split())))) for t, label in notices.items()]
-    if long := [" ".join(t.words) for t in out if len(t.words) > STEP + 1]:
-        raise ValueError(f"longer than {STEP + 1} words: {long}")
     return out
 
 
@@ -94,13 +93,14 @@ def license_findings(docs: DataFrame, wanted: list[Template] | None = None) -> D
     rank = token_order(docs, tokens)
     ordered = [sorted(rank[w] for w in set(t.words)) for t in wanted]
     prefixes = [r[: len(r) - t.needed + 1] for r, t in zip(ordered, wanted)]
+    step = max([STEP, *(len(t.words) for t in wanted)])
     rare = sorted(t for t in tokens if any(rank[t] in p for p in prefixes))
 
     # Candidate blocks: those with a prefix token.
     words = docs.select("doc_id", license_words(F.col("text")).alias("words"))
-    hits = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), F.floor(i / STEP).cast("int"))))
-    numbers = F.array_distinct(F.flatten(F.transform(F.array_distinct(hits), lambda b: F.array(b, F.greatest(b - 1, F.lit(0))))))
-    blocks = F.transform(numbers, lambda b: F.struct(b.alias("block"), F.slice("words", b * STEP + 1, 2 * STEP).alias("words")))
+    hits = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), F.floor(i / step).cast("int"))))
+    numbers = F.array_distinct(F.flatten(F.transform(F.array_distinct(hits), lambda b: F.array(*[F.greatest(b - k, F.lit(0)) for k in range(3)]))))
+    blocks = F.transform(numbers, lambda b: F.struct(b.alias("block"), F.slice("words", b * step + 1, 3 * step).alias("words")))
     none = F.expr("CAST(array() AS array<struct<block: int, words: array<string>>>)")
     scanned = stored(words.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
@@ -121,11 +121,15 @@ def license_findings(docs: DataFrame, wanted: list[Template] | None = None) -> D
     # A pair that shares several prefix tokens is counted out at the first one only.
     met = pairs.filter(F.size("known") >= F.col("needed")).filter((F.size(shared) >= F.col("needed")) & (possible >= F.col("needed"))
                                                                   & (F.element_at(shared, 1) == F.col("rank")))
+    # The most words of the template in any run that starts in the block's first step.
+    runs = F.sequence(F.lit(0), F.least(F.lit(step), F.size("words")) - 1)
+    met = met.withColumn("most", F.array_max(F.transform(runs, lambda i: F.size(
+        F.array_intersect(F.slice("words", i + 1, 2 * step), "template_words"))))).filter(F.col("most") >= F.col("needed"))
     length = F.size("template_words")
-    starts = F.filter(F.sequence(F.lit(0), F.least(F.lit(STEP - 1), F.size("words") - length)),
+    starts = F.filter(F.sequence(F.lit(0), F.least(F.lit(step - 1), F.size("words") - length)),
                       lambda i: F.slice("words", i + 1, length) == F.col("template_words"))
-    starts = F.when(F.col("phrase") & (F.size("words") >= length), F.transform(starts, lambda i: (F.col("block") * STEP + i).cast("long")))
-    found = met.select("row", F.struct("label", "phrase", (F.size(shared) / F.size("template_ranks")).alias("containment"), "block",
+    starts = F.when(F.col("phrase") & (F.size("words") >= length), F.transform(starts, lambda i: (F.col("block") * step + i).cast("long")))
+    found = met.select("row", F.struct("label", "phrase", (F.col("most") / F.size("template_ranks")).alias("containment"), "block",
                                        F.coalesce(starts, F.expr("CAST(array() AS array<bigint>)")).alias("starts")).alias("finding"))
     found = found.filter(~F.col("finding.phrase") | (F.size("finding.starts") > 0))
     # A text has at most as many findings as blocks times templates.

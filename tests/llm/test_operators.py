@@ -158,6 +158,25 @@ def test_license_notice_is_found_at_its_containment_only(spark):
     assert {k: set(v) for k, v in got.items()} == {0: {"mit"}, 3: {"mit"}, 4: set()}
 
 
+def test_license_notices_are_found_wherever_they_stand(spark):
+    # Made-up texts: a license sentence with other words in between, at any place, and a long template.
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software".split()
+    long = [f"clause{k}" for k in range(90)]
+    wanted = licenses.templates(notices={" ".join(notice): "mit", " ".join(long): "long"})
+    step, spread = 90, [w for word in notice for w in (word, *["between"] * 8)]
+    texts = {k: ["word"] * k + spread + ["word"] * 50 for k in range(0, 200, 13)}
+    texts |= {500 + k: ["word"] * k + long[:75 - k % 2 * 5] + ["word"] * 30 for k in range(0, 100, 9)}
+    texts |= {900: [w for word in notice for w in (word, *["between"] * 24)]}  # too far apart
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    for r in licenses.license_findings(docs, wanted).collect():
+        want = set()
+        for t in wanted:
+            most = max(len(set(texts[r.doc_id][i:i + 2 * step]) & set(t.words)) for i in range(len(texts[r.doc_id])))
+            want |= {t.label} if most >= t.needed and not t.phrase else set()
+        assert {f.label for f in r.findings} == want
+        assert (want == {"mit"}) == (r.doc_id < 500)
+
+
 def test_language_model_counts_and_sums(docs, texts):
     from pyspark.sql import functions as F
 
