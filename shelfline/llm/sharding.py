@@ -57,6 +57,21 @@ def shard_of(sizes: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     return out.select(*sizes.columns, F.col("shard.prefix").alias("shard"), F.col("shard.shard_bytes").alias("shard_bytes"))
 
 
+def sharded(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+    """The documents with their own columns and ``shard_prefix``, the hash bits that name their shard. Null text has no
+    bytes, but its row has a shard like any other."""
+    own = F.xxhash64(docs["doc_id"], docs["text"])
+    sizes = stored(docs.select(own.alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")))
+    placed = stored(shard_of(sizes, limit).select(F.col("hash").alias("_hash"), F.col("shard").alias("shard_prefix")).distinct())
+    return docs.join(sized(placed), own == F.col("_hash")).drop("_hash")
+
+
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
+    """Write the documents into one folder for each shard, ``path``/shard_prefix=<bits>. A shard is written by one
+    task, which holds at most a shard's bytes at a time."""
+    sharded(docs, limit).repartition("shard_prefix").write.partitionBy("shard_prefix").parquet(path)
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, by the bytes of its text. Null text has none."""
     sizes = stored(documents(spark, tables_dir).select(

@@ -13,6 +13,7 @@ from shelfline.llm import (
     order_minhash,
     packing,
     repeated_passages,
+    sharding,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -31,6 +32,7 @@ FILTERS = {
     "groups": near_dedup.one_of_each_group,
     "mix": mixing.mixed,
     "batches": packing.training_batches,
+    "shards": sharding.sharded,
 }
 
 

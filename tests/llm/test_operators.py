@@ -305,6 +305,25 @@ def test_sharding_splits_only_large_shards(spark):
         assert sum(n for s, n in held.items() if s.startswith(shard[:-1])) > 2000
 
 
+@pytest.mark.parametrize("spare", [1, 5])
+def test_written_shards_equal_splits_one_by_one(spark, tmp_path, monkeypatch, spare):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(sharding, "_SPARE_BITS", spare)  # with one spare bit, large cells need more rounds
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") * F.col("id") % 97).cast("int")).alias("text"))
+    sharding.write_shards(docs, str(tmp_path / "shards"), 300)
+    # Read as text: a prefix may start with zeros.
+    got = spark.read.schema("doc_id long, text string, shard_prefix string").parquet(str(tmp_path / "shards")).collect()
+    bits = {r.doc_id: f"{r.h % (1 << 64):064b}" for r in docs.select("doc_id", F.xxhash64("doc_id", "text").alias("h")).collect()}
+    size = {r.doc_id: len(r.text.encode()) for r in got}
+    for r in got:
+        prefix = ""
+        while sum(size[i] for i, b in bits.items() if b.startswith(prefix)) > 300:
+            prefix += bits[r.doc_id][len(prefix)]
+        assert r.shard_prefix == prefix
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(map(tuple, docs.collect()))
+
+
 def test_languages_on_held_out_texts(spark):
     # Invented words from different letters stand for three languages.
     draw = random.Random(6)
