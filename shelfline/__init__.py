@@ -9,3 +9,10 @@ Sub-packages:
 - ``streaming``: the same loads and reports over deliveries read as a stream.
 - ``tasks``: named entry points that take a session and a folder of tables.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks travel to the executors by value, which then need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
