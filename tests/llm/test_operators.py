@@ -121,21 +121,53 @@ def test_fingerprint_index_links_all_close_pairs(spark, distance):
     assert groups(got) == groups([p for p in combinations(codes, 2) if (p[0] ^ p[1]).bit_count() <= distance])
 
 
-def test_repeated_passages(docs, texts):
-    first, gone = {}, 0
+def words_that_stay(texts, length):
+    """For each document its words without those in a window that an earlier one has."""
+    first, stay = {}, {}
     for i, t in texts.items():
         w = words(t)
-        for k in range(len(w) - 12):
-            first.setdefault(tuple(w[k:k + 13]), i)
+        starts = range(len(w) - length + 1)
+        for k in starts:
+            first.setdefault(tuple(w[k:k + length]), i)
+        covered = {k + j for k in starts if first[tuple(w[k:k + length])] < i for j in range(length)}
+        stay[i] = [x for k, x in enumerate(w) if k not in covered]
+    return stay
+
+
+def test_repeated_passages(docs, texts):
+    stay, gone = words_that_stay(texts, 13), 0
     for r in repeated_passages.passage_digests(docs).collect():
-        w = words(texts[r.doc_id])
-        covered = {k + j for k in range(len(w) - 12) if first[tuple(w[k:k + 13])] < r.doc_id for j in range(13)}
-        kept = " ".join(x for k, x in enumerate(w) if k not in covered)
-        assert (r.n_words, r.n_removed, r.kept_sha256) == (len(w), len(covered), hashlib.sha256(kept.encode()).hexdigest())
+        count, kept = len(words(texts[r.doc_id])), stay[r.doc_id]
+        assert (r.n_words, r.n_removed, r.kept_sha256) == (count, count - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         gone += r.n_removed
     assert gone > 200
 
 
+@pytest.mark.parametrize("length", [1, 2, 8, 50, 101])
+def test_repeated_passages_of_any_length(spark, length, monkeypatch):
+    # Made-up texts of few words, so that many short windows repeat; some share passages around the length asked for.
+    monkeypatch.setattr(repeated_passages, "_ASK_AT", 500)
+    draw = random.Random(length)
+    text = lambda n: " ".join(draw.choices("abcdefgh" if length > 2 else [str(k) for k in range(400)], k=n))
+    passages = [text(max(1, length + d)) for d in (-1, 0, 1, 40)]
+    texts = {i: " ".join([text(draw.randint(1, 60)), passages[i % 4], text(draw.randint(1, 60))]) for i in range(40)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: words(r.text) for r in repeated_passages.without_repeats(rows, length).collect()}
+    assert got == words_that_stay(texts, length)
+    assert sum(map(len, got.values())) < sum(len(words(t)) for t in texts.values())
+
+
+def test_repeated_passages_without_ids_stay_once(spark):
+    passage = " ".join(f"w{k}" for k in range(13))
+    rows = [(None, f"{k} {passage}") for k in range(5)] + [(None, f"0 {passage}"), ((1 << 63) - 1, "a largest id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = [r.text for r in repeated_passages.without_repeats(docs).collect() if r.n_removed == 0 and r.doc_id is None]
+    assert len(set(whole)) == 1
+    early = spark.createDataFrame([((1 << 63) - 1, passage)], "doc_id long, text string")
+    got = repeated_passages.without_repeats(docs.union(early)).collect()
+    assert sorted(r.n_removed for r in got) == [0, 0] + [13] * 6
+
+
 def test_repeated_passages_leave_the_other_text_as_it_is(spark):
     passage = " ".join(f"w{k}" for k in range(13))
     rows = [(1, f"one\n{passage}\nend", "a"), (2, f"\tÉ  two\n\n{passage}\n  three\n", "b"), (3, None, "c"), (4, passage, "d")]
