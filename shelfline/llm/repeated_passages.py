@@ -216,7 +216,8 @@ def without_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     remove each other's words. Rows without a doc_id come after all others, in the order of a hash of their text;
     those with equal texts are one document."""
     docs = docs.withColumns({"_nameless": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", F.xxhash64("text"))})
-    removed = _repeated(docs.select(F.col("doc_id").alias("key"), F.col("_nameless").alias("nameless"), "text"), length)
+    # Columns in the order of ``docs``, so that Spark shuffles the texts once for all joins.
+    removed = _repeated(docs.select(F.col("doc_id").alias("key"), "text", F.col("_nameless").alias("nameless")), length)
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def cut(text: pa.Array, found: pa.Array) -> pa.Array:
