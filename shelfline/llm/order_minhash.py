@@ -3,7 +3,8 @@
 The k-mers of a text (runs of code points) are numbered by occurrence, so that a repeated k-mer
 counts as often as it occurs, and hashed with their number. The hashes fall into ``BINS`` bins; of
 each bin the smallest ones are selected, put back into the order in which they stand in the text,
-and hashed as a tuple. Two texts agree in a bin when they share its minimal k-mers and the order of
+and hashed as a tuple. A bin of a short text that has too few k-mers takes others of the text, those with the
+smallest hashes for this bin, so that its tuple has an order too. Two texts agree in a bin when they share its minimal k-mers and the order of
 them, which moving text around changes and plain MinHash does not notice.
 """
 
@@ -30,8 +31,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def signature(text: str) -> np.ndarray:
-    """One number of 16 bits for each bin; 0 where a bin has no k-mer, as all are for empty text. A text
-    shorter than a k-mer is one k-mer."""
+    """One number of 16 bits for each bin; all 0 for empty text only. A text shorter than a k-mer is one k-mer."""
     out = np.zeros(BINS, np.uint16)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     if not len(codes):
@@ -55,16 +55,26 @@ def signature(text: str) -> np.ndarray:
     ends = np.append(edges[1:], count)
     value, last = np.zeros(BINS, np.uint64), np.full(BINS, count)
     picks = np.stack([np.where(edges + i < ends, order[np.minimum(edges + i, count - 1)], last) for i in range(PER_BIN)])
+    few = np.flatnonzero(ends - edges < PER_BIN)
+    if len(few):
+        picks[:min(PER_BIN, count), few] = _filled(drawn, few.astype(np.uint64)).T
     picks.sort(axis=0)  # text order; missing ones come last
     for row in picks:
         value = np.where(row < count, _mix(value * np.uint64(3) + kmers[np.minimum(row, count - 1)]), value)
-    return np.where(edges < ends, np.maximum(value >> np.uint64(48), 1), 0).astype(np.uint16)
+    return np.maximum(value >> np.uint64(48), 1).astype(np.uint16)
+
+
+def _filled(drawn: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """For each of these bins the places of its own k-mers and of those of others that fill it up."""
+    bins, lead = bins[:, None], np.uint64(BINS.bit_length() - 1)
+    own = drawn >> (np.uint64(64) - lead) == bins
+    rank = np.where(own, (drawn << lead) >> np.uint64(1), _mix(drawn + bins * np.uint64(0x9FB21C651E98DF25)) | np.uint64(1 << 63))
+    return np.argsort(rank, axis=1)[:, :PER_BIN]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the bins in use in which two signatures agree; 1 for two empty texts."""
-    used = (a != 0) | (b != 0)
-    return float((a == b)[used].mean()) if used.any() else 1.0
+    """Share of the bins in which two signatures agree."""
+    return float((a == b).mean())
 
 
 def neighbours(docs: DataFrame) -> DataFrame:

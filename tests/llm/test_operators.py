@@ -272,6 +272,43 @@ def test_order_minhash(docs, texts):
     assert len(rows) == len(texts)
 
 
+def test_order_minhash_equals_selection_from_all_kmers():
+    # Made-up texts of 1 to 900 characters: selected k-mers by sorting all of them anew for every bin.
+    mix = lambda x: int(order_minhash._mix(np.array([x % 2**64], np.uint64))[0])
+
+    def tuples(text):
+        k, seen, drawn = min(order_minhash.K, len(text)), Counter(), []
+        for i in range(len(text) - k + 1):
+            kmer, value = text[i:i + k], 0
+            for c in kmer:
+                value = value * 0x100000001B3 + ord(c)
+            drawn.append((mix(mix(value) + seen[kmer] * 0xD1342543DE82EF95), i, kmer))
+            seen[kmer] += 1
+        out = []
+        for b in range(order_minhash.BINS):
+            own = sorted(d for d in drawn if d[0] >> 58 == b)
+            if len(own) < order_minhash.PER_BIN:
+                own += sorted((d for d in drawn if d[0] >> 58 != b), key=lambda d: mix(d[0] + b * 0x9FB21C651E98DF25) % 2**63)
+            out.append([kmer for _, _, kmer in sorted(own[:order_minhash.PER_BIN], key=lambda d: d[1])])
+        return out
+
+    draw = random.Random(3)
+    for size in (1, 5, 6, 7, 30, 90, 300, 900):
+        text = "".join(draw.choices("abcdé ", k=size))
+        for other in (text, text[size // 2:] + text[:size // 2], text[:-1] + "z", text + text[:9]):
+            share = np.mean([a == b for a, b in zip(tuples(text), tuples(other))])
+            assert order_minhash.likeness(order_minhash.signature(text), order_minhash.signature(other)) == share
+
+
+def test_order_minhash_notices_moved_text_in_short_texts():
+    draw = random.Random(4)
+    near = []
+    for _ in range(50):
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=80))
+        near.append(order_minhash.likeness(order_minhash.signature(text), order_minhash.signature(text[40:] + text[:40])))
+    assert np.mean(near) < 0.6
+
+
 def test_order_minhash_notices_moved_text():
     draw = random.Random(3)
     parts = ["".join(draw.choices("abcdefghij ", k=400)) for _ in range(12)]
