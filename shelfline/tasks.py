@@ -20,6 +20,7 @@ from shelfline.operators import (
     delivery_summaries,
     dependencies,
     feed_audit,
+    id_bitmaps,
     marts,
     ordinal,
     quality,
@@ -302,6 +303,15 @@ def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.late_rows_skipped(_conformed(spark, tables_dir, ["arrived_at"]), _raw(spark, tables_dir), wm)
 
 
+def late_rows_by_bitmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The late rows above, found from stored bitmaps of each raw batch's ids, which loads keep up to date batch by
+    batch, instead of from raw."""
+    path = f"{fresh_workspace(spark, 'raw-ids')}/bitmaps"
+    id_bitmaps.write_id_bitmaps(_raw(spark, tables_dir), path)
+    late = _conformed(spark, tables_dir, ["arrived_at"]).where(F.col("id") <= _watermark(spark, tables_dir))
+    return id_bitmaps.without_loaded_ids(late.select("id", "file_id", "line_no", "arrived_at"), spark.read.parquet(path))
+
+
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered ids that are loaded, pending above the checkpoint, or lost below it."""
     wm = _watermark(spark, tables_dir)

@@ -55,6 +55,7 @@ PAIRS = {
     "redelivered_files": feed_audit.REDELIVERED_FILES_SQL,
     "header_variant_profile": feed_audit.HEADER_VARIANT_PROFILE_SQL,
     "late_rows_skipped": feed_audit.LATE_ROWS_SKIPPED_SQL,
+    "late_rows_by_bitmap": feed_audit.LATE_ROWS_SKIPPED_SQL,
     "raw_batch_audit": feed_audit.RAW_BATCH_AUDIT_SQL,
     "delivery_id_order": feed_audit.DELIVERY_ID_ORDER_SQL,
     "load_reconciliation": feed_audit.LOAD_RECONCILIATION_SQL,
