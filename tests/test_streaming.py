@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -114,3 +116,22 @@ def test_redelivered_lines_pass_once_within_a_week(spark, store):
     redeliveries.redelivery_stream(spark, landing, d, out, f"{store.root}/cp", per_trigger=1)
     seen = [(r.file_id, r.line_no, r.id) for r in redeliveries.read_lines(spark, out).collect()]
     assert sorted(seen)[5:] == [(4, 1, 10), (5, 1, 10), (5, 2, 11)]
+
+
+def _first_batch(checkpoint):
+    with open(f"{checkpoint}/sources/0/0", encoding="utf-8") as log:
+        return sum(line.startswith("{") for line in log)
+
+
+@pytest.mark.parametrize("name", ["product_metrics_stream", "stream_quality_monitor", "redelivery_stream"])
+def test_waiting_deliveries_share_a_micro_batch(spark, store, name):
+    from shelfline.streaming import redeliveries
+
+    landing, count = f"{store.root}/landing", 60
+    os.makedirs(landing)
+    d = deliveries(spark, [(f, f"{f}.csv", T0 + dt.timedelta(hours=f), CONTRACT_HEADER) for f in range(count)])
+    for f in range(count):
+        _land(landing, f, f, [f])
+    run = getattr(redeliveries if name == "redelivery_stream" else streams, name)
+    run(spark, landing, d, f"{store.root}/out", f"{store.root}/cp")
+    assert _first_batch(f"{store.root}/cp") == count
