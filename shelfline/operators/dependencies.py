@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import combinations, groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from shelfline.session import checkpoint_root
 
 LARGEST_SET = 3
 TOLERANCE = 0.05
+STRETCH_ROWS = 250_000  # combinations that a task compares at once
 
 
 def column_dependencies(raw: DataFrame, columns: list[str] = TEXT_COLUMNS, largest: int = LARGEST_SET, tolerance: float = TOLERANCE) -> DataFrame:
@@ -20,20 +24,79 @@ def column_dependencies(raw: DataFrame, columns: list[str] = TEXT_COLUMNS, large
     that rows with one combination agree. Exceptions are at most ``tolerance`` of the rows.
 
     Rows that are equal in id and ``columns`` count once. Null equals null. A set is left out, and never looked
-    at, if a part of it already determines the column. Rows are first reduced to distinct combinations of all
-    columns; each size of set is then one aggregation over those."""
-    checkpoint_root(raw.sparkSession)
+    at, if a part of it already determines the column.
+
+    Rows are dealt out once, by the column with the most values, and reduced to distinct combinations. A set with that
+    column is then settled within the tasks. For any other set the exceptions that each task finds among its own rows add up
+    to a lower bound, which rules out nearly all sets; only the rest is counted across tasks."""
+    spark = raw.sparkSession
+    checkpoint_root(spark)
+    values = raw.agg(*(F.approx_count_distinct(c).alias(c) for c in columns)).first()
+    widest = max(columns, key=lambda c: values[c])
     # From here on a hash stands for each value, as only equality counts.
-    rows = raw.select("id", *(F.xxhash64(c).alias(c) for c in columns)).distinct()
-    rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    rows = raw.select("id", *(F.xxhash64(c).alias(c) for c in columns)).repartition(widest).distinct()
+    rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).sortWithinPartitions(widest).checkpoint(eager=True)
+    total = rows.agg(F.sum("n")).first()[0] or 0
     found: list[tuple[list[str], str, int, int]] = []
     for size in range(1, largest + 1):
         known = [(set(s), c) for s, c, _, _ in found]
         asked = [(s, c) for s in combinations(sorted(columns), size) for c in columns
                  if c not in s and not any(c == d and part < set(s) for part, d in known)]
-        if asked:
-            found += _exceptions(rows, columns, asked, tolerance)
-    return raw.sparkSession.createDataFrame(found, "determinants array<string>, dependent string, rows bigint, exceptions bigint")
+        if not asked:
+            continue
+        near = _within_tasks(rows, columns, widest, asked)
+        found += [(list(s), c, *near[s, c]) for s, c in asked if widest in s and near[s, c][0] and near[s, c][1] <= tolerance * near[s, c][0]]
+        open_pairs = [(s, c) for s, c in asked if widest not in s and near[s, c][1] <= tolerance * total]
+        if open_pairs:
+            found += _exceptions(rows, columns, open_pairs, tolerance)
+    return spark.createDataFrame(found, "determinants array<string>, dependent string, rows bigint, exceptions bigint")
+
+
+def _within_tasks(rows: DataFrame, columns: list[str], widest: str, asked: list[tuple[tuple[str, ...], str]]) -> dict:
+    """For each asked (set, column) pair the rows that count and the exceptions, summed over stretches of ``rows``. A
+    value of ``widest`` never lies in two stretches."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, held = np.zeros((len(asked), 2), np.int64), []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= STRETCH_ROWS:
+                table = pa.Table.from_batches(held)
+                order = table[widest].to_numpy()
+                cut = int(np.searchsorted(order, order[-1]))
+                if cut:
+                    sums += _exceptions_among(table.slice(0, cut), columns, asked)
+                held = table.slice(cut).to_batches()
+        if held:
+            sums += _exceptions_among(pa.Table.from_batches(held), columns, asked)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked), dtype=np.int32)), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
+                                         ["pair", "rows", "exceptions"])
+
+    sums = rows.mapInArrow(count, "pair int, rows long, exceptions long").groupBy("pair").agg(F.sum("rows"), F.sum("exceptions"))
+    found = {asked[pair]: (counted, exceptions) for pair, counted, exceptions in sums.collect()}
+    return {pair: found.get(pair, (0, 0)) for pair in asked}
+
+
+def _exceptions_among(table: pa.Table, columns: list[str], asked: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
+    """Rows that count and exceptions of each asked pair, from these combinations and their numbers ``n`` alone."""
+    n = table["n"].to_numpy()
+    codes = {c: np.unique(table[c].to_numpy(), return_inverse=True)[1] for c in columns}
+    out = []
+    for determinants, pairs in groupby(asked, key=lambda p: p[0]):
+        key = codes[determinants[0]]
+        for c in determinants[1:]:
+            key = np.unique(key * (codes[c].max() + 1) + codes[c], return_inverse=True)[1]
+        shared = np.bincount(key, weights=n)[key] > 1
+        key, weights = key[shared], n[shared]
+        for _, c in pairs:
+            if not len(key):
+                out.append((0, 0))
+                continue
+            width = int(codes[c].max()) + 1
+            both, place = np.unique(key * width + codes[c][shared], return_inverse=True)
+            sizes = np.bincount(place, weights=weights)
+            first = np.flatnonzero(np.diff(both // width, prepend=-1))
+            out.append((weights.sum(), weights.sum() - int(np.maximum.reduceat(sizes, first).sum())))
+    return np.array(out, np.int64)
 
 
 def _exceptions(rows: DataFrame, columns: list[str], asked: list[tuple[tuple[str, ...], str]], tolerance: float) -> list[tuple]:

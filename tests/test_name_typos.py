@@ -137,3 +137,15 @@ def test_stockout_risk(spark):
     got = {r.sku: tuple(r)[1:] for r in marts.stockout_risk(lines, days).collect()}
     assert got == {"A": (4.0, 6, None, 1.5, False), "B": (10.0, 20, 3, 2.0, True), "C": (0.0, 1, 1, None, False)}
     assert marts.stockout_risk(lines.limit(0), days.limit(0)).count() == 0
+
+
+def test_column_dependencies_in_short_stretches(spark, monkeypatch):
+    from shelfline.operators import dependencies
+
+    # Each of 40 values of a has one b but for a single row; c is unrelated.
+    rows = [(i, f"a{i % 40}", "odd" if i == 7 else f"b{i % 40 % 6}", f"c{i * i % 7}") for i in range(400)]
+    table = spark.createDataFrame(rows, "id long, a string, b string, c string")
+    monkeypatch.setattr(dependencies, "STRETCH_ROWS", 5)
+    got = [(r[0], *r[1:]) for r in dependencies.column_dependencies(table, ["a", "b", "c"]).collect()]
+    assert (["a"], "b", 400, 1) in got
+    assert not any(s == ["a"] and c == "c" for s, c, *_ in got)
