@@ -400,37 +400,50 @@ def load_changes(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, s
 
     Of an id's lines in one delivery the last counts, of its stored rows the last written one. The delivery's
     values replace the stored ones where any differs. All records of an id meet in one small group, so deliveries
-    need not be applied one by one. Raw is replaced by a table with one row per id, plus the rows without an id; rows
-    whose values stay keep their batch and write time. Then the cleaned table follows and the checkpoint rises
-    to the largest loaded id, if that is above it."""
+    need not be applied one by one; they are compared by two hashes of their values. Raw is replaced by a table with one
+    row per id, plus the rows without an id; rows whose values stay keep their batch and write time. Then the cleaned
+    table follows and the checkpoint rises to the largest loaded id, if that is above it."""
     raw = store.read_raw(spark, "load_kind")
-    stored = clean.keep_latest(raw.where("id IS NOT NULL"), ["id"], [F.col(c).desc_nulls_last() for c in ("inserted_at", "batch_lo", "file_id", "line_no")])
-    delivered = clean.keep_latest(feed_src.feed_ingest(lines, deliveries, ["arrived_at"]).where("id IS NOT NULL"), ["file_id", "id"],
-                                  [F.col("line_no").desc_nulls_last()])
-    delivered = delivered.withColumns({"_order": F.struct(F.lit(1).alias("step"), "arrived_at", "file_id"), "batch_lo": F.lit(0).cast("bigint"),
-                                       "inserted_at": F.current_timestamp(), "load_kind": F.lit(FULL)}).drop("arrived_at")
-    none = F.struct(F.lit(0).alias("step"), F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("bigint").alias("file_id"))
-    values = F.struct(*BUSINESS_COLUMNS)
-    records = stored.withColumn("_order", none).unionByName(delivered).withColumn("_values", values)
-    by_id = Window.partitionBy("id").orderBy("_order")
-    steps = records.withColumns({"_before": F.lag("_values").over(by_id), "_last": F.lead("id").over(by_id).isNull()}).checkpoint(eager=True)
-
-    change = F.when(F.col("_before").isNull(), "new").when(~F.col("_before").eqNullSafe(F.col("_values")), "changed").otherwise("unchanged")
-    counts = steps.where("_order.step = 1").groupBy("file_id").agg(*(F.count_if(change == c).alias(f"{c}_ids") for c in ("new", "changed", "unchanged")))
+
+    def records(rows: DataFrame, step: int, time: str, *later: str) -> DataFrame:
+        # A stored row comes before all delivered ones; ``_load`` is what an id takes one record from.
+        return rows.where("id IS NOT NULL").withColumns({
+            "_order": F.struct(F.col(time).alias("time"), *(F.col(c).cast("bigint").alias(f"then{i}") for i, c in enumerate(later))),
+            "_load": F.struct(F.lit(step).alias("step"), (F.col("file_id") if step else F.lit(None).cast("bigint")).alias("file_id"))})
+
+    delivered = feed_src.feed_ingest(lines, deliveries, ["arrived_at"]).withColumns({
+        "batch_lo": F.lit(0).cast("bigint"), "inserted_at": F.current_timestamp(), "load_kind": F.lit(FULL)})
+    both = records(raw, 0, "inserted_at", "batch_lo", "file_id", "line_no").unionByName(
+        records(delivered, 1, "arrived_at", "file_id", "line_no", "line_no").drop("arrived_at"))
+    missing = [F.col(c).isNull() for c in BUSINESS_COLUMNS]
+    values = F.struct(F.xxhash64(*BUSINESS_COLUMNS, *missing).alias("a"), F.xxhash64(*missing, *BUSINESS_COLUMNS).alias("b"))
+
+    by_id = Window.partitionBy("id").orderBy("_load.step", "_order")
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = both.withColumns({"_values": values, "_next": F.lead("_load").over(by_id)}).where(~F.col("_next").eqNullSafe(F.col("_load")))
+    ends = F.struct("_load.step", "_values")
+    steps = steps.withColumns({"_before": F.lag("_values").over(by_id), "_first": F.first(ends).over(whole), "_last": F.last(ends).over(whole)})
+    is_stored, same = F.col("_load.step") == 0, F.col("_first._values") == F.col("_last._values")
+    stays = F.when(is_stored, same).otherwise(F.col("_next").isNull() & ~((F.col("_first.step") == 0) & same))
+    change = F.when(F.col("_before").isNull(), "new").when(F.col("_before") != F.col("_values"), "changed").otherwise("unchanged")
+    # Only rows that stay keep their values.
+    path = f"{store.root}/staging/changes/{uuid.uuid4().hex}"
+    steps.where(stays | ~is_stored).select(
+        F.when(~is_stored, F.col("id")).alias("loaded_id"), "_load.file_id", change.alias("change"), F.when(stays, F.struct(*raw.columns)).alias("row")
+    ).write.parquet(path)
+    steps = spark.read.parquet(path)
+
+    counts = steps.where("loaded_id IS NOT NULL").groupBy("file_id").agg(
+        *(F.count_if(F.col("change") == c).alias(f"{c}_ids") for c in ("new", "changed", "unchanged")), F.max("loaded_id").alias("largest_id"))
     result = feed_src.accepted_deliveries(deliveries).join(counts, "file_id", "left").select(
-        "file_id", *(F.coalesce(f"{c}_ids", F.lit(0)).alias(f"{c}_ids") for c in ("new", "changed", "unchanged"))).checkpoint(eager=True)
-
-    first = steps.where("_order.step = 0")
-    last = steps.where("_last AND _order.step = 1")
-    same = first.join(last.select(F.col("id").alias("_id"), F.col("_values").alias("_now")), F.col("id") == F.col("_id"), "left")
-    kept = same.where(F.col("_id").isNull() | F.col("_now").eqNullSafe(F.col("_values"))).select(*raw.columns)
-    replaced = last.join(kept.select("id"), "id", "left_anti").select(*raw.columns)
-    store.seed_raw(kept.unionByName(replaced).unionByName(raw.where("id IS NULL")))
+        "file_id", *(F.coalesce(f"{c}_ids", F.lit(0)).alias(f"{c}_ids") for c in ("new", "changed", "unchanged")), "largest_id").checkpoint(eager=True)
+
+    store.seed_raw(steps.where("row IS NOT NULL").select("row.*").unionByName(raw.where("id IS NULL")))
     _rebuild_clean(spark, store)
-    row = checkpoints.advance_row(spark, store.read_log(spark), last.agg(F.max("id")).first()[0], source)
+    row = checkpoints.advance_row(spark, store.read_log(spark), result.agg(F.max("largest_id")).first()[0], source)
     if row is not None:
         store.append_log(row)
-    return result
+    return result.drop("largest_id")
 
 
 def recall_file(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store: LoadStore, file_name: str) -> DataFrame:
