@@ -31,6 +31,9 @@ SUCCESS = "SUCCESS"
 NO_NEW_DATA = "SUCCESS: No new data"
 FAILED = "FAILED"
 
+# So many ids or SKUs of one file are sent to every executor.
+SENT_IDS = 2_000_000
+
 
 @dataclass
 class RunResult:
@@ -455,9 +458,13 @@ def recall_file(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, st
     a recall that breaks off is simply run again."""
     named = deliveries.where(F.col("file_name") == F.lit(file_name))
     ids = lines.join(feed_src.accepted_deliveries(named), "file_id").select("id").distinct().checkpoint(eager=True)
+    if ids.count() <= SENT_IDS:  # then neither table is shuffled to find them
+        ids = F.broadcast(ids)
     raw, cleaned = store.read_raw(spark, "load_kind"), store.read_clean(spark)
     left = raw.join(ids, "id", "left_anti")
     removed = cleaned.join(ids, "id", "left_semi").select("sku", F.col("id").alias("recalled_id")).checkpoint(eager=True)
+    if removed.count() <= SENT_IDS:
+        removed = F.broadcast(removed)
     affected = clean.fill_text(left).join(removed, "sku", "left_semi")
     restored = clean.analytics_clean(affected).checkpoint(eager=True)
     store.seed_raw(left)
