@@ -321,16 +321,17 @@ def catch_up(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, store
     mark = runs.agg(F.max("watermark_after")).first()[0]
     if mark is not None and mark > state["watermark"]:
         sound = runs.where(F.col("status") != FAILED).select("file_id", "arrived_at", "status", "watermark_before")
-        rows = lines.join(sound, "file_id").select("id", "file_id", "line_no", *feed_src.conformed_cells(), "arrived_at", "status",
-                                                   F.col("watermark_before").alias("batch_lo"))
+        waiting = lines.join(sound.withColumnRenamed("watermark_before", "batch_lo"), "file_id")
+        conformed = ["id", "file_id", "line_no", *feed_src.conformed_cells(), "batch_lo"]
         fresh = (F.col("status") == SUCCESS) & (F.col("id") > F.col("batch_lo"))
         if reload:
+            rows = waiting.select(*conformed, "arrived_at", "status")
             loaded = ids.join(sound.where(F.col("status") == SUCCESS), "file_id").where(F.col("id") > F.col("watermark_before")).select("id")
             late = rows.where(F.col("id").isNotNull() & ~fresh).join(loaded, "id", "left_anti")
             late = clean.keep_latest(late, ["id"], _latest_delivery()).withColumn("batch_lo", F.lit(0).cast("bigint"))
             store.replace_raw(rows.where(fresh).withColumn("load_kind", F.lit(DELTA)).unionByName(late.withColumn("load_kind", F.lit(FULL))))
         else:
-            store.write_raw_batches(rows.where(fresh))
+            store.write_raw_batches(waiting.where(fresh), conformed)
         _rebuild_clean(spark, store)
         store.append_log(checkpoints.advance_row(spark, None, mark, source, state=state))
     store.append_runs(runs.select(

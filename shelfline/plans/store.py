@@ -208,9 +208,10 @@ class LoadStore:
         the same batch again replaces it instead of adding it twice."""
         self._write_batches(self._raw_rows(rows, batch_lo, DELTA))
 
-    def write_raw_batches(self, rows: DataFrame) -> None:
-        """Write ``rows``, which name their ``batch_lo``, as one batch each, as ``write_raw_batch`` does."""
-        self._write_batches(self._raw_rows(rows, F.col("batch_lo"), DELTA).repartitionByRange("batch_lo", "id"))
+    def write_raw_batches(self, rows: DataFrame, columns: list[str | Column] = ("*",)) -> None:
+        """Write ``columns`` of ``rows``, which name their ``batch_lo``, as one batch each, as ``write_raw_batch`` does.
+        Rows are dealt out in ranges before the columns are worked out: finding the ranges reads all rows once more."""
+        self._write_batches(self._raw_rows(rows.repartitionByRange("batch_lo", "id").select(*columns), F.col("batch_lo"), DELTA))
 
     def replace_raw(self, rows: DataFrame) -> None:
         """Replace the whole raw table by ``rows``, which name their ``batch_lo`` and ``load_kind``."""

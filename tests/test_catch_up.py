@@ -132,3 +132,19 @@ def test_null_checkpoint_keeps_stored_rows(spark, store, load):
     run[load]()
     assert store.read_raw(spark).where("id > 1000").count() == 4
     assert store.read_raw(spark).where("id <= 1000").count() == first.where("id IS NOT NULL").count()
+
+
+def test_batches_work_out_their_columns_once(spark, store):
+    from pyspark.sql import functions as F
+
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def name(i):
+        calls.add(1)
+        return f"S{i}"
+
+    rows = spark.range(50).withColumn("batch_lo", F.col("id") % 3)
+    store.write_raw_batches(rows, ["id", "batch_lo", name("id").alias("sku")])
+    assert calls.value == 50
+    assert {(r.id, r.batch_lo, r.sku) for r in store.read_raw(spark).collect()} == {(i, i % 3, f"S{i}") for i in range(50)}
