@@ -3,10 +3,9 @@
 import datetime as dt
 import os
 
-import pytest
-
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from shelfline.contract import FEED_SCHEMA
 from shelfline.streaming import deliveries as streams
