@@ -89,6 +89,30 @@ def test_load_delivery_csv_renames_and_checks(spark, tmp_path):
         load_delivery_csv(spark, str(tmp_path / "e.csv"))
 
 
+def test_load_delivery_csv_reads_each_file_by_its_own_header(spark, tmp_path):
+    import csv
+
+    import pytest
+
+    from shelfline.sources.csv import load_delivery_csv
+    from shelfline.sources.feed import RejectedDelivery
+
+    turned = CONTRACT_HEADER[5:] + CONTRACT_HEADER[:5]
+    # Made-up headers: another order, extra columns (one with a line break in its name), repeated names and a missing column.
+    headers = {
+        1: CONTRACT_HEADER, 2: turned, 3: ["Notes"] + turned, 4: ["Line\nbreak"] + CONTRACT_HEADER,
+        5: CONTRACT_HEADER + ["SKU"], 6: [c for c in turned if c != "routes"],
+    }
+    for file_id, header in headers.items():
+        with open(tmp_path / f"{file_id}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n").writerows([header, [f"{file_id}" if c == "price" else f"a {c},\n{file_id}" for c in header]])
+    rows = load_delivery_csv(spark, str(tmp_path), skip_rejected=True).collect()
+    assert sorted((r["file_id"], r["price"], r["sku"], r["routes"]) for r in rows) == [
+        (i, float(i), f"a sku,\n{i}", f"a routes,\n{i}") for i in (1, 2, 3, 4)]
+    with pytest.raises(RejectedDelivery):
+        load_delivery_csv(spark, str(tmp_path))
+
+
 def test_stored_column_of_another_type_is_an_error(spark, tmp_path):
     import pytest
 
