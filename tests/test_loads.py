@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import checkpoints, clean, run_metrics
 from shelfline.plans import loads
+from shelfline.plans.store import LoadStore
 from shelfline.sources import feed
 
 from helpers import CONTRACT_HEADER, deliveries, feed_rows
@@ -167,8 +168,6 @@ def test_retry_after_failure_between_writes(spark, store, monkeypatch):
     run again: the batch is replaced, not added twice, and the checkpoint then advances."""
     import pytest
 
-    from shelfline.plans.store import LoadStore
-
     lines, d = _feed(spark)
     first = feed.feed_ingest(lines, d).where("file_id = 1")
     assert loads.incremental_run(spark, first, store).status == "SUCCESS"
@@ -283,3 +282,31 @@ def test_run_log_tells_failed_checks(spark, store):
     loads.replay_deliveries(spark, lines, d, store)
     errors = [r["error_message"] for r in store.read_runs(spark).orderBy("start_time").collect()]
     assert errors == ["ValueError: Colunas ausentes no CSV: ['product_type']", None]
+
+
+def test_a_run_takes_few_jobs(spark, store):
+    d = deliveries(spark, [(f, f"{f}.csv", T0 + dt.timedelta(hours=f), CONTRACT_HEADER) for f in range(1, 7)])
+    lines = feed_rows(spark, [{"id": f, "file_id": f, "line_no": 1, "sku": "A", "price": "1"} for f in range(1, 7)])
+    jobs = []
+    for last in (2, 6):
+        spark.sparkContext.setJobGroup(group := f"{store.root}-{last}", "replay")
+        results = loads.replay_deliveries(spark, lines.where(F.col("file_id") <= last), d.where(F.col("file_id") <= last), LoadStore(group))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [r.status for _, r in results] == ["SUCCESS"] * last
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert (jobs[1] - jobs[0]) / 4 <= 8, jobs
+
+
+def test_gates_known_beforehand_equal_those_of_each_run(spark, store):
+    ids = {1: [1, 2, 3], 2: [2, 3], 3: [3, 5, 5, None], 4: [4, 4, 9], 5: [2, 2, 6], 6: [7, 8, None], 7: [8, 9, 9]}
+    d = deliveries(spark, [(f, f"{f}.csv", T0 + dt.timedelta(hours=f), CONTRACT_HEADER) for f in ids])
+    lines = feed_rows(spark, [{"id": i, "file_id": f, "line_no": n, "sku": f"S{n}"} for f in ids for n, i in enumerate(ids[f])])
+    alone, conformed = LoadStore(f"{store.root}-alone"), feed.feed_ingest(lines, d)
+
+    def outcome(r):
+        return r.status, r.error, r.delta_rows, r.rows_processed, r.watermark_before, r.watermark_after
+
+    want = [outcome(loads.incremental_run(spark, conformed.where(F.col("file_id") == f), alone)) for f in ids]
+    assert [outcome(r) for _, r in loads.replay_deliveries(spark, lines, d, store)] == want
+    assert [w[0] for w in want] == ["SUCCESS", "SUCCESS: No new data", "FAILED", "FAILED", "SUCCESS", "SUCCESS", "FAILED"]
+    assert _rows(store.read_clean(spark)) == _rows(alone.read_clean(spark))
