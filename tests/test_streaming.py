@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfline.contract import FEED_SCHEMA
+from shelfline.operators import checkpoints
 from shelfline.streaming import deliveries as streams
 
 from helpers import CONTRACT_HEADER, deliveries
@@ -47,6 +48,20 @@ def test_file_stream_restart(spark, store):
     assert statuses == ["FAILED", "SUCCESS", "SUCCESS", "SUCCESS: No new data"]
 
 
+def test_backlog_looks_up_the_checkpoint_once(spark, store, monkeypatch):
+    landing, looked = f"{store.root}/landing", []
+    os.makedirs(landing)
+    d = deliveries(spark, [(f, f"{f}.csv", T0 + dt.timedelta(hours=f), CONTRACT_HEADER) for f in range(1, 4)])
+    for f in range(1, 4):
+        _land(landing, f, f, [2 * f, 2 * f + 1])
+    read = checkpoints.read_checkpoint
+    monkeypatch.setattr(checkpoints, "read_checkpoint", lambda *a: looked.append(a) or read(*a))
+    streams.incremental_file_stream(spark, landing, d, store, f"{store.root}/stream")
+    assert len(looked) == 1
+    assert {(r["batch_lo"], r["id"]) for r in store.read_raw(spark).collect()} == {(0, 2), (0, 3), (3, 4), (3, 5), (5, 6), (5, 7)}
+    assert read(store.read_log(spark))["watermark"] == 7
+
+
 def test_metrics_and_quality_streams(spark, store):
     landing = f"{store.root}/landing"
     os.makedirs(landing)
